@@ -21,7 +21,6 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +28,7 @@ from vitalstar.operators.entities import HOSPITALS_SCHEMA
 from vitalstar.operators.reshape import CATALOG_SCHEMA, FACT_SCHEMA, source_catalog, source_facts
 from vitalstar.plans import audits
 from vitalstar.plans.model import MODEL_TABLES, LoadedModel
+from vitalstar.session import checkpoint_root
 from vitalstar.sources.raw import write_csv
 
 FLAGS_COLUMNS = ("facility_id", "file_year", "payment_reduction")
@@ -71,14 +71,16 @@ def validate(tables: dict[str, DataFrame], sample: int = 10) -> None:
 
 
 def validated_tables(model) -> dict[str, DataFrame]:
-    """The four typed model tables, persisted once so validation and writing share one computation."""
-    tables = {name: typed(name, df).persist(StorageLevel.MEMORY_AND_DISK) for name, df in model.tables().items()}
-    try:
-        validate(tables)
-    except Exception:
-        for df in tables.values():
-            df.unpersist()
-        raise
+    """The four typed model tables, checkpointed, after they pass validation.
+
+    Checkpointing computes each table once into the session's checkpoint folder
+    (not the load location), so validation and the later writes read the same
+    rows, the long lineage is cut, and a lost executor does not recompute the
+    model from the extracts.
+    """
+    checkpoint_root(model.spark)
+    tables = {name: typed(name, df).checkpoint(eager=True) for name, df in model.tables().items()}
+    validate(tables)
     return tables
 
 
@@ -140,15 +142,11 @@ def build_star_schema(model, root: str) -> DataFrame:
     """
     spark = model.spark
     tables = validated_tables(model)
-    try:
-        run_id = write_run(spark, root, tables)
-        run_dir = f"{root.rstrip('/')}/runs/{run_id}"
-        audits.era_overlap_summary(tables["hospitals"]).write.mode("overwrite").parquet(f"{run_dir}/_reports/era_overlap")
-        audits.fact_null_rate(tables["hospital_measures"], tables["measures"]).write.mode("overwrite").parquet(
-            f"{run_dir}/_reports/fact_null_rate")
-    finally:
-        for df in tables.values():
-            df.unpersist()
+    run_id = write_run(spark, root, tables)
+    run_dir = f"{root.rstrip('/')}/runs/{run_id}"
+    audits.era_overlap_summary(tables["hospitals"]).write.mode("overwrite").parquet(f"{run_dir}/_reports/era_overlap")
+    audits.fact_null_rate(tables["hospital_measures"], tables["measures"]).write.mode("overwrite").parquet(
+        f"{run_dir}/_reports/fact_null_rate")
     return audits.table_row_counts(read_published(spark, root, run_id).tables())
 
 
@@ -156,14 +154,10 @@ def export_clean_csv(model, out_dir: str) -> DataFrame:
     """Write the validated model tables as headered CSV folders, replacing earlier exports."""
     spark = model.spark
     tables = validated_tables(model)
-    try:
-        counts = []
-        for name in MODEL_TABLES:
-            write_csv(tables[name], f"{out_dir.rstrip('/')}/{name}", mode="overwrite")
-            counts.append((name, tables[name].count()))
-    finally:
-        for df in tables.values():
-            df.unpersist()
+    counts = []
+    for name in MODEL_TABLES:
+        write_csv(tables[name], f"{out_dir.rstrip('/')}/{name}", mode="overwrite")
+        counts.append((name, tables[name].count()))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
@@ -191,11 +185,7 @@ def topic_refresh(model_root: str, extracts, topic: str) -> DataFrame:
         "hac_payment_reduction": current.payment_reduction_flags,
     })
     tables = validated_tables(refreshed)
-    try:
-        run_id = write_run(spark, model_root, tables)
-    finally:
-        for df in tables.values():
-            df.unpersist()
+    run_id = write_run(spark, model_root, tables)
     after = _topic_counts(read_published(spark, model_root, run_id), topic, "after")
     return spark.createDataFrame(before_rows, before.schema).unionByName(after)
 
