@@ -108,7 +108,8 @@ def state_ranking_vs_national(model, measure: str = STATE_RANKING_MEASURE, min_e
 def all_measures_state_ranking(model, min_entities: int = 5) -> DataFrame:
     """The state ranking of :func:`state_ranking_vs_national` for every measure in one pass."""
     facts = _reported(model.facts()).select("facility_id", "measure_id", "value")
-    joined = facts.join(_states(model), "facility_id")
+    known = model.measure_catalog.select("measure_id")
+    joined = facts.join(known, "measure_id", "left_semi").join(_states(model), "facility_id")
     per_group = joined.groupBy("measure_id", "state").agg(
         F.sum("value").alias("_sum"),
         F.count("value").alias("_n"),
@@ -120,8 +121,11 @@ def all_measures_state_ranking(model, min_entities: int = 5) -> DataFrame:
 
 
 def _pair_values(facts: DataFrame, measures: dict[str, str]) -> DataFrame:
-    """One row per facility with one column per measure (alias -> ID), from non-null facts."""
-    return facts.groupBy("facility_id").agg(
+    """One row per facility with one column per measure (alias -> ID).
+
+    Facts without a facility ID are left out: they cannot be paired with each other.
+    """
+    return facts.where(F.col("facility_id").isNotNull()).groupBy("facility_id").agg(
         *[F.max(F.when(F.col("measure_id") == mid, F.col("value"))).alias(alias) for alias, mid in measures.items()]
     )
 

@@ -199,7 +199,7 @@ def model_ctes() -> str:
         f"CASE WHEN n.present THEN 1 ELSE 0 END AS in_2026_data, coalesce(c.has_name_conflict, 0) AS has_name_conflict_2026 "
         f"FROM (SELECT *, TRUE AS present FROM directory) o "
         f"FULL OUTER JOIN (SELECT *, TRUE AS present FROM survivors) n ON o.facility_id = n.facility_id "
-        f"LEFT JOIN conflicts c ON c.facility_id = n.facility_id"
+        f"LEFT JOIN conflicts c ON n.present AND c.facility_id IS NOT DISTINCT FROM n.facility_id"
     )
     flags = (f"SELECT {canon('fid')} AS facility_id, 2026 AS file_year, pr AS payment_reduction FROM "
              f"(SELECT DISTINCT line_no, {tok('facility_id')} AS fid, {tok('payment_reduction')} AS pr FROM penalty_program)")
@@ -257,9 +257,9 @@ def all_sql() -> dict[str, str]:
             "JOIN hospitals h ON h.facility_id = o.facility_id WHERE o.value IS NOT NULL AND n.value IS NOT NULL "
             "ORDER BY change_in_rate DESC, h.facility_id LIMIT 20"),
         "joint_worst_quartile": (
-            ", a AS (SELECT facility_id, value, NTILE(4) OVER (ORDER BY value DESC, facility_id) AS b FROM facts "
+            ", a AS (SELECT facility_id, value, NTILE(4) OVER (ORDER BY value DESC, facility_id ASC NULLS FIRST) AS b FROM facts "
             "WHERE measure_id = 'HAIS__INF_5_SIR' AND value IS NOT NULL), "
-            "c AS (SELECT facility_id, value, NTILE(4) OVER (ORDER BY value DESC, facility_id) AS b FROM facts "
+            "c AS (SELECT facility_id, value, NTILE(4) OVER (ORDER BY value DESC, facility_id ASC NULLS FIRST) AS b FROM facts "
             f"WHERE measure_id = {q(m_card)} AND value IS NOT NULL) "
             "SELECT h.facility_id, h.hospital_name, h.state, a.value AS mrsa_sir, c.value AS ami_mortality_rate "
             "FROM a JOIN c ON a.facility_id = c.facility_id AND a.b = 1 AND c.b = 1 "
@@ -319,7 +319,7 @@ def all_sql() -> dict[str, str]:
             "GROUP BY h.state, m.topic"),
         "measure_value_buckets": (
             "SELECT facility_id, measure_id, value, ROW_NUMBER() OVER w AS position, CAST(NTILE(4) OVER w AS INTEGER) AS bucket "
-            "FROM facts WHERE value IS NOT NULL WINDOW w AS (PARTITION BY measure_id ORDER BY value DESC, facility_id)"),
+            "FROM facts WHERE value IS NOT NULL WINDOW w AS (PARTITION BY measure_id ORDER BY value DESC, facility_id ASC NULLS FIRST)"),
         "facility_measure_pivot": (
             "SELECT p.facility_id, h.hospital_name, h.state, " + ", ".join(
                 f"MAX(CASE WHEN p.measure_id = {q(m)} THEN p.value END) AS {m.split('__', 1)[1].lower()}"
