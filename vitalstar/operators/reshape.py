@@ -125,34 +125,39 @@ def source_facts(spec: SourceSpec, raw: DataFrame, with_topic: bool = False, onl
     df = raw
     if long_layout and slugs is not None:
         df = df.where(slugify(_col(df, spec.code_column)).isin(*sorted(slugs)))
-    needed = [spec.id_column] + ([spec.code_column] if long_layout else []) + metrics
+    # Clean before collapsing copies: the shuffle then carries six-character IDs,
+    # code slugs and doubles instead of raw text. Copies stay equal after cleaning.
+    keys = [F.col("line_no")] if collapse_copies and "line_no" in column_names(df) else []
+    cleaned = [canonical_id(_col(df, spec.id_column)).alias("facility_id")]
+    if long_layout:
+        cleaned.append(slugify(_col(df, spec.code_column)).alias("code_slug"))
+    values = {m: f"_v{i}" for i, m in enumerate(metrics)}
+    cleaned += [parse_measure(_col(df, m)).alias(values[m]) for m in metrics]
+    df = df.select(*keys, *cleaned)
     if collapse_copies:
-        df = distinct_rows(df, needed)
-    else:
-        df = df.select(*[_col(df, c).alias(c) for c in dict.fromkeys(needed)])
-    fid = canonical_id(F.col(spec.id_column)).alias("facility_id")
+        df = df.distinct()
+    ids_cols = ["facility_id", "code_slug"] if long_layout else ["facility_id"]
+    long = _melt(df.select(*ids_cols, *values.values()), ids_cols, list(values.values()))
 
     if not long_layout:
         if spec.layout == LAYOUT_WIDE_DECLARED:
             ids = {c: mid for c, mid, _ in DECLARED_METRICS}
         else:
             ids = {c: prefix + slug_text(c) for c in metrics}
-        long = _melt(df.select(fid, *metrics), ["facility_id"], metrics)
-        measure_id = F.element_at(_lookup({m: ids[m] for m in metrics}), F.col("metric"))
+        measure_id = F.element_at(_lookup({values[m]: ids[m] for m in metrics}), F.col("metric"))
     else:
         if spec.layout == LAYOUT_LONG_SCORE:
             suffix = {m: ("" if m == spec.primary_metric else "__" + slug_text(m)) for m in metrics}
         else:
             suffix = {m: "__" + slug_text(m) for m in metrics}
-        base = df.select(fid, slugify(F.col(spec.code_column)).alias("code_slug"), *metrics)
-        long = _melt(base, ["facility_id", "code_slug"], metrics)
-        measure_id = F.concat(F.lit(prefix), F.col("code_slug"), F.element_at(_lookup(suffix), F.col("metric")))
+        measure_id = F.concat(F.lit(prefix), F.col("code_slug"),
+                              F.element_at(_lookup({values[m]: suffix[m] for m in metrics}), F.col("metric")))
 
     out = [
         F.col("facility_id"),
         measure_id.alias("measure_id"),
         F.lit(spec.file_year).cast("int").alias("file_year"),
-        parse_measure(F.col("raw")).alias("value"),
+        F.col("raw").alias("value"),
     ]
     if with_topic:
         out.append(F.lit(spec.topic).alias("topic"))

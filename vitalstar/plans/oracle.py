@@ -326,7 +326,8 @@ def all_sql() -> dict[str, str]:
                 for m in ("COMPLICATIONS_AND_DEATHS__DTH_30_CARD", "COMPLICATIONS_AND_DEATHS__DTH_30_HFAIL",
                           "COMPLICATIONS_AND_DEATHS__DTH_30_LUNG", "COMPLICATIONS_AND_DEATHS__DTH_30_BRAIN",
                           "HAIS__INF_5_SIR"))
-            + " FROM facts p LEFT JOIN hospitals h ON h.facility_id = p.facility_id WHERE p.measure_id IN ("
+            + " FROM facts p LEFT JOIN hospitals h ON h.facility_id = p.facility_id WHERE p.facility_id IS NOT NULL "
+            "AND p.measure_id IN ("
             "'COMPLICATIONS_AND_DEATHS__DTH_30_CARD', 'COMPLICATIONS_AND_DEATHS__DTH_30_HFAIL', "
             "'COMPLICATIONS_AND_DEATHS__DTH_30_LUNG', 'COMPLICATIONS_AND_DEATHS__DTH_30_BRAIN', 'HAIS__INF_5_SIR') "
             "GROUP BY p.facility_id, h.hospital_name, h.state"),
