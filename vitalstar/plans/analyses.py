@@ -368,3 +368,23 @@ def approx_reporting_facilities(model, rsd: float = 0.01) -> DataFrame:
     return agg.where(F.col("_reported") > 0).select(
         "topic", F.col("_approx").cast("double").alias("approx_facilities"), "fact_rows"
     )
+
+
+def state_era_change(model, conditions=ERA_CONDITIONS) -> DataFrame:
+    """Per state and condition: facilities reporting both eras and their mean change, rounded to 2 places."""
+    changes = era_change_by_condition(model, conditions).select("facility_id", "condition", "change")
+    agg = changes.join(_states(model), "facility_id").groupBy("state", "condition").agg(
+        F.count(F.lit(1)).alias("facilities"), F.avg("change").alias("_avg"))
+    return agg.select("state", "condition", "facilities", round_half_up(F.col("_avg"), 2).alias("avg_change"))
+
+
+def measure_top_facilities(model, k: int = 10) -> DataFrame:
+    """Per measure, the k facilities with the highest values, ties broken by facility_id.
+
+    ``row_number() <= k`` lets Spark keep only k rows per measure in each task
+    before the shuffle, so a measure with many rows costs no more than others.
+    """
+    facts = _reported(model.facts()).where(F.col("facility_id").isNotNull()).select("measure_id", "facility_id", "value")
+    order = Window.partitionBy("measure_id").orderBy(F.col("value").desc(), F.col("facility_id").asc())
+    top = facts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return top.select("measure_id", F.col("rank").cast("int").alias("rank"), "facility_id", "value")

@@ -338,6 +338,20 @@ def all_sql() -> dict[str, str]:
             for c, old, new in (("heart_attack", "LEGACY2011_MORTALITY_HEART_ATTACK", "COMPLICATIONS_AND_DEATHS__DTH_30_CARD"),
                                 ("heart_failure", "LEGACY2011_MORTALITY_HEART_FAILURE", "COMPLICATIONS_AND_DEATHS__DTH_30_HFAIL"),
                                 ("pneumonia", "LEGACY2011_MORTALITY_PNEUMONIA", "COMPLICATIONS_AND_DEATHS__DTH_30_PNEU"))),
+        "state_era_change": (
+            ", ch AS (" + " UNION ALL ".join(
+                f"SELECT o.facility_id, {q(c)} AS condition, n.value - o.value AS d FROM facts o JOIN facts n ON "
+                f"o.facility_id = n.facility_id WHERE o.measure_id = {q(old)} AND n.measure_id = {q(new)} AND "
+                f"o.value IS NOT NULL AND n.value IS NOT NULL"
+                for c, old, new in (("heart_attack", "LEGACY2011_MORTALITY_HEART_ATTACK", "COMPLICATIONS_AND_DEATHS__DTH_30_CARD"),
+                                    ("heart_failure", "LEGACY2011_MORTALITY_HEART_FAILURE", "COMPLICATIONS_AND_DEATHS__DTH_30_HFAIL"),
+                                    ("pneumonia", "LEGACY2011_MORTALITY_PNEUMONIA", "COMPLICATIONS_AND_DEATHS__DTH_30_PNEU")))
+            + f") SELECT h.state, ch.condition, COUNT(*) AS facilities, {rnd('AVG(' + rnd('d', 2) + ')', 2)} AS avg_change "
+            "FROM ch JOIN hospitals h ON h.facility_id = ch.facility_id GROUP BY h.state, ch.condition"),
+        "measure_top_facilities": (
+            "SELECT measure_id, rank, facility_id, value FROM (SELECT measure_id, facility_id, value, CAST(ROW_NUMBER() "
+            "OVER (PARTITION BY measure_id ORDER BY value DESC, facility_id) AS INTEGER) AS rank FROM facts WHERE "
+            "value IS NOT NULL AND facility_id IS NOT NULL) WHERE rank <= 10"),
         "era_overlap_summary": (
             "SELECT COUNT(*) AS total_facilities, COUNT(*) FILTER (WHERE in_2011_data = 1) AS in_2011, "
             "COUNT(*) FILTER (WHERE in_2026_data = 1) AS in_2026, "

@@ -180,6 +180,14 @@ def approx_reporting_facilities(spark, folder):
     return an.approx_reporting_facilities(_model(spark, folder))
 
 
+def state_era_change(spark, folder):
+    return an.state_era_change(_model(spark, folder))
+
+
+def measure_top_facilities(spark, folder):
+    return an.measure_top_facilities(_model(spark, folder))
+
+
 # -- audits -----------------------------------------------------------------------
 def primary_key_violations(spark, folder):
     return audits.primary_key_violations(_model(spark, folder).tables())
