@@ -55,10 +55,11 @@ HOSPITALS_SCHEMA = T.StructType([
 ])
 
 
-def first_row_per_key(df: DataFrame, key: str, order: str, columns: list[str]) -> DataFrame:
-    """The whole row with the smallest ``order`` per ``key``, as one partial aggregate."""
-    picked = df.groupBy(key).agg(F.min_by(F.struct(*[F.col(c) for c in columns]), F.col(order)).alias("_row"))
-    return picked.select(key, *[F.col(f"_row.{c}").alias(c) for c in columns])
+def first_row_per_key(df: DataFrame, key, order: str, columns: list[str]) -> DataFrame:
+    """The whole row with the smallest ``order`` per ``key`` (a column or list of columns), as one partial aggregate."""
+    keys = [key] if isinstance(key, str) else list(key)
+    picked = df.groupBy(*keys).agg(F.min_by(F.struct(*[F.col(c) for c in columns]), F.col(order)).alias("_row"))
+    return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in columns])
 
 
 def directory_listings(raw_directory: DataFrame) -> DataFrame:
@@ -87,28 +88,26 @@ def clean_directory(raw_directory: DataFrame) -> DataFrame:
     return first_row_per_key(listings, "facility_id", "line_no", list(DIRECTORY_COLUMNS[1:])).select(*DIRECTORY_COLUMNS)
 
 
-def source_candidates(spec: SourceSpec, raw: DataFrame) -> DataFrame:
-    """One candidate row per facility of a 2026 extract: its first row by line number.
-
-    Values are taken as delivered (scan tokens already null), without trimming.
-    """
-    rows = raw.select(
+def _candidate_rows(spec: SourceSpec, raw: DataFrame) -> DataFrame:
+    return raw.select(
+        F.lit(spec.topic).alias("source_topic"),
+        F.lit(spec.source_rank).cast("int").alias("source_rank"),
         F.col("line_no"),
         canonical_id(_col(raw, spec.id_column)).alias("facility_id"),
         *[_col(raw, src).alias(attr) for attr, src in CURRENT_ERA_COLUMNS.items()],
     )
-    firsts = first_row_per_key(rows, "facility_id", "line_no", list(ENTITY_ATTRIBUTES))
-    return firsts.select(
-        F.lit(spec.topic).alias("source_topic"),
-        F.lit(spec.source_rank).cast("int").alias("source_rank"),
-        "facility_id",
-        *ENTITY_ATTRIBUTES,
-    )
 
 
 def entity_candidates(sources: list[tuple[SourceSpec, DataFrame]]) -> DataFrame:
-    """Candidates from every 2026 extract, tagged with topic and rank."""
-    return union_all([source_candidates(spec, raw) for spec, raw in sources])
+    """One candidate row per facility and 2026 extract: the extract's first row for it by line number.
+
+    The extracts are stacked first and reduced by a single aggregation, so all
+    candidates come out of one shuffle; values are taken as delivered (scan tokens
+    already null), without trimming.
+    """
+    rows = union_all([_candidate_rows(spec, raw) for spec, raw in sources])
+    firsts = first_row_per_key(rows, ["source_topic", "source_rank", "facility_id"], "line_no", list(ENTITY_ATTRIBUTES))
+    return firsts.select("source_topic", "source_rank", "facility_id", *ENTITY_ATTRIBUTES)
 
 
 def _completeness(c: DataFrame) -> Column:
