@@ -22,10 +22,11 @@ MEASURE_SENTINELS = ("Not Available", "Not Applicable", "N/A", "Too Few to Repor
 # A measure cell is numeric only when its trimmed text matches this pattern.
 NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
-# Unicode white space, as a string strip in Python sees it (separators and ASCII controls).
-_WS = r"[\s\p{Z}\x1c-\x1f\x85]"
-_EDGE_WS = rf"(?U)^{_WS}+|{_WS}+$"
-_RUN_WS = rf"(?U){_WS}+"
+# Unicode white space as a string strip sees it: every code point below U+3001 for
+# which str.isspace() holds (tab through carriage return, the file/group/record/unit
+# separators, NEL, no-break space and the Unicode space separators).
+WHITESPACE = "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace())
+_RUN_WS = "[" + "".join(f"\\x{{{ord(ch):04x}}}" for ch in WHITESPACE) + "]+"
 
 
 def null_scan_tokens(c: Column) -> Column:
@@ -34,8 +35,8 @@ def null_scan_tokens(c: Column) -> Column:
 
 
 def strip_ws(c: Column) -> Column:
-    """Remove leading and trailing white space, Unicode spaces included."""
-    return F.regexp_replace(c, _EDGE_WS, "")
+    """Remove leading and trailing white space, Unicode spaces included (no regular expression)."""
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def collapse_ws(c: Column) -> Column:
