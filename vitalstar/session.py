@@ -21,6 +21,10 @@ DEFAULT_CONF = {
     # Plans here are built from many small expressions; capturing a Python stack
     # trace for each API call would cost more than building the plan itself.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Stream deduplication keeps one key per ingested row; RocksDB holds that state
+    # on local disk and in the checkpoint instead of the executor heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
