@@ -28,7 +28,7 @@ from vitalstar.operators.entities import HOSPITALS_SCHEMA
 from vitalstar.operators.reshape import CATALOG_SCHEMA, FACT_SCHEMA, source_catalog, source_facts
 from vitalstar.plans import audits
 from vitalstar.plans.model import MODEL_TABLES, LoadedModel
-from vitalstar.session import checkpoint_root
+from vitalstar.session import checkpoint_root, run_jobs
 from vitalstar.sources.raw import write_csv
 
 FLAGS_COLUMNS = ("facility_id", "file_year", "payment_reduction")
@@ -62,10 +62,11 @@ def validate(tables: dict[str, DataFrame], sample: int = 10) -> None:
     pk = audits.primary_key_violations(tables)
     orphans = audits.orphan_facts(tables)
     nulls = audits.not_null_violations(tables).where(F.col("null_rows") > 0)
-    for label, df in (("duplicate keys", pk), ("orphan rows", orphans), ("null required values", nulls)):
-        rows = df.limit(sample).collect()
-        if rows:
-            problems.append(f"{label}: " + "; ".join(str(r.asDict()) for r in rows))
+    checks = {"duplicate keys": pk, "orphan rows": orphans, "null required values": nulls}
+    found = run_jobs({label: (lambda df=df: df.limit(sample).collect()) for label, df in checks.items()})
+    for label in checks:
+        if found[label]:
+            problems.append(f"{label}: " + "; ".join(str(r.asDict()) for r in found[label]))
     if problems:
         raise LoadValidationError("the model failed validation and was not written: " + " | ".join(problems))
 
@@ -79,7 +80,8 @@ def validated_tables(model) -> dict[str, DataFrame]:
     model from the extracts.
     """
     checkpoint_root(model.spark)
-    tables = {name: typed(name, df).checkpoint(eager=True) for name, df in model.tables().items()}
+    typed_tables = {name: typed(name, df) for name, df in model.tables().items()}
+    tables = run_jobs({name: (lambda df=df: df.checkpoint(eager=True)) for name, df in typed_tables.items()})
     validate(tables)
     return tables
 
@@ -104,12 +106,14 @@ def write_run(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> s
     """Write the four tables to a new run folder and publish it; return the run ID."""
     run_id = _new_run_id()
     run_dir = f"{root.rstrip('/')}/runs/{run_id}"
-    for name in MODEL_TABLES:
+    def write(name: str) -> None:
         df = tables[name]
         if name == "hospital_measures":
             sorted_facts(df).write.mode("error").partitionBy("file_year").parquet(f"{run_dir}/{name}")
         else:
             df.write.mode("error").parquet(f"{run_dir}/{name}")
+
+    run_jobs({name: (lambda name=name: write(name)) for name in MODEL_TABLES})
     record = spark.createDataFrame([(run_id, _dt.datetime.now(_dt.timezone.utc).isoformat())], "run_id string, published_at string")
     record.coalesce(1).write.mode("append").json(f"{root.rstrip('/')}/published")
     return run_id
@@ -154,11 +158,12 @@ def export_clean_csv(model, out_dir: str) -> DataFrame:
     """Write the validated model tables as headered CSV folders, replacing earlier exports."""
     spark = model.spark
     tables = validated_tables(model)
-    counts = []
-    for name in MODEL_TABLES:
+    def export(name: str) -> int:
         write_csv(tables[name], f"{out_dir.rstrip('/')}/{name}", mode="overwrite")
-        counts.append((name, tables[name].count()))
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+        return tables[name].count()
+
+    counts = run_jobs({name: (lambda name=name: export(name)) for name in MODEL_TABLES})
+    return spark.createDataFrame([(name, counts[name]) for name in MODEL_TABLES], "table_name string, row_count bigint")
 
 
 def topic_refresh(model_root: str, extracts, topic: str) -> DataFrame:

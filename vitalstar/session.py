@@ -58,3 +58,19 @@ def work_folder(spark: SparkSession, purpose: str, fresh: bool = True) -> str:
     root = checkpoint_root(spark).rstrip("/")
     suffix = f"-{uuid.uuid4().hex[:12]}" if fresh else ""
     return f"{root}/vitalstar/{purpose}{suffix}"
+
+
+def run_jobs(jobs: dict, max_parallel: int = 4) -> dict:
+    """Run independent Spark actions at once and return their results by name.
+
+    Each value is a function without arguments that triggers one or more Spark
+    jobs. The scheduler interleaves their tasks, so small stages of one job (a
+    single-file extract, say) do not leave the other cores idle. The first error
+    is raised after all jobs have finished.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(jobs)))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in jobs.items()}
+    return {name: f.result() for name, f in futures.items()}
+
