@@ -262,12 +262,19 @@ def topic_coverage_by_state(model, year: int = COVERAGE_YEAR, min_entities: int
 
 
 def state_measure_means(model) -> DataFrame:
-    """Per state and measure: fact rows, reporting facilities and the unrounded mean."""
+    """Per state and measure: fact rows, reporting facilities and the unrounded mean.
+
+    The dimension is joined first; the per-facility step is then keyed by
+    (facility, measure, state), which the join's partitioning on facility already
+    satisfies, so facts are shuffled once and the final step only moves one row
+    per facility and measure.
+    """
     facts = model.facts().select("facility_id", "measure_id", "value")
-    per_facility = facts.groupBy("facility_id", "measure_id").agg(
+    joined = facts.join(_states(model), "facility_id")
+    per_facility = joined.groupBy("facility_id", "measure_id", "state").agg(
         F.count(F.lit(1)).alias("_rows"), F.sum("value").alias("_sum"), F.count("value").alias("_n")
     )
-    agg = per_facility.join(_states(model), "facility_id").groupBy("state", "measure_id").agg(
+    agg = per_facility.groupBy("state", "measure_id").agg(
         F.sum("_rows").alias("fact_rows"),
         F.count(F.when(F.col("_n") > 0, F.lit(1))).alias("reporting_facilities"),
         F.try_divide(F.sum("_sum"), F.sum("_n")).alias("avg_value"),
