@@ -400,6 +400,78 @@ def all_sql() -> dict[str, str]:
     out["duplicate_listing_report"] = (
         f"SELECT {canon(tok('provider_number'))} AS facility_id, COUNT(*) AS listings, MIN(line_no) AS kept_line_no FROM "
         "(SELECT DISTINCT * FROM hospital_directory) GROUP BY 1 HAVING COUNT(*) > 1")
+    model_sql = dict(
+        not_null_violations=" UNION ALL ".join(
+            f"SELECT {q(t)} AS table_name, {q(c)} AS column_name, COUNT(*) FILTER (WHERE {c} IS NULL) AS null_rows "
+            f"FROM {v}"
+            for t, v, cols in (("hospitals", "hospitals", ("facility_id", "in_2011_data", "in_2026_data",
+                                                           "has_name_conflict_2026")),
+                               ("measures", "catalog", ("measure_id", "measure_name", "topic", "file_year")),
+                               ("hospital_measures", "facts", ("facility_id", "measure_id", "file_year")),
+                               ("hac_payment_reduction", "flags", ("facility_id", "file_year")))
+            for c in cols),
+        primary_key_violations=" UNION ALL ".join(
+            f"SELECT {q(t)} AS table_name, {key} AS key_value, COUNT(*) AS rows FROM {v} GROUP BY {key} HAVING COUNT(*) > 1"
+            for t, v, key in (("hospitals", "hospitals", "coalesce(facility_id, '')"),
+                              ("measures", "catalog", "coalesce(measure_id, '')"),
+                              ("hospital_measures", "facts", "coalesce(facility_id, '') || '|' || coalesce(measure_id, '')"),
+                              ("hac_payment_reduction", "flags",
+                               "coalesce(facility_id, '') || '|' || coalesce(CAST(file_year AS VARCHAR), '')"))),
+        streaming_fact_ingest="SELECT * FROM facts WHERE file_year = 2026",
+        streaming_completeness_monitor=(
+            "SELECT m.topic, f.file_year, COUNT(*) AS total_cells, COUNT(f.value) AS reported, "
+            "COUNT(*) - COUNT(f.value) AS missing, "
+            f"{rnd('100.0 * (COUNT(*) - COUNT(f.value)) / COUNT(*)', 1)} AS pct_missing "
+            "FROM facts f JOIN catalog m ON m.measure_id = f.measure_id WHERE f.file_year = 2026 "
+            "GROUP BY m.topic, f.file_year"),
+        measure_id_collisions=(
+            ", keys AS (" + " UNION ALL ".join(
+                [f"SELECT DISTINCT {q(t)} AS topic, {tok(code)} AS code, {q(m)} AS col, upper({topic_of(t)}) || '__' || "
+                 f"{slug(tok(code))} || {q('' if m == 'score' and code == 'measure_id' else '__' + slug_text(m))} AS measure_id "
+                 f"FROM {t} WHERE {tok(code)} IS NOT NULL"
+                 for t, code, metrics in [(t, "measure_id", ms) for t, ms in LONG_SCORE_METRICS.items()]
+                 + [("readmission_program", "measure_name", CODED_METRICS)]
+                 for m in metrics]) + ") "
+            "SELECT measure_id, COUNT(*) AS sources FROM keys GROUP BY measure_id HAVING COUNT(*) > 1"),
+    )
+    for name, body in model_sql.items():
+        out[name] = model_ctes() + body
+    out["source_profile"] = " UNION ALL ".join(
+        [f"SELECT 'Legacy_2011' AS topic, COUNT(DISTINCT {canon(tok('provider_number'))}) AS facilities, "
+         f"CAST(NULL AS BIGINT) AS codes, 6 AS metric_columns FROM legacy_outcomes"]
+        + [f"SELECT {topic_of(t)}, COUNT(DISTINCT {canon(tok('facility_id'))}), COUNT(DISTINCT {tok(code)}), {n} FROM {t}"
+           for t, code, n in [(t, "measure_id", len(ms)) for t, ms in LONG_SCORE_METRICS.items()]
+           + [("readmission_program", "measure_name", len(CODED_METRICS))]]
+        + [f"SELECT 'HAC_Reduction_Program', COUNT(DISTINCT {canon(tok('facility_id'))}), NULL, {len(PENALTY_METRICS)} "
+           f"FROM penalty_program"])
+    out["ownership_canonicalization"] = (
+        f"SELECT raw_value, {_ownership(tok('raw_value'))} AS canonical, COUNT(*) AS listings FROM "
+        "(SELECT DISTINCT line_no, hospital_ownership AS raw_value FROM hospital_directory) GROUP BY raw_value")
+    id_tables = [("hospital_directory", "provider_number"), ("legacy_outcomes", "provider_number")] + [
+        (t, "facility_id") for t in CURRENT_TABLES]
+    out["facility_id_normalization"] = (
+        "SELECT raw_id, " + canon("raw_id") + " AS facility_id, CAST(COUNT(DISTINCT t) AS INTEGER) AS source_tables FROM ("
+        + " UNION ALL ".join(f"SELECT DISTINCT {tok(c)} AS raw_id, {q(t)} AS t FROM {t}" for t, c in id_tables)
+        + ") WHERE raw_id IS NOT NULL GROUP BY raw_id")
+    sentinels = ", ".join(q(x) for x in ("Not Available", "Not Applicable", "N/A", "Too Few to Report", ""))
+    cls_parts = []
+    for topic, t, metrics in ([("Legacy_2011", "legacy_outcomes", tuple(c for c, _, _ in LEGACY_METRICS))]
+                              + [(None, t, ms) for t, ms in LONG_SCORE_METRICS.items()]
+                              + [(None, "readmission_program", CODED_METRICS), (None, "penalty_program", PENALTY_METRICS)]):
+        topic_expr = q(topic) if topic else topic_of(t)
+        cols = ", ".join(f"{tok(m)} AS {m}" for m in metrics)
+        for m in metrics:
+            st = strip(m)
+            cls_parts.append(
+                f"SELECT {topic_expr} AS topic, {q(m)} AS column_name, COUNT(*) AS cells, "
+                f"COUNT(*) FILTER (WHERE {m} IS NOT NULL AND {st} NOT IN ({sentinels}) AND regexp_full_match({st}, "
+                f"{q(NUMBER_PATTERN)})) AS numeric, COUNT(*) FILTER (WHERE {m} IS NULL OR {st} IN ({sentinels})) AS missing, "
+                f"COUNT(*) FILTER (WHERE {m} IS NOT NULL AND {st} NOT IN ({sentinels}) AND NOT regexp_full_match({st}, "
+                f"{q(NUMBER_PATTERN)})) AS unparseable FROM (SELECT DISTINCT line_no, {cols} FROM {t})")
+    out["unparseable_value_report"] = " UNION ALL ".join(cls_parts)
+    out["receipt_counts_by_hour"] = " UNION ALL ".join(
+        f"SELECT {q(t)} AS source_table, date_trunc('hour', received_at) AS window_start, COUNT(*) AS rows, "
+        f"COUNT(DISTINCT {canon(tok('facility_id'))}) AS distinct_facilities FROM {t} GROUP BY 2" for t in CURRENT_TABLES)
     out["late_row_report"] = " UNION ALL ".join(
         f"SELECT {q(t)} AS source_table, MIN(received_at) AS first_received_at, MAX(received_at) AS last_received_at, "
         f"COUNT(*) AS rows, COUNT(*) FILTER (WHERE received_at > (SELECT MIN(received_at) FROM {t}) + INTERVAL 24 HOUR) "
