@@ -1,0 +1 @@
+"""DataFrame operators: layout reshapes, entity reconciliation and distributed position buckets."""

@@ -110,7 +110,8 @@ def entity_candidates(sources: list[tuple[SourceSpec, DataFrame]]) -> DataFrame:
     return firsts.select("source_topic", "source_rank", "facility_id", *ENTITY_ATTRIBUTES)
 
 
-def _completeness(c: DataFrame) -> Column:
+def completeness_score() -> Column:
+    """How complete a candidate is: one point each for a known address and ZIP code."""
     return F.col("address").isNotNull().cast("int") + F.col("zip_code").isNotNull().cast("int")
 
 
@@ -121,7 +122,7 @@ def survivors_and_conflicts(candidates: DataFrame) -> DataFrame:
     candidate per extract, so the set of names collected per facility is bounded by
     the number of sources.
     """
-    ranked = candidates.withColumn("_score", _completeness(candidates))
+    ranked = candidates.withColumn("_score", completeness_score())
     row = F.struct(F.col("source_topic"), *[F.col(c) for c in ENTITY_ATTRIBUTES])
     agg = ranked.groupBy("facility_id").agg(
         F.max_by(row, F.struct(F.col("_score"), F.col("source_rank"))).alias("_row"),
@@ -135,14 +136,6 @@ def survivors_and_conflicts(candidates: DataFrame) -> DataFrame:
     )
 
 
-def entity_survivors(candidates: DataFrame) -> DataFrame:
-    return survivors_and_conflicts(candidates).select("facility_id", "source_topic", *ENTITY_ATTRIBUTES)
-
-
-def name_conflict_flags(candidates: DataFrame) -> DataFrame:
-    return survivors_and_conflicts(candidates).select("facility_id", "distinct_names", "has_name_conflict")
-
-
 def hospital_dimension(directory: DataFrame, new_side: DataFrame) -> DataFrame:
     """Full outer merge of the eras: the 2026 value wins, the 2011 value fills its nulls.
 

@@ -1,0 +1 @@
+"""The star model, its analyses, audits, load jobs and named jobs."""

@@ -1,0 +1 @@
+"""Source manifest, layout rules, raw extract scans and the CSV format."""
