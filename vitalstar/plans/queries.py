@@ -52,228 +52,283 @@ def _load_root(spark: SparkSession, folder: str) -> str:
 
 # -- model tables ---------------------------------------------------------------
 def fact_table(spark, folder):
+    """Long fact table of every source: one nullable value per facility and measure, missing cells kept."""
     return _model(spark, folder).fact_table
 
 
 def measure_catalog(spark, folder):
+    """Generated measure catalog: ID, display name, topic and year of every measure a source produces."""
     return _model(spark, folder).measure_catalog
 
 
 def hospital_dimension(spark, folder):
+    """Entity dimension: 2026 survivor attributes over 2011 directory values, era flags and name-conflict flag."""
     return _model(spark, folder).hospital_dimension
 
 
 def payment_reduction_flags(spark, folder):
+    """The penalty extract's payment-reduction flag per facility, kept out of the numeric facts."""
     return _model(spark, folder).payment_reduction_flags
 
 
 def clean_directory(spark, folder):
+    """The 2011 directory cleaned to one row per canonical facility (first listing by line number)."""
     return _model(spark, folder).clean_directory
 
 
 def legacy_outcome_facts(spark, folder):
+    """Facts of the six declared 2011 rate columns, one per row and column."""
     return _layout_facts(spark, folder, (LAYOUT_WIDE_DECLARED,))
 
 
 def long_score_facts(spark, folder):
+    """Facts of the extracts keyed by measure code: the score under the bare code, other metrics suffixed."""
     return _layout_facts(spark, folder, (LAYOUT_LONG_SCORE,))
 
 
 def readmission_facts(spark, folder):
+    """Facts of the extract coded by measure name: five suffixed metrics per row."""
     return _layout_facts(spark, folder, (LAYOUT_LONG_CODED,))
 
 
 def penalty_wide_facts(spark, folder):
+    """Facts of every discovered metric column of the wide penalty extract."""
     return _layout_facts(spark, folder, (LAYOUT_WIDE_DISCOVERED,))
 
 
 def entity_candidates(spark, folder):
+    """One candidate entity row per facility and 2026 extract (its first row), for survivorship."""
     return _model(spark, folder).entity_candidates
 
 
 def entity_survivors(spark, folder):
+    """Per facility, the most complete 2026 candidate (ties to the later source)."""
     return _model(spark, folder).entity_survivors
 
 
 def name_conflict_flags(spark, folder):
+    """Per facility, the number of distinct 2026 names and whether they conflict."""
     return _model(spark, folder).name_conflict_flags
 
 
 # -- analyses ---------------------------------------------------------------------
 def state_ranking_vs_national(spark, folder):
+    """States ranked by mean value of one measure against the national mean."""
     return an.state_ranking_vs_national(_model(spark, folder))
 
 
 def then_vs_now_change(spark, folder):
+    """Facilities with the largest increase from a 2011 measure to its 2026 counterpart."""
     return an.then_vs_now_change(_model(spark, folder))
 
 
 def joint_worst_quartile(spark, folder):
+    """Facilities in the worst quartile of two measures at once."""
     return an.joint_worst_quartile(_model(spark, folder))
 
 
 def ownership_outcome_pivot(spark, folder):
+    """Mean outcomes of four measures per ownership cohort in one topic."""
     return an.ownership_outcome_pivot(_model(spark, folder))
 
 
 def completeness_by_topic(spark, folder):
+    """Share of fact rows without a value, per topic and year."""
     return an.completeness_by_topic(_model(spark, folder))
 
 
 def penalty_vs_infections(spark, folder):
+    """Mean infection ratios of penalised and other facilities, by flag value."""
     return an.penalty_vs_infections(_model(spark, folder))
 
 
 def name_conflict_audit(spark, folder):
+    """Facilities whose 2026 extracts disagree on the name."""
     return an.name_conflict_audit(_model(spark, folder))
 
 
 def topic_coverage_by_state(spark, folder):
+    """States whose facilities report in the most topics of one year."""
     return an.topic_coverage_by_state(_model(spark, folder))
 
 
 def all_measures_state_ranking(spark, folder):
+    """The state ranking against the national mean for every measure at once."""
     return an.all_measures_state_ranking(_model(spark, folder))
 
 
 def state_measure_means(spark, folder):
+    """Per state and measure: fact rows, reporting facilities and mean value."""
     return an.state_measure_means(_model(spark, folder))
 
 
 def facility_topic_coverage(spark, folder):
+    """Per facility, the number of topics of one year it reports a value in."""
     return an.facility_topic_coverage(_model(spark, folder))
 
 
 def facility_measure_pivot(spark, folder):
+    """Wide scorecard: one row per facility with chosen measures as columns."""
     return an.facility_measure_pivot(_model(spark, folder))
 
 
 def era_change_by_condition(spark, folder):
+    """Then-versus-now death-rate change for every facility and shared condition."""
     return an.era_change_by_condition(_model(spark, folder))
 
 
 def measure_value_summary(spark, folder):
+    """Per measure: fact rows, reported values, range and mean."""
     return an.measure_value_summary(_model(spark, folder))
 
 
 def facility_reporting_rate(spark, folder):
+    """Per facility: fact rows, rows with a value and the share, to find poor reporters."""
     return an.facility_reporting_rate(_model(spark, folder))
 
 
 def penalty_flag_by_state(spark, folder):
+    """Facilities per state and payment-reduction flag value."""
     return an.penalty_flag_by_state(_model(spark, folder))
 
 
 def state_topic_completeness(spark, folder):
+    """Missing-data share per state and topic."""
     return an.state_topic_completeness(_model(spark, folder))
 
 
 def measure_value_buckets(spark, folder):
+    """Every reported value with its position and quartile bucket within its measure."""
     return an.measure_value_buckets(_model(spark, folder))
 
 
 def approx_measure_quartile_cuts(spark, folder):
+    """Approximate quartile cut points of every measure."""
     return an.approx_measure_quartile_cuts(_model(spark, folder))
 
 
 def approx_reporting_facilities(spark, folder):
+    """Approximate distinct reporting facilities per topic, with exact fact rows."""
     return an.approx_reporting_facilities(_model(spark, folder))
 
 
 def state_era_change(spark, folder):
+    """Per state and condition, the mean then-versus-now change and facilities counted."""
     return an.state_era_change(_model(spark, folder))
 
 
 def measure_top_facilities(spark, folder):
+    """Per measure, the ten facilities with the highest values."""
     return an.measure_top_facilities(_model(spark, folder))
 
 
 # -- audits -----------------------------------------------------------------------
 def primary_key_violations(spark, folder):
+    """Key values held by more than one row in the would-be model tables."""
     return audits.primary_key_violations(_model(spark, folder).tables())
 
 
 def orphan_facts(spark, folder):
+    """Fact and flag rows whose facility or measure is missing from the dimensions."""
     return audits.orphan_facts(_model(spark, folder).tables())
 
 
 def not_null_violations(spark, folder):
+    """Null counts of every required model column."""
     return audits.not_null_violations(_model(spark, folder).tables())
 
 
 def era_overlap_summary(spark, folder):
+    """Facilities in total, in each era and in both."""
     return audits.era_overlap_summary(_model(spark, folder).hospital_dimension)
 
 
 def fact_null_rate(spark, folder):
+    """Measures, fact rows, null values and null share of the fact table."""
     m = _model(spark, folder)
     return audits.fact_null_rate(m.fact_table, m.measure_catalog)
 
 
 def table_row_counts(spark, folder):
+    """Rows of each model table."""
     return audits.table_row_counts(_model(spark, folder).tables())
 
 
 def source_profile(spark, folder):
+    """Per fact source: facilities, distinct codes and metric columns."""
     return audits.source_profile(RawExtracts(spark, folder))
 
 
 def repeated_row_report(spark, folder):
+    """Input rows, distinct rows and re-sent copies per raw extract."""
     return audits.repeated_row_report(RawExtracts(spark, folder), list(RAW_EXTRACTS))
 
 
 def unparseable_value_report(spark, folder):
+    """Per metric column: numeric, missing and unparseable cells."""
     return audits.unparseable_value_report(RawExtracts(spark, folder))
 
 
 def measure_id_collisions(spark, folder):
+    """Measure IDs reached from more than one source code or column."""
     return audits.measure_id_collisions(_plan(spark, folder))
 
 
 def metric_column_discovery(spark, folder):
+    """Role of every column of every fact source under the layout rules."""
     return audits.metric_column_discovery(RawExtracts(spark, folder))
 
 
 def ownership_canonicalization(spark, folder):
+    """Each raw ownership spelling, its canonical label and listing count."""
     ex = RawExtracts(spark, folder)
     return audits.ownership_canonicalization(ex.unscanned(ex.directory_table))
 
 
 def duplicate_listing_report(spark, folder):
+    """Facilities listed more than once in the 2011 directory, and the kept listing."""
     return audits.duplicate_listing_report(RawExtracts(spark, folder).directory())
 
 
 def name_conflict_detail(spark, folder):
+    """The name each 2026 extract delivers, for facilities with a name conflict."""
     return audits.name_conflict_detail(_model(spark, folder))
 
 
 def facility_id_normalization(spark, folder):
+    """Every raw facility ID spelling and its canonical six-character form."""
     return audits.facility_id_normalization(RawExtracts(spark, folder), list(RAW_EXTRACTS))
 
 
 def survivor_source_share(spark, folder):
+    """Candidates and survivors per 2026 source extract."""
     m = _model(spark, folder)
     return audits.survivor_source_share(m, m.specs)
 
 
 def era_attribute_changes(spark, folder):
+    """Entity attributes that differ between the 2011 directory and the 2026 survivor."""
     return audits.era_attribute_changes(_model(spark, folder))
 
 
 def late_row_report(spark, folder):
+    """Per 2026 extract: first and last arrival and rows later than a day after the first."""
     return audits.late_row_report(RawExtracts(spark, folder))
 
 
 def stale_parameter_check(spark, folder):
+    """Whether the analyses' default measures, topic and year exist in the catalog."""
     return audits.stale_parameter_check(_model(spark, folder).measure_catalog)
 
 
 def measure_name_search(spark, folder, pattern: str = "%death rate%"):
+    """Catalog rows whose name matches a LIKE pattern, ASCII case ignored."""
     return audits.measure_name_search(_model(spark, folder).measure_catalog, pattern)
 
 
 # -- sources and sinks ------------------------------------------------------------
 def raw_extract_scan(spark, folder, table: str = "timely_care"):
+    """A raw extract as text with the scan tokens turned into nulls."""
     return scan_extract(spark, table_path(folder, table))
 
 
@@ -287,10 +342,12 @@ def csv_extract_roundtrip(spark, folder, table: str = "timely_care"):
 
 
 def build_star_schema(spark, folder):
+    """Validate the model, write its four tables and publish them as one run."""
     return load.build_star_schema(_plan(spark, folder), _load_root(spark, folder))
 
 
 def export_clean_csv(spark, folder):
+    """Write the validated model tables as headered CSV folders."""
     return load.export_clean_csv(_plan(spark, folder), work_folder(spark, "export"))
 
 
@@ -328,6 +385,7 @@ def run_saved_analysis(spark, folder, sql_text: str | None = None, args: dict |
 
 # -- streams ----------------------------------------------------------------------
 def _landing(spark, folder):
+    """The folder's 2026 extracts as landing sources for the stream jobs."""
     from vitalstar.streaming.ingest import LandingSource
 
     ex = RawExtracts(spark, folder)
@@ -338,6 +396,7 @@ def _landing(spark, folder):
 
 
 def streaming_fact_ingest(spark, folder):
+    """Ingest the 2026 extracts as streams into the 2026 facts; returns the facts written."""
     from vitalstar.streaming.ingest import ingest_facts
 
     out = work_folder(spark, "stream-facts")
@@ -347,6 +406,7 @@ def streaming_fact_ingest(spark, folder):
 
 
 def streaming_completeness_monitor(spark, folder):
+    """Running missing-data audit of the 2026 topics; returns the final counts."""
     from vitalstar.streaming.ingest import completeness_result, monitor_completeness
 
     out = work_folder(spark, "stream-completeness")
@@ -355,6 +415,7 @@ def streaming_completeness_monitor(spark, folder):
 
 
 def receipt_counts_by_hour(spark, folder):
+    """Rows and distinct facilities per 2026 extract and UTC hour of arrival."""
     from vitalstar.streaming.ingest import monitor_receipts, receipts_result
 
     out = work_folder(spark, "stream-receipts")
@@ -363,6 +424,7 @@ def receipt_counts_by_hour(spark, folder):
 
 
 def watermarked_receipt_counts(spark, folder):
+    """Hourly arrival counts in bounded state, dropping rows later than a one-hour watermark."""
     from vitalstar.streaming.ingest import watermarked_receipts
 
     out = work_folder(spark, "stream-watermarked")
