@@ -48,3 +48,10 @@ def test_raw_scans_read_only_needed_columns(spark, sf001, capsys):
     text = plan_text(model.facts_for(["COMPLICATIONS_AND_DEATHS__DTH_30_CARD"]), capsys)
     schemas = [line for line in text.splitlines() if line.startswith("ReadSchema")]
     assert schemas == ["ReadSchema: struct<line_no:bigint,facility_id:string,measure_id:string,score:string>"]
+
+
+def test_top_k_limits_each_task_before_the_shuffle(spark, sf001, capsys):
+    text = plan_text(an.measure_top_facilities(model_snapshot(spark, sf001)), capsys)
+    lines = [line.strip() for line in text.splitlines()]
+    exchange = next(i for i, line in enumerate(lines) if "Exchange" in line)
+    assert any("WindowGroupLimit" in line for line in lines[exchange + 1:])
