@@ -384,6 +384,11 @@ def run_saved_analysis(spark, folder, sql_text: str | None = None, args: dict |
 
 
 # -- streams ----------------------------------------------------------------------
+def _state_partitions(spark) -> int:
+    """State partitions for new stream jobs: one per core the application has."""
+    return max(1, spark.sparkContext.defaultParallelism)
+
+
 def _landing(spark, folder):
     """The folder's 2026 extracts as landing sources for the stream jobs."""
     from vitalstar.streaming.ingest import LandingSource
@@ -400,7 +405,8 @@ def streaming_fact_ingest(spark, folder):
     from vitalstar.streaming.ingest import ingest_facts
 
     out = work_folder(spark, "stream-facts")
-    ingest_facts(spark, _landing(spark, folder), f"{out}/hospital_measures", f"{out}/_checkpoint")
+    ingest_facts(spark, _landing(spark, folder), f"{out}/hospital_measures", f"{out}/_checkpoint",
+                 state_partitions=_state_partitions(spark))
     return spark.read.parquet(f"{out}/hospital_measures").select("facility_id", "measure_id",
                                                                   F.col("file_year").cast("int"), "value")
 
@@ -410,7 +416,8 @@ def streaming_completeness_monitor(spark, folder):
     from vitalstar.streaming.ingest import completeness_result, monitor_completeness
 
     out = work_folder(spark, "stream-completeness")
-    monitor_completeness(spark, _landing(spark, folder), f"{out}/result", f"{out}/_checkpoint")
+    monitor_completeness(spark, _landing(spark, folder), f"{out}/result", f"{out}/_checkpoint",
+                         state_partitions=_state_partitions(spark))
     return completeness_result(spark, f"{out}/result")
 
 
@@ -419,7 +426,8 @@ def receipt_counts_by_hour(spark, folder):
     from vitalstar.streaming.ingest import monitor_receipts, receipts_result
 
     out = work_folder(spark, "stream-receipts")
-    monitor_receipts(spark, _landing(spark, folder), f"{out}/result", f"{out}/_checkpoint")
+    monitor_receipts(spark, _landing(spark, folder), f"{out}/result", f"{out}/_checkpoint",
+                     state_partitions=_state_partitions(spark))
     return receipts_result(spark, f"{out}/result")
 
 
@@ -428,5 +436,6 @@ def watermarked_receipt_counts(spark, folder):
     from vitalstar.streaming.ingest import watermarked_receipts
 
     out = work_folder(spark, "stream-watermarked")
-    watermarked_receipts(spark, _landing(spark, folder), f"{out}/result", f"{out}/_checkpoint")
+    watermarked_receipts(spark, _landing(spark, folder), f"{out}/result", f"{out}/_checkpoint",
+                         state_partitions=_state_partitions(spark))
     return spark.read.parquet(f"{out}/result")

@@ -65,9 +65,25 @@ def fact_stream(spark: SparkSession, sources: list[LandingSource], with_topic: b
     return union_all(frames)
 
 
-def _run(writer, trigger_once: bool, timeout: float | None):
+def _run(writer, trigger_once: bool, timeout: float | None, state_partitions: int | None = None):
+    """Start a query; with ``trigger_once`` process what is available and wait for it.
+
+    ``state_partitions`` fixes the number of state partitions of a new query (it is
+    recorded in the checkpoint at the first start and kept on restarts). The
+    session setting is changed only while the query starts, since the query runs
+    on its own copy of the session.
+    """
     writer = writer.trigger(availableNow=True) if trigger_once else writer
-    query = writer.start()
+    spark = SparkSession.getActiveSession()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key) if (spark is not None and state_partitions) else None
+    if previous is not None:
+        spark.conf.set(key, str(state_partitions))
+    try:
+        query = writer.start()
+    finally:
+        if previous is not None:
+            spark.conf.set(key, previous)
     if trigger_once:
         query.awaitTermination(timeout)
         if query.exception() is not None:
@@ -76,7 +92,8 @@ def _run(writer, trigger_once: bool, timeout: float | None):
 
 
 def ingest_facts(spark: SparkSession, sources: list[LandingSource], facts_dir: str, checkpoint_dir: str,
-                 trigger_once: bool = True, max_files_per_trigger: int | None = None, timeout: float | None = None):
+                 trigger_once: bool = True, max_files_per_trigger: int | None = None, timeout: float | None = None,
+                 state_partitions: int | None = None):
     """Append the facts of landing extracts to ``facts_dir`` (partitioned by file_year).
 
     With ``trigger_once`` the job processes everything available and stops; run
@@ -86,7 +103,7 @@ def ingest_facts(spark: SparkSession, sources: list[LandingSource], facts_dir: s
     facts = fact_stream(spark, sources, max_files_per_trigger=max_files_per_trigger)
     writer = (facts.writeStream.format("parquet").outputMode("append").partitionBy("file_year")
               .option("checkpointLocation", checkpoint_dir).option("path", facts_dir))
-    return _run(writer, trigger_once, timeout)
+    return _run(writer, trigger_once, timeout, state_partitions)
 
 
 def _snapshot_writer(path: str):
@@ -98,14 +115,14 @@ def _snapshot_writer(path: str):
 
 def monitor_completeness(spark: SparkSession, sources: list[LandingSource], result_dir: str, checkpoint_dir: str,
                          trigger_once: bool = True, max_files_per_trigger: int | None = None,
-                         timeout: float | None = None):
+                         timeout: float | None = None, state_partitions: int | None = None):
     """Running fact counts per topic and year; each batch rewrites the (one row per topic) result."""
     facts = fact_stream(spark, sources, with_topic=True, max_files_per_trigger=max_files_per_trigger)
     counts = facts.where(F.col("measure_id").isNotNull()).groupBy("topic", "file_year").agg(
         F.count(F.lit(1)).alias("total_cells"), F.count("value").alias("reported"))
     writer = (counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir)
               .foreachBatch(_snapshot_writer(result_dir)))
-    return _run(writer, trigger_once, timeout)
+    return _run(writer, trigger_once, timeout, state_partitions)
 
 
 def completeness_result(spark: SparkSession, result_dir: str) -> DataFrame:
@@ -129,7 +146,8 @@ def _arrivals(spark: SparkSession, sources: list[LandingSource], max_files_per_t
 
 
 def monitor_receipts(spark: SparkSession, sources: list[LandingSource], result_dir: str, checkpoint_dir: str,
-                     trigger_once: bool = True, max_files_per_trigger: int | None = None, timeout: float | None = None):
+                     trigger_once: bool = True, max_files_per_trigger: int | None = None, timeout: float | None = None,
+                 state_partitions: int | None = None):
     """Rows and distinct facilities per extract and UTC hour of arrival, every copy counted.
 
     Two streaming queries: one counts rows per hour; the other deduplicates
@@ -143,9 +161,10 @@ def monitor_receipts(spark: SparkSession, sources: list[LandingSource], result_d
                   .dropDuplicates(["source_table", "window_start", "facility_id"])
                   .groupBy("source_table", "window_start").agg(F.count(F.lit(1)).alias("distinct_facilities")))
     q1 = _run(rows.writeStream.outputMode("complete").option("checkpointLocation", f"{checkpoint_dir}/rows")
-              .foreachBatch(_snapshot_writer(f"{result_dir}/rows")), trigger_once, timeout)
+              .foreachBatch(_snapshot_writer(f"{result_dir}/rows")), trigger_once, timeout, state_partitions)
     q2 = _run(facilities.writeStream.outputMode("complete").option("checkpointLocation", f"{checkpoint_dir}/facilities")
-              .foreachBatch(_snapshot_writer(f"{result_dir}/facilities")), trigger_once, timeout)
+              .foreachBatch(_snapshot_writer(f"{result_dir}/facilities")), trigger_once, timeout,
+              state_partitions)
     return q1, q2
 
 
@@ -162,7 +181,8 @@ def receipts_result(spark: SparkSession, result_dir: str) -> DataFrame:
 
 def watermarked_receipts(spark: SparkSession, sources: list[LandingSource], result_dir: str, checkpoint_dir: str,
                          watermark: str = "1 hour", trigger_once: bool = True,
-                         max_files_per_trigger: int | None = None, timeout: float | None = None):
+                         max_files_per_trigger: int | None = None, timeout: float | None = None,
+                         state_partitions: int | None = None):
     """Hourly arrival counts in bounded state: a window is emitted and forgotten once the watermark passes it.
 
     Rows arriving later than ``watermark`` behind the latest arrival seen are dropped.
@@ -173,4 +193,4 @@ def watermarked_receipts(spark: SparkSession, sources: list[LandingSource], resu
     out = counts.select("source_table", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "rows")
     writer = (out.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint_dir).option("path", result_dir))
-    return _run(writer, trigger_once, timeout)
+    return _run(writer, trigger_once, timeout, state_partitions)
