@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from vitalstar.functions.text import canonical_category, canonical_id, measure_cell_class
 from vitalstar.operators.reshape import _col, column_names, distinct_rows, union_all
 from vitalstar.plans import analyses as an
+from vitalstar.session import run_jobs
 from vitalstar.sources.layouts import column_roles, metric_columns
 
 # Keys and required columns of the four model tables.
@@ -224,10 +225,12 @@ def late_row_report(extracts, lateness_hours: int = 24) -> DataFrame:
     aggregate job; the late-row count is then a second aggregate with a constant
     threshold, so no row is joined or moved.
     """
+    sources = extracts.current_sources()
+    micros = F.unix_micros(F.col("received_at"))
+    firsts = run_jobs({spec.source_table: (lambda raw=raw: raw.agg(F.min(micros)).first()[0]) for spec, raw in sources})
     frames = []
-    for spec, raw in extracts.current_sources():
-        micros = F.unix_micros(F.col("received_at"))
-        first = raw.agg(F.min(micros)).first()[0]
+    for spec, raw in sources:
+        first = firsts[spec.source_table]
         threshold = None if first is None else first + lateness_hours * 3_600_000_000
         late = F.count_if(micros > F.lit(threshold)) if threshold is not None else F.lit(0)
         frames.append(raw.agg(
