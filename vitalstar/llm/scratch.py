@@ -18,9 +18,11 @@ class Scratch:
         self.spark = spark
         self.folder = work_folder(spark, purpose)
         self._made: dict[str, str] = {}
+        self._tables = 0
 
     def save(self, df: DataFrame, name: str) -> DataFrame:
-        path = f"{self.folder}/{name}-{len(self._made)}"
+        self._tables += 1
+        path = f"{self.folder}/{self._tables}-{name}"
         df.write.parquet(path)
         self._made[name] = path
         return self.spark.read.schema(df.schema).parquet(path)
