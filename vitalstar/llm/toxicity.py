@@ -42,28 +42,41 @@ _QUOTES = "\"'“”„«»‘’"
 
 
 class Lexicon:
-    """A trie of terms, found within one edit, and of stems, found at the beginning of words."""
+    """A trie of terms, found within one edit, and a table of stems, found at the beginning of words."""
 
     def __init__(self, terms: dict[str, float], stems: dict[str, float]):
         self.root: dict = {}
-        for entries, kind in ((terms, "term"), (stems, "stem")):
-            for text, weight in entries.items():
-                node = self.root
-                for c in text:
-                    node = node.setdefault(c, {})
-                node[kind] = (text, weight)
-        # One edit leaves the first or the last two letters of a term as they are.
-        self.heads = {t[:2] for t in [*terms, *stems]}
-        self.tails = {t[-2:] for t in terms if len(t) >= 5}
-        self.known: dict[str, tuple[float, str] | None] = {}
+        for text, weight in terms.items():
+            node = self.root
+            for c in text:
+                node = node.setdefault(c, {})
+            node["term"] = (text, weight)
+        self.stems, self.stem_sizes = stems, sorted({len(s) for s in stems})
+        # One edit leaves the first or the second half of a term as it is.
+        self.heads = {t[:len(t) // 2] for t in terms}
+        self.tails = {t[len(t) // 2:] for t in terms}
+        self.head_sizes, self.tail_sizes = ({len(x) for x in parts} for parts in (self.heads, self.tails))
+        self.longest = max(map(len, terms), default=0) + 1
+        self.seen: set[str] = set()
+        self.found: dict[str, tuple[float, str]] = {}
+
+    def matches(self, words: set[str]) -> set[str]:
+        """Those of the words that match an entry; ``found`` then has them."""
+        for word in words - self.seen:
+            if match := self.match(word):
+                self.found[word] = match
+        if len(self.seen) > 500_000:
+            self.seen = set()
+        self.seen |= words
+        return words & self.found.keys()
 
     def match(self, word: str) -> tuple[float, str] | None:
         """The weight and text of the best entry for a word; a misspelled one counts a little less."""
-        if word not in self.known:
-            if len(self.known) > 500_000:
-                self.known.clear()
-            self.known[word] = self._walk(word) if word[:2] in self.heads or word[-2:] in self.tails else None
-        return self.known[word]
+        stems = [(self.stems[word[:n]], word[:n]) for n in self.stem_sizes if word[:n] in self.stems]
+        if len(word) <= self.longest and (any(word[:n] in self.heads for n in self.head_sizes)
+                                          or any(word[-n:] in self.tails for n in self.tail_sizes)):
+            stems += filter(None, [self._walk(word)])
+        return max(stems, default=None)
 
     def _walk(self, word: str) -> tuple[float, str] | None:
         # Bit i of a state means that i letters of the word are used up, with no edit or with at most one.
@@ -77,12 +90,7 @@ class Lexicon:
             for c, below in node.items():
                 if len(c) > 1:
                     text, weight = below
-                    if c == "stem":
-                        found = weight if exact else 0.0
-                    elif exact & whole:
-                        found = weight
-                    else:
-                        found = 0.8 * weight if edited & whole and len(text) >= 5 else 0.0
+                    found = weight if exact & whole else 0.8 * weight if edited & whole and len(text) >= 5 else 0.0
                     if found and (best is None or found > best[0]):
                         best = (found, text)
                     continue
@@ -97,14 +105,14 @@ class Lexicon:
 def toxic_matches(text: str, lexicon: Lexicon) -> list[tuple[int, str, float, bool]]:
     """``(character, entry, weight, reported)`` for each matched word of a text."""
     lower = text.lower()
-    distinct = {w for w in set(_WORD.findall(lower)) if lexicon.match(w)}
+    distinct = lexicon.matches(set(_WORD.findall(lower)))
     if not distinct:
         return []
     spans = [(m.start(), m.group()) for m in _WORD.finditer(lower)]
     out = []
     for k, (at, word) in enumerate(spans):
         if word in distinct:
-            weight, entry = lexicon.match(word)
+            weight, entry = lexicon.found[word]
             near = {w for _, w in spans[max(0, k - WINDOW):k + WINDOW + 1]}
             quoted = lower[max(0, at - 1):at] in _QUOTES and at > 0 and lower[at + len(word):at + len(word) + 1] in _QUOTES
             out.append((at, entry, weight, (quoted or bool(near & REPORTING)) and not near & AIMING))
