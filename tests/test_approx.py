@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from vitalstar.plans import analyses as an
 from vitalstar.plans import audits
-from vitalstar.plans.snapshot import model_snapshot
+from tests.served import model_snapshot
 
 
 def test_quartile_cuts_within_rank_error(spark, sf001):

@@ -79,3 +79,28 @@ def test_topic_refresh_replaces_only_its_topic(spark, sf0001):
     others = F.col("measure_id").startswith("HAIS__") == F.lit(False)
     assert as_set(first.fact_table.where(others)) == as_set(second.fact_table.where(others))
     assert as_set(first.fact_table) == as_set(second.fact_table)
+
+
+def test_failed_load_lists_every_violation(spark):
+    bad = write_delivery(spark, {"timely_care": [
+        {"line_no": 2 * k + n, "facility_id": str(k), "measure_id": code, "score": "1"}
+        for k in range(25) for n, code in enumerate(("x-1", "x_1"))]})
+    with pytest.raises(load.LoadValidationError) as err:
+        load.build_star_schema(StarModel.from_folder(spark, bad), tempfile.mkdtemp(prefix="load-"))
+    folder = str(err.value).rsplit(" ", 1)[1]
+    listed = spark.read.parquet(f"{folder}/duplicate-keys")
+    assert listed.where("key_value like '%__X_1'").count() == 25
+    assert f"duplicate keys in hospital_measures: {listed.count()}" in str(err.value)
+
+
+def test_refresh_takes_in_new_facilities(spark):
+    def care(*ids):
+        return {"timely_care": [{"line_no": n, "facility_id": i, "measure_id": "OP-1", "score": "1"} for n, i in enumerate(ids)]}
+    root = tempfile.mkdtemp(prefix="load-")
+    load.build_star_schema(StarModel.from_folder(spark, write_delivery(spark, care("1"))), root)
+    load.topic_refresh(root, RawExtracts(spark, write_delivery(spark, care("1", "2"))), "Timely_and_Effective_Care")
+    assert {r.facility_id for r in load.read_published(spark, root).hospital_dimension.collect()} == {"000001", "000002"}
+
+
+def test_nothing_published_yet(spark):
+    assert load.latest_run(spark, tempfile.mkdtemp(prefix="load-")) is None

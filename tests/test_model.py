@@ -118,19 +118,38 @@ def test_name_conflicts_compare_exactly(spark):
     assert flags == {"000001": 0, "000002": 0, "000003": 1, "000004": 0}
 
 
-def test_slug_collision_is_a_key_violation(spark):
-    m = model(spark, {"timely_care": [
-        {"line_no": 1, "facility_id": "1", "measure_id": "x-1", "score": "1", "sample": "2"},
-        {"line_no": 2, "facility_id": "1", "measure_id": "x_1", "score": "3", "sample": "4"},
-    ]})
+COLLIDING = [
+    {"line_no": 1, "facility_id": "1", "measure_id": "x-1", "measure_name": "First", "score": "1", "sample": "2"},
+    {"line_no": 2, "facility_id": "1", "measure_id": "x_1", "measure_name": "Second", "score": "3", "sample": "4"},
+]
+
+
+def test_codes_that_share_an_id_repeat_facts_but_not_the_catalog(spark):
+    m = model(spark, {"timely_care": COLLIDING})
     pk = rows(audits.primary_key_violations(m.tables()), "table_name", "key_value", "rows")
     assert ("hospital_measures", "000001|TIMELY_AND_EFFECTIVE_CARE__X_1", 2) in pk
     assert ("hospital_measures", "000001|TIMELY_AND_EFFECTIVE_CARE__X_1__SAMPLE", 2) in pk
-    assert ("measures", "TIMELY_AND_EFFECTIVE_CARE__X_1", 2) in pk
+    assert not [r for r in pk if r[0] == "measures"]
     collisions = rows(audits.measure_id_collisions(m), "measure_id", "sources")
     assert ("TIMELY_AND_EFFECTIVE_CARE__X_1", 2) in collisions
 
 
+def test_codes_that_share_an_id_at_two_facilities_count_once(spark):
+    m = model(spark, {"timely_care": [COLLIDING[0], COLLIDING[1] | {"facility_id": "2"}]})
+    named = {r.measure_id: r.measure_name for r in m.measure_catalog.where("topic = 'Timely_and_Effective_Care'").collect()}
+    assert named["TIMELY_AND_EFFECTIVE_CARE__X_1"] == "First" and len(named) == 2
+    cells = {r.topic: r.total_cells for r in an.completeness_by_topic(m).collect()}
+    assert cells["Timely_and_Effective_Care"] == 4
+    assert not audits.primary_key_violations(m.tables()).collect()
+
+
+def test_ranking_of_all_measures_holds_each_single_ranking(spark, sf0001):
+    m = StarModel.from_folder(spark, sf0001)
+    one = an.state_ranking_vs_national(m).collect()
+    every = an.all_measures_state_ranking(m).where(f"measure_id = '{an.STATE_RANKING_MEASURE}'").drop("measure_id").collect()
+    assert sorted(map(tuple, one)) == sorted(map(tuple, every))
+
+
 def test_state_ranking_overall_mean_includes_dropped_groups(spark):
     measure = "COMPLICATIONS_AND_DEATHS__DTH_30_CARD"
     facts = [{"facility_id": str(i), "state": "AA", "facility_name": f"H{i}", "measure_id": "DTH-30-CARD", "score": "10"}

@@ -7,8 +7,6 @@ from vitalstar.plans import queries
 from vitalstar.plans.oracle import all_sql
 
 SQL = all_sql()
-# Jobs whose output order is part of the result.
-ORDERED = {"then_vs_now_change", "topic_coverage_by_state"}
 
 
 @pytest.fixture(scope="module")
@@ -24,10 +22,10 @@ def duck_odd(odd):
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_matches_sql_sf001(spark, sf001, duck_sf001, name):
     df = getattr(queries, name)(spark, sf001)
-    compare(df, duck_sf001, SQL[name], ordered=name in ORDERED)
+    compare(df, duck_sf001, SQL[name])
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_matches_sql_odd(spark, odd, duck_odd, name):
     df = getattr(queries, name)(spark, odd)
-    compare(df, duck_odd, SQL[name], ordered=name in ORDERED)
+    compare(df, duck_odd, SQL[name])

@@ -5,7 +5,7 @@ import pytest
 from vitalstar.plans import analyses as an
 from vitalstar.plans import queries
 from vitalstar.plans.model import StarModel
-from vitalstar.plans.snapshot import model_snapshot
+from tests.served import model_snapshot
 
 ANALYSES = [
     "state_ranking_vs_national", "then_vs_now_change", "joint_worst_quartile", "ownership_outcome_pivot",

@@ -25,6 +25,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?", help="job name, see --list")
     parser.add_argument("folder", nargs="?", help="folder holding <table>.parquet raw extracts")
     parser.add_argument("--rows", type=int, default=20, help="rows to show")
+    parser.add_argument("--target", help="folder that a load, export or stream job writes to and resumes from")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]; default from spark-submit")
     parser.add_argument("--list", action="store_true", help="list the job names")
     args = parser.parse_args(argv)
@@ -40,7 +41,11 @@ def main(argv: list[str] | None = None) -> int:
     from vitalstar.session import build_session
 
     spark = build_session(args.master, f"vitalstar-{args.job}")
-    getattr(queries, args.job)(spark, args.folder).show(args.rows, truncate=False)
+    job = getattr(queries, args.job)
+    if args.target and "target" not in inspect.signature(job).parameters:
+        parser.error(f"{args.job} writes nothing to a target")
+    extra = {"target": args.target} if args.target else {}
+    job(spark, args.folder, **extra).show(args.rows, truncate=False)
     return 0
 
 

@@ -188,18 +188,17 @@ def source_catalog(spec: SourceSpec, raw: DataFrame) -> DataFrame:
 
     if spec.layout in (LAYOUT_WIDE_DECLARED, LAYOUT_WIDE_DISCOVERED):
         if spec.layout == LAYOUT_WIDE_DECLARED:
-            rows = [(mid, name, spec.topic, spec.file_year) for _, mid, name in DECLARED_METRICS]
+            names = {mid: name for _, mid, name in DECLARED_METRICS}
         else:
-            rows = [(prefix + slug_text(c), c, spec.topic, spec.file_year) for c in metrics]
-        return spark.createDataFrame(rows, CATALOG_SCHEMA)
+            names = {prefix + slug_text(c): c for c in reversed(metrics)}  # the first column names a shared ID
+        return spark.createDataFrame([(mid, name, spec.topic, spec.file_year) for mid, name in names.items()], CATALOG_SCHEMA)
 
     code = _col(raw, spec.code_column)
     if spec.layout == LAYOUT_LONG_SCORE:
-        firsts = (
-            raw.where(code.isNotNull())
-            .groupBy(code.alias("code"))
-            .agg(F.min_by(_col(raw, "measure_name"), F.col("line_no")).alias("first_name"))
-        )
+        # The least line per code is a hash aggregate over two narrow columns; only those lines' names are then read.
+        lines = raw.where(code.isNotNull()).groupBy(code.alias("code")).agg(F.min("line_no").alias("line"))
+        names = raw.select(F.col("line_no").alias("line"), code.alias("code"), _col(raw, "measure_name").alias("first_name"))
+        firsts = names.join(lines, ["line", "code"])
         name = F.coalesce(F.col("first_name"), F.col("code"))
         variants = [
             F.struct(
@@ -208,18 +207,18 @@ def source_catalog(spec: SourceSpec, raw: DataFrame) -> DataFrame:
             )
             for m in metrics
         ]
-        expanded = firsts.select("code", name.alias("base_name"), F.inline(F.array(*variants)))
+        expanded = firsts.select("code", "line", name.alias("base_name"), F.inline(F.array(*variants)))
         label = F.concat(F.col("base_name"), F.coalesce(F.col("label"), F.lit("")))
     else:
-        codes = raw.where(code.isNotNull()).select(code.alias("code")).distinct()
+        codes = raw.where(code.isNotNull()).groupBy(code.alias("code")).agg(F.min("line_no").alias("line"))
         variants = [F.struct(F.lit("__" + slug_text(m)).alias("suffix"), F.lit(f" ({m})").alias("label")) for m in metrics]
-        expanded = codes.select("code", F.inline(F.array(*variants)))
+        expanded = codes.select("code", "line", F.inline(F.array(*variants)))
         label = F.concat(F.col("code"), F.col("label"))
-    return expanded.select(
-        F.concat(F.lit(prefix), slugify(F.col("code")), F.col("suffix")).alias("measure_id"),
-        label.alias("measure_name"),
-        topic.alias("topic"),
-        year.alias("file_year"),
+    # Codes that differ only in punctuation share an ID; the one that comes first in the file names it.
+    return (
+        expanded.groupBy(F.concat(F.lit(prefix), slugify(F.col("code")), F.col("suffix")).alias("measure_id"))
+        .agg(F.min_by(label, F.struct("line", "code")).alias("measure_name"))
+        .select("measure_id", "measure_name", topic.alias("topic"), year.alias("file_year"))
     )
 
 

@@ -198,7 +198,7 @@ def facility_id_normalization(extracts, tables: list[str]) -> DataFrame:
     """Every distinct raw facility ID spelling across the extracts and its canonical form."""
     frames = []
     for t in tables:
-        raw = extracts.table(t)
+        raw = extracts.unscanned(t)
         col = "provider_number" if "provider_number" in column_names(raw) else "facility_id"
         frames.append(raw.where(F.col(col).isNotNull()).select(F.col(col).alias("raw_id"), F.lit(t).alias("_t")).distinct())
     ids = union_all(frames)

@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 from vitalstar.operators.entities import HOSPITALS_SCHEMA
 from vitalstar.operators.reshape import CATALOG_SCHEMA, FACT_SCHEMA, source_catalog, source_facts
 from vitalstar.plans import audits
-from vitalstar.plans.model import MODEL_TABLES, LoadedModel
-from vitalstar.session import checkpoint_root, run_jobs
+from vitalstar.plans.model import MODEL_TABLES, LoadedModel, StarModel
+from vitalstar.session import checkpoint_root, read_if_present, run_jobs, work_folder
+from vitalstar.sources.manifest import LAYOUT_WIDE_DISCOVERED
 from vitalstar.sources.raw import write_csv
 
 FLAGS_COLUMNS = ("facility_id", "file_year", "payment_reduction")
@@ -56,19 +57,29 @@ def typed(name: str, df: DataFrame) -> DataFrame:
     return df.select(*[F.col(c).cast(types[c]).alias(c) for c in TABLE_COLUMNS[name]])
 
 
-def validate(tables: dict[str, DataFrame], sample: int = 10) -> None:
-    """Raise :class:`LoadValidationError` naming the violations, if any check fails."""
-    problems = []
+def validate(tables: dict[str, DataFrame]) -> None:
+    """Raise :class:`LoadValidationError` if any check fails.
+
+    All violations are written to the shared work folder, outside the load location;
+    the error says where and how many there are of each kind in each table.
+    """
     pk = audits.primary_key_violations(tables)
     orphans = audits.orphan_facts(tables)
     nulls = audits.not_null_violations(tables).where(F.col("null_rows") > 0)
     checks = {"duplicate keys": pk, "orphan rows": orphans, "null required values": nulls}
-    found = run_jobs({label: (lambda df=df: df.limit(sample).collect()) for label, df in checks.items()})
-    for label in checks:
-        if found[label]:
-            problems.append(f"{label}: " + "; ".join(str(r.asDict()) for r in found[label]))
+    spark = pk.sparkSession
+    folder = work_folder(spark, "load-violations")
+
+    def write(label: str) -> list:
+        path = f"{folder}/{label.replace(' ', '-')}"
+        checks[label].write.parquet(path)
+        table = F.col("child_table" if label == "orphan rows" else "table_name").alias("table_name")
+        return spark.read.parquet(path).groupBy(table).count().orderBy("table_name").collect()
+
+    found = run_jobs({label: (lambda label=label: write(label)) for label in checks})
+    problems = [f"{label} in {r['table_name']}: {r['count']}" for label in checks for r in found[label]]
     if problems:
-        raise LoadValidationError("the model failed validation and was not written: " + " | ".join(problems))
+        raise LoadValidationError(f"the model failed validation and was not written; {'; '.join(problems)}; all are listed in {folder}")
 
 
 def validated_tables(model) -> dict[str, DataFrame]:
@@ -102,8 +113,8 @@ def _new_run_id() -> str:
     return f"{now}-{uuid.uuid4().hex[:8]}"
 
 
-def write_run(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> str:
-    """Write the four tables to a new run folder and publish it; return the run ID."""
+def write_run(spark: SparkSession, root: str, tables: dict[str, DataFrame], reports: dict[str, DataFrame] | None = None) -> str:
+    """Write the four tables and any reports to a new run folder, then publish it; return the run ID."""
     run_id = _new_run_id()
     run_dir = f"{root.rstrip('/')}/runs/{run_id}"
     def write(name: str) -> None:
@@ -114,6 +125,8 @@ def write_run(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> s
             df.write.mode("error").parquet(f"{run_dir}/{name}")
 
     run_jobs({name: (lambda name=name: write(name)) for name in MODEL_TABLES})
+    for name, df in (reports or {}).items():
+        df.write.mode("error").parquet(f"{run_dir}/_reports/{name}")
     record = spark.createDataFrame([(run_id, _dt.datetime.now(_dt.timezone.utc).isoformat())], "run_id string, published_at string")
     record.coalesce(1).write.mode("append").json(f"{root.rstrip('/')}/published")
     return run_id
@@ -121,9 +134,9 @@ def write_run(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> s
 
 def latest_run(spark: SparkSession, root: str) -> str | None:
     """The most recent published run ID under a load root, or None."""
-    try:
-        records = spark.read.schema("run_id string, published_at string").json(f"{root.rstrip('/')}/published")
-    except Exception:
+    reader = spark.read.schema("run_id string, published_at string")
+    records = read_if_present(lambda: reader.json(f"{root.rstrip('/')}/published"))
+    if records is None:
         return None
     row = records.agg(F.max("run_id")).first()
     return None if row is None else row[0]
@@ -146,11 +159,10 @@ def build_star_schema(model, root: str) -> DataFrame:
     """
     spark = model.spark
     tables = validated_tables(model)
-    run_id = write_run(spark, root, tables)
-    run_dir = f"{root.rstrip('/')}/runs/{run_id}"
-    audits.era_overlap_summary(tables["hospitals"]).write.mode("overwrite").parquet(f"{run_dir}/_reports/era_overlap")
-    audits.fact_null_rate(tables["hospital_measures"], tables["measures"]).write.mode("overwrite").parquet(
-        f"{run_dir}/_reports/fact_null_rate")
+    run_id = write_run(spark, root, tables, {
+        "era_overlap": audits.era_overlap_summary(tables["hospitals"]),
+        "fact_null_rate": audits.fact_null_rate(tables["hospital_measures"], tables["measures"]),
+    })
     return audits.table_row_counts(read_published(spark, root, run_id).tables())
 
 
@@ -169,8 +181,10 @@ def export_clean_csv(model, out_dir: str) -> DataFrame:
 def topic_refresh(model_root: str, extracts, topic: str) -> DataFrame:
     """Replace one topic's facts and catalog rows in the published model and publish the result.
 
-    Facts and catalog rows of other topics, the entity dimension and the flags are
-    carried over unchanged; the refreshed model passes the same gate as a full load.
+    Facts and catalog rows of other topics are carried over unchanged. The entity
+    dimension is taken anew from the extracts, as they may hold facilities that the model
+    lacks; facilities that only the model has stay. Payment flags are replaced with the
+    topic that delivers them. The refreshed model passes the same gate as a full load.
     Returns the fact and catalog rows of the topic before and after.
     """
     spark = extracts.spark
@@ -183,11 +197,15 @@ def topic_refresh(model_root: str, extracts, topic: str) -> DataFrame:
     catalog = current.measure_catalog.where(F.col("topic") != topic).unionByName(typed("measures", source_catalog(spec, raw)))
     before = _topic_counts(current, topic, "before")
     before_rows = before.collect()
+    fresh = StarModel(extracts)
+    hospitals = typed("hospitals", fresh.hospital_dimension)
+    gone = current.hospital_dimension.join(hospitals.select("facility_id"), "facility_id", "left_anti")
+    has_flags = spec.layout == LAYOUT_WIDE_DISCOVERED
     refreshed = LoadedModel({
-        "hospitals": current.hospital_dimension,
+        "hospitals": hospitals.unionByName(typed("hospitals", gone)),
         "measures": catalog,
         "hospital_measures": facts,
-        "hac_payment_reduction": current.payment_reduction_flags,
+        "hac_payment_reduction": fresh.payment_reduction_flags if has_flags else current.payment_reduction_flags,
     })
     tables = validated_tables(refreshed)
     run_id = write_run(spark, model_root, tables)

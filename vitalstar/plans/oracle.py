@@ -208,26 +208,6 @@ def model_ctes() -> str:
             f"survivors AS ({survivors}), conflicts AS ({conflicts}), hospitals AS ({hospitals}), flags AS ({flags}) ")
 
 
-def _ranking(measure_filter: str, partition: str, avg_name: str, diff_name: str, rank_name: str) -> str:
-    """CTEs and final SELECT of the state ranking; ``partition`` is '' or 'measure_id'."""
-    by = f"{partition}, " if partition else ""
-    part = f"PARTITION BY {partition}" if partition else ""
-    group_nat = f"GROUP BY {partition}" if partition else ""
-    join_on = f"g.{partition} = n.{partition}" if partition else "TRUE"
-    return (
-        f", base AS (SELECT {('f.' + partition + ', ') if partition else ''}h.state, f.facility_id, f.value FROM facts f "
-        f"JOIN hospitals h ON h.facility_id = f.facility_id WHERE {measure_filter} AND f.value IS NOT NULL), "
-        f"nat AS (SELECT {by}AVG(value) AS overall FROM base {group_nat}), "
-        f"grp AS (SELECT {by}state, AVG(value) AS a, COUNT(DISTINCT facility_id) AS hospitals_reporting FROM base "
-        f"GROUP BY {by}state HAVING COUNT(DISTINCT facility_id) >= 5), "
-        f"shaped AS (SELECT {('g.' + partition + ', ') if partition else ''}g.state, {rnd('g.a', 2)} AS avg_value, "
-        f"g.hospitals_reporting, {rnd('n.overall', 2)} AS national_avg FROM grp g JOIN nat n ON {join_on}) "
-        f"SELECT {by}state, avg_value AS {avg_name}, hospitals_reporting, national_avg, "
-        f"{rnd('avg_value - national_avg', 2)} AS {diff_name}, "
-        f"CAST(RANK() OVER ({part} ORDER BY avg_value DESC) AS INTEGER) AS {rank_name} FROM shaped"
-    )
-
-
 def all_sql() -> dict[str, str]:
     """Oracle SQL per job name, for the jobs whose result SQL can state exactly."""
     m_card = "COMPLICATIONS_AND_DEATHS__DTH_30_CARD"
@@ -247,54 +227,14 @@ def all_sql() -> dict[str, str]:
                               "'Readmissions_Reduction_Program'"),
         "penalty_wide_facts": ("SELECT facility_id, measure_id, file_year, value FROM facts_t WHERE topic = "
                                "'HAC_Reduction_Program'"),
-        "state_ranking_vs_national": _ranking(f"f.measure_id = {q(m_card)}", "", "avg_mortality_rate",
-                                              "diff_vs_national", "worst_to_best_rank") + " ORDER BY avg_value DESC",
-        "all_measures_state_ranking": _ranking("TRUE", "measure_id", "avg_value", "diff_vs_national", "rank"),
-        "then_vs_now_change": (
-            "SELECT h.facility_id, h.hospital_name, h.state, o.value AS mortality_rate_2011, n.value AS mortality_rate_2026, "
-            f"{rnd('n.value - o.value', 2)} AS change_in_rate FROM facts o JOIN facts n ON o.facility_id = n.facility_id "
-            "AND o.measure_id = 'LEGACY2011_MORTALITY_HEART_ATTACK' AND n.measure_id = 'COMPLICATIONS_AND_DEATHS__DTH_30_CARD' "
-            "JOIN hospitals h ON h.facility_id = o.facility_id WHERE o.value IS NOT NULL AND n.value IS NOT NULL "
-            "ORDER BY change_in_rate DESC, h.facility_id LIMIT 20"),
-        "joint_worst_quartile": (
-            ", a AS (SELECT facility_id, value, NTILE(4) OVER (ORDER BY value DESC, facility_id ASC NULLS FIRST) AS b FROM facts "
-            "WHERE measure_id = 'HAIS__INF_5_SIR' AND value IS NOT NULL), "
-            "c AS (SELECT facility_id, value, NTILE(4) OVER (ORDER BY value DESC, facility_id ASC NULLS FIRST) AS b FROM facts "
-            f"WHERE measure_id = {q(m_card)} AND value IS NOT NULL) "
-            "SELECT h.facility_id, h.hospital_name, h.state, a.value AS mrsa_sir, c.value AS ami_mortality_rate "
-            "FROM a JOIN c ON a.facility_id = c.facility_id AND a.b = 1 AND c.b = 1 "
-            "JOIN hospitals h ON h.facility_id = a.facility_id ORDER BY mrsa_sir DESC, h.facility_id"),
-        "ownership_outcome_pivot": (
-            "SELECT h.hospital_ownership, COUNT(DISTINCT f.facility_id) AS num_hospitals, "
-            + ", ".join(
-                f"{rnd(f'AVG(CASE WHEN f.measure_id = {q(m)} THEN f.value END)', 2)} AS {a}"
-                for m, a in zip(("COMPLICATIONS_AND_DEATHS__DTH_30_CARD", "COMPLICATIONS_AND_DEATHS__DTH_30_HFAIL",
-                                 "COMPLICATIONS_AND_DEATHS__DTH_30_LUNG", "COMPLICATIONS_AND_DEATHS__DTH_30_BRAIN"),
-                                ("avg_ami_mortality", "avg_hf_mortality", "avg_copd_mortality", "avg_stroke_mortality")))
-            + " FROM facts f JOIN catalog m ON m.measure_id = f.measure_id JOIN hospitals h ON h.facility_id = f.facility_id "
-            "WHERE m.topic = 'Complications_and_Deaths' AND h.hospital_ownership IS NOT NULL "
-            "GROUP BY h.hospital_ownership HAVING COUNT(DISTINCT f.facility_id) >= 20 ORDER BY avg_ami_mortality DESC"),
         "completeness_by_topic": (
             "SELECT m.topic, f.file_year, COUNT(*) AS total_cells, COUNT(f.value) AS reported, "
             "COUNT(*) - COUNT(f.value) AS missing, "
             f"{rnd('100.0 * (COUNT(*) - COUNT(f.value)) / COUNT(*)', 1)} AS pct_missing "
             "FROM facts f JOIN catalog m ON m.measure_id = f.measure_id GROUP BY m.topic, f.file_year "
             "ORDER BY pct_missing DESC"),
-        "penalty_vs_infections": (
-            "SELECT p.payment_reduction, COUNT(DISTINCT p.facility_id) AS num_hospitals, "
-            + ", ".join(f"{rnd(f'AVG(CASE WHEN f.measure_id = {q(m)} THEN f.value END)', 3)} AS {a}"
-                        for m, a in zip(("HAIS__INF_1_SIR", "HAIS__INF_2_SIR", "HAIS__INF_5_SIR"),
-                                        ("avg_clabsi_sir", "avg_cauti_sir", "avg_mrsa_sir")))
-            + " FROM flags p JOIN facts f ON f.facility_id = p.facility_id WHERE p.payment_reduction IS NOT NULL "
-            "GROUP BY p.payment_reduction"),
         "name_conflict_audit": ("SELECT facility_id, hospital_name, state, has_name_conflict_2026 FROM hospitals "
                                 "WHERE has_name_conflict_2026 = 1"),
-        "topic_coverage_by_state": (
-            ", pf AS (SELECT f.facility_id, COUNT(DISTINCT m.topic) AS t FROM facts f JOIN catalog m ON "
-            "m.measure_id = f.measure_id WHERE m.file_year = 2026 AND f.value IS NOT NULL GROUP BY f.facility_id) "
-            f"SELECT h.state, {rnd('AVG(pf.t)', 2)} AS avg_topics_reported, COUNT(*) AS num_hospitals FROM pf "
-            "JOIN hospitals h ON h.facility_id = pf.facility_id GROUP BY h.state HAVING COUNT(*) >= 10 "
-            "ORDER BY avg_topics_reported DESC, h.state NULLS FIRST LIMIT 15"),
         "facility_topic_coverage": (
             "SELECT f.facility_id, COUNT(DISTINCT m.topic) AS topics_with_data FROM facts f JOIN catalog m ON "
             "m.measure_id = f.measure_id WHERE m.file_year = 2026 AND f.value IS NOT NULL GROUP BY f.facility_id"),
@@ -451,7 +391,7 @@ def all_sql() -> dict[str, str]:
         (t, "facility_id") for t in CURRENT_TABLES]
     out["facility_id_normalization"] = (
         "SELECT raw_id, " + canon("raw_id") + " AS facility_id, CAST(COUNT(DISTINCT t) AS INTEGER) AS source_tables FROM ("
-        + " UNION ALL ".join(f"SELECT DISTINCT {tok(c)} AS raw_id, {q(t)} AS t FROM {t}" for t, c in id_tables)
+        + " UNION ALL ".join(f"SELECT DISTINCT {c} AS raw_id, {q(t)} AS t FROM {t}" for t, c in id_tables)
         + ") WHERE raw_id IS NOT NULL GROUP BY raw_id")
     sentinels = ", ".join(q(x) for x in ("Not Available", "Not Applicable", "N/A", "Too Few to Report", ""))
     cls_parts = []

@@ -3,7 +3,7 @@
 These are the entry points a scheduler or notebook calls. Each builds the model
 plan from the extracts in ``folder`` and returns a DataFrame; jobs that write
 (loads, exports, streams) put their output under the session's shared
-checkpoint folder and return what they wrote.
+checkpoint folder, or where ``target`` says, and return what they wrote.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from vitalstar.plans import analyses as an
 from vitalstar.plans import audits
 from vitalstar.plans import load
 from vitalstar.plans.model import RawExtracts, StarModel
-from vitalstar.plans.snapshot import model_snapshot
 from vitalstar.session import work_folder
 from vitalstar.sources.manifest import LAYOUT_LONG_CODED, LAYOUT_LONG_SCORE, LAYOUT_WIDE_DECLARED, LAYOUT_WIDE_DISCOVERED
 from vitalstar.sources.raw import read_csv_text, restore_types, scan_extract, table_path, write_csv
@@ -30,13 +29,8 @@ RAW_EXTRACTS = (
 )
 
 
-def _model(spark: SparkSession, folder: str):
-    """The materialized model of the folder, shared by the analyses of this session."""
-    return model_snapshot(spark, folder)
-
-
-def _plan(spark: SparkSession, folder: str) -> StarModel:
-    """The model as a lazy plan over the raw extracts, for load jobs that must not read a snapshot."""
+def _model(spark: SparkSession, folder: str) -> StarModel:
+    """The model as a lazy plan: a job reads only the extracts, columns and measures that it needs, as they are now."""
     return StarModel.from_folder(spark, folder)
 
 
@@ -45,9 +39,10 @@ def _layout_facts(spark: SparkSession, folder: str, layouts: tuple[str, ...]) ->
     return union_all([source_facts(s, df) for s, df in ex.sources() if s.layout in layouts])
 
 
-def _load_root(spark: SparkSession, folder: str) -> str:
-    tag = hashlib.sha1(folder.encode()).hexdigest()[:10]
-    return work_folder(spark, f"star-{tag}", fresh=False)
+def _target(spark: SparkSession, folder: str, kind: str, target: str | None) -> str:
+    """``target``, or a place in the warehouse that every session finds again for the same delivery."""
+    tag = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:10]
+    return target or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/vitalstar/{kind}-{tag}"
 
 
 # -- model tables ---------------------------------------------------------------
@@ -271,7 +266,7 @@ def unparseable_value_report(spark, folder):
 
 def measure_id_collisions(spark, folder):
     """Measure IDs reached from more than one source code or column."""
-    return audits.measure_id_collisions(_plan(spark, folder))
+    return audits.measure_id_collisions(_model(spark, folder))
 
 
 def metric_column_discovery(spark, folder):
@@ -341,20 +336,20 @@ def csv_extract_roundtrip(spark, folder, table: str = "timely_care"):
     return restore_types(back, raw.schema)
 
 
-def build_star_schema(spark, folder):
-    """Validate the model, write its four tables and publish them as one run."""
-    return load.build_star_schema(_plan(spark, folder), _load_root(spark, folder))
+def build_star_schema(spark, folder, target: str | None = None):
+    """Validate the model, write its four tables and publish them as one run under ``target``."""
+    return load.build_star_schema(_model(spark, folder), _target(spark, folder, "star", target))
 
 
-def export_clean_csv(spark, folder):
-    """Write the validated model tables as headered CSV folders."""
-    return load.export_clean_csv(_plan(spark, folder), work_folder(spark, "export"))
+def export_clean_csv(spark, folder, target: str | None = None):
+    """Write the validated model tables as headered CSV folders under ``target``, replacing an earlier export."""
+    return load.export_clean_csv(_model(spark, folder), _target(spark, folder, "export", target))
 
 
-def topic_refresh(spark, folder, topic: str = "Timely_and_Effective_Care"):
-    """Publish a load, then refresh one topic from its extract in the same folder."""
-    root = _load_root(spark, folder)
-    model = _plan(spark, folder)
+def topic_refresh(spark, folder, topic: str = "Timely_and_Effective_Care", target: str | None = None):
+    """Publish a load under ``target``, then refresh one topic from its extract in the same folder."""
+    root = _target(spark, folder, "star", target)
+    model = _model(spark, folder)
     load.build_star_schema(model, root)
     return load.topic_refresh(root, model.extracts, topic)
 
@@ -384,11 +379,8 @@ def run_saved_analysis(spark, folder, sql_text: str | None = None, args: dict |
 
 
 # -- streams ----------------------------------------------------------------------
-def _state_partitions(spark) -> int:
-    """State partitions for new stream jobs: one per core the application has."""
-    return max(1, spark.sparkContext.defaultParallelism)
-
-
+# Each keeps its progress and its output under ``target`` and resumes there when it is
+# called again; without one it starts afresh in the shared work folder.
 def _landing(spark, folder):
     """The folder's 2026 extracts as landing sources for the stream jobs."""
     from vitalstar.streaming.ingest import LandingSource
@@ -400,42 +392,38 @@ def _landing(spark, folder):
     ]
 
 
-def streaming_fact_ingest(spark, folder):
+def streaming_fact_ingest(spark, folder, target: str | None = None):
     """Ingest the 2026 extracts as streams into the 2026 facts; returns the facts written."""
     from vitalstar.streaming.ingest import ingest_facts
 
-    out = work_folder(spark, "stream-facts")
-    ingest_facts(spark, _landing(spark, folder), f"{out}/hospital_measures", f"{out}/_checkpoint",
-                 state_partitions=_state_partitions(spark))
+    out = target or work_folder(spark, "stream-facts")
+    ingest_facts(spark, _landing(spark, folder), f"{out}/hospital_measures", f"{out}/_checkpoint")
     return spark.read.parquet(f"{out}/hospital_measures").select("facility_id", "measure_id",
                                                                   F.col("file_year").cast("int"), "value")
 
 
-def streaming_completeness_monitor(spark, folder):
+def streaming_completeness_monitor(spark, folder, target: str | None = None):
     """Running missing-data audit of the 2026 topics; returns the final counts."""
     from vitalstar.streaming.ingest import completeness_result, monitor_completeness
 
-    out = work_folder(spark, "stream-completeness")
-    monitor_completeness(spark, _landing(spark, folder), f"{out}/result", f"{out}/_checkpoint",
-                         state_partitions=_state_partitions(spark))
+    out = target or work_folder(spark, "stream-completeness")
+    monitor_completeness(spark, _landing(spark, folder), f"{out}/result", f"{out}/_checkpoint")
     return completeness_result(spark, f"{out}/result")
 
 
-def receipt_counts_by_hour(spark, folder):
+def receipt_counts_by_hour(spark, folder, target: str | None = None):
     """Rows and distinct facilities per 2026 extract and UTC hour of arrival."""
     from vitalstar.streaming.ingest import monitor_receipts, receipts_result
 
-    out = work_folder(spark, "stream-receipts")
-    monitor_receipts(spark, _landing(spark, folder), f"{out}/result", f"{out}/_checkpoint",
-                     state_partitions=_state_partitions(spark))
+    out = target or work_folder(spark, "stream-receipts")
+    monitor_receipts(spark, _landing(spark, folder), f"{out}/result", f"{out}/_checkpoint")
     return receipts_result(spark, f"{out}/result")
 
 
-def watermarked_receipt_counts(spark, folder):
+def watermarked_receipt_counts(spark, folder, target: str | None = None):
     """Hourly arrival counts in bounded state, dropping rows later than a one-hour watermark."""
     from vitalstar.streaming.ingest import watermarked_receipts
 
-    out = work_folder(spark, "stream-watermarked")
-    watermarked_receipts(spark, _landing(spark, folder), f"{out}/result", f"{out}/_checkpoint",
-                         state_partitions=_state_partitions(spark))
+    out = target or work_folder(spark, "stream-watermarked")
+    watermarked_receipts(spark, _landing(spark, folder), f"{out}/result", f"{out}/_checkpoint")
     return spark.read.parquet(f"{out}/result")

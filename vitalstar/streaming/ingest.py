@@ -23,6 +23,7 @@ from vitalstar.functions.text import canonical_id
 from vitalstar.operators.reshape import source_facts, union_all
 from vitalstar.plans.analyses import pct_missing
 from vitalstar.sources.manifest import SourceSpec
+from vitalstar.session import read_if_present
 from vitalstar.sources.raw import null_tokens_in_text, trim_headers
 
 
@@ -65,25 +66,14 @@ def fact_stream(spark: SparkSession, sources: list[LandingSource], with_topic: b
     return union_all(frames)
 
 
-def _run(writer, trigger_once: bool, timeout: float | None, state_partitions: int | None = None):
+def _run(writer, trigger_once: bool, timeout: float | None):
     """Start a query; with ``trigger_once`` process what is available and wait for it.
 
-    ``state_partitions`` fixes the number of state partitions of a new query (it is
-    recorded in the checkpoint at the first start and kept on restarts). The
-    session setting is changed only while the query starts, since the query runs
-    on its own copy of the session.
+    State gets ``spark.sql.shuffle.partitions`` partitions at the first start, and the
+    checkpoint keeps that number for good.
     """
     writer = writer.trigger(availableNow=True) if trigger_once else writer
-    spark = SparkSession.getActiveSession()
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key) if (spark is not None and state_partitions) else None
-    if previous is not None:
-        spark.conf.set(key, str(state_partitions))
-    try:
-        query = writer.start()
-    finally:
-        if previous is not None:
-            spark.conf.set(key, previous)
+    query = writer.start()
     if trigger_once:
         query.awaitTermination(timeout)
         if query.exception() is not None:
@@ -92,8 +82,7 @@ def _run(writer, trigger_once: bool, timeout: float | None, state_partitions: in
 
 
 def ingest_facts(spark: SparkSession, sources: list[LandingSource], facts_dir: str, checkpoint_dir: str,
-                 trigger_once: bool = True, max_files_per_trigger: int | None = None, timeout: float | None = None,
-                 state_partitions: int | None = None):
+                 trigger_once: bool = True, max_files_per_trigger: int | None = None, timeout: float | None = None):
     """Append the facts of landing extracts to ``facts_dir`` (partitioned by file_year).
 
     With ``trigger_once`` the job processes everything available and stops; run
@@ -103,7 +92,7 @@ def ingest_facts(spark: SparkSession, sources: list[LandingSource], facts_dir: s
     facts = fact_stream(spark, sources, max_files_per_trigger=max_files_per_trigger)
     writer = (facts.writeStream.format("parquet").outputMode("append").partitionBy("file_year")
               .option("checkpointLocation", checkpoint_dir).option("path", facts_dir))
-    return _run(writer, trigger_once, timeout, state_partitions)
+    return _run(writer, trigger_once, timeout)
 
 
 def _snapshot_writer(path: str):
@@ -115,14 +104,14 @@ def _snapshot_writer(path: str):
 
 def monitor_completeness(spark: SparkSession, sources: list[LandingSource], result_dir: str, checkpoint_dir: str,
                          trigger_once: bool = True, max_files_per_trigger: int | None = None,
-                         timeout: float | None = None, state_partitions: int | None = None):
+                         timeout: float | None = None):
     """Running fact counts per topic and year; each batch rewrites the (one row per topic) result."""
     facts = fact_stream(spark, sources, with_topic=True, max_files_per_trigger=max_files_per_trigger)
     counts = facts.where(F.col("measure_id").isNotNull()).groupBy("topic", "file_year").agg(
         F.count(F.lit(1)).alias("total_cells"), F.count("value").alias("reported"))
     writer = (counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir)
               .foreachBatch(_snapshot_writer(result_dir)))
-    return _run(writer, trigger_once, timeout, state_partitions)
+    return _run(writer, trigger_once, timeout)
 
 
 def completeness_result(spark: SparkSession, result_dir: str) -> DataFrame:
@@ -133,10 +122,13 @@ def completeness_result(spark: SparkSession, result_dir: str) -> DataFrame:
                          missing.alias("missing"), pct_missing(missing, F.col("total_cells")).alias("pct_missing"))
 
 
-def _arrivals(spark: SparkSession, sources: list[LandingSource], max_files_per_trigger: int | None) -> DataFrame:
+def _arrivals(spark: SparkSession, sources: list[LandingSource], max_files_per_trigger: int | None,
+              watermark: str | None = None) -> DataFrame:
+    """Arrivals of all extracts. Each has a watermark of its own, and Spark follows the slowest."""
     frames = []
     for src in sources:
         s = read_landing(spark, src, max_files_per_trigger)
+        s = s.withWatermark("received_at", watermark) if watermark else s
         frames.append(s.select(
             F.lit(src.spec.source_table).alias("source_table"),
             "received_at",
@@ -146,8 +138,7 @@ def _arrivals(spark: SparkSession, sources: list[LandingSource], max_files_per_t
 
 
 def monitor_receipts(spark: SparkSession, sources: list[LandingSource], result_dir: str, checkpoint_dir: str,
-                     trigger_once: bool = True, max_files_per_trigger: int | None = None, timeout: float | None = None,
-                 state_partitions: int | None = None):
+                     trigger_once: bool = True, max_files_per_trigger: int | None = None, timeout: float | None = None):
     """Rows and distinct facilities per extract and UTC hour of arrival, every copy counted.
 
     Two streaming queries: one counts rows per hour; the other deduplicates
@@ -161,18 +152,16 @@ def monitor_receipts(spark: SparkSession, sources: list[LandingSource], result_d
                   .dropDuplicates(["source_table", "window_start", "facility_id"])
                   .groupBy("source_table", "window_start").agg(F.count(F.lit(1)).alias("distinct_facilities")))
     q1 = _run(rows.writeStream.outputMode("complete").option("checkpointLocation", f"{checkpoint_dir}/rows")
-              .foreachBatch(_snapshot_writer(f"{result_dir}/rows")), trigger_once, timeout, state_partitions)
+              .foreachBatch(_snapshot_writer(f"{result_dir}/rows")), trigger_once, timeout)
     q2 = _run(facilities.writeStream.outputMode("complete").option("checkpointLocation", f"{checkpoint_dir}/facilities")
-              .foreachBatch(_snapshot_writer(f"{result_dir}/facilities")), trigger_once, timeout,
-              state_partitions)
+              .foreachBatch(_snapshot_writer(f"{result_dir}/facilities")), trigger_once, timeout)
     return q1, q2
 
 
 def receipts_result(spark: SparkSession, result_dir: str) -> DataFrame:
     rows = spark.read.parquet(f"{result_dir}/rows")
-    try:
-        fac = spark.read.parquet(f"{result_dir}/facilities")
-    except Exception:
+    fac = read_if_present(lambda: spark.read.parquet(f"{result_dir}/facilities"))
+    if fac is None:  # no row had a facility
         fac = spark.createDataFrame([], "source_table string, window_start timestamp, distinct_facilities long")
     return rows.join(fac, ["source_table", "window_start"], "left").select(
         "source_table", "window_start", "rows",
@@ -181,16 +170,15 @@ def receipts_result(spark: SparkSession, result_dir: str) -> DataFrame:
 
 def watermarked_receipts(spark: SparkSession, sources: list[LandingSource], result_dir: str, checkpoint_dir: str,
                          watermark: str = "1 hour", trigger_once: bool = True,
-                         max_files_per_trigger: int | None = None, timeout: float | None = None,
-                         state_partitions: int | None = None):
+                         max_files_per_trigger: int | None = None, timeout: float | None = None):
     """Hourly arrival counts in bounded state: a window is emitted and forgotten once the watermark passes it.
 
-    Rows arriving later than ``watermark`` behind the latest arrival seen are dropped.
+    Rows are dropped that come later than ``watermark`` behind the latest arrival of the slowest extract.
     """
-    arrivals = _arrivals(spark, sources, max_files_per_trigger).withWatermark("received_at", watermark)
+    arrivals = _arrivals(spark, sources, max_files_per_trigger, watermark)
     counts = arrivals.groupBy("source_table", F.window("received_at", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("rows"))
     out = counts.select("source_table", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "rows")
     writer = (out.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint_dir).option("path", result_dir))
-    return _run(writer, trigger_once, timeout, state_partitions)
+    return _run(writer, trigger_once, timeout)
