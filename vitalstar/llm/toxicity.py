@@ -17,7 +17,7 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -115,7 +115,7 @@ def toxic_matches(text: str, lexicon: Lexicon) -> list[tuple[int, str, float, bo
             weight, entry = lexicon.found[word]
             near = {w for _, w in spans[max(0, k - WINDOW):k + WINDOW + 1]}
             quoted = lower[max(0, at - 1):at] in _QUOTES and at > 0 and lower[at + len(word):at + len(word) + 1] in _QUOTES
-            out.append((at, entry, weight, (quoted or bool(near & REPORTING)) and not near & AIMING))
+            out.append((at, entry, weight, quoted or bool(near & REPORTING) and not near & AIMING))
     return out
 
 
@@ -132,16 +132,16 @@ def _features(texts: list[bytes | None], lexicon: Lexicon) -> np.ndarray:
     return out
 
 
-def _stem_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _stem_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many toxic and other texts of a batch each stem begins a word."""
     for rows in batches:
         counts = Counter(), Counter()
-        for label, text in zip(rows["label"], rows["text"], strict=True):
+        for label, text in zip(rows.column("label").to_pylist(), rows.column("text").to_pylist(), strict=True):
             words = set(_WORD.findall((text or "").lower()))
             counts[label == 1].update({w[:n] for w in words for n in STEM_SIZES if len(w) >= n})
-        stems = list(counts[1])  # a stem without toxic texts in one batch still needs its other texts
-        stems += [s for s in counts[0] if s not in counts[1]]
-        yield pd.DataFrame({"stem": stems, "toxic": [counts[1][s] for s in stems], "other": [counts[0][s] for s in stems]})
+        stems = [*counts[1], *(s for s in counts[0] if s not in counts[1])]
+        yield pa.RecordBatch.from_arrays([pa.array(stems, pa.string()), *(pa.array([c[s] for s in stems], pa.int64()) for c in counts[::-1])],
+                                         ["stem", "toxic", "other"])
 
 
 def learn_stems(rows: DataFrame) -> dict[str, float]:
@@ -150,7 +150,7 @@ def learn_stems(rows: DataFrame) -> dict[str, float]:
     Of stems that continue each other only the one that tells most is taken.
     """
     n_toxic, n = rows.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
-    counts = (rows.mapInPandas(_stem_counts, "stem string, toxic long, other long").groupBy("stem")
+    counts = (rows.mapInArrow(_stem_counts, "stem string, toxic long, other long").groupBy("stem")
               .agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")))
     odds = F.log((F.col("toxic") + 0.5) / (n_toxic + 1)) - F.log((F.col("other") + 0.5) / (n - n_toxic + 1))
     telling = (counts.where(F.col("toxic") >= LEAST_TOXIC_DOCUMENTS).withColumn("odds", odds).where("odds > 1.5")
