@@ -103,14 +103,15 @@ def _compared(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
             .withColumn("linked", 100 * F.col("both") >= threshold * (F.size("set_a") + F.size("set_b") - F.col("both"))))
 
 
-def _pairs_beside_hub(stars: DataFrame, threshold: int) -> DataFrame:
+def _pairs_beside_hub(stars: DataFrame, threshold: int, scratch: Scratch) -> DataFrame:
     """Pairs of nodes with a hub in common that may be linked though the hub doesn't show it.
 
     Let v be the number of shingles in which a node differs from its hub. Two nodes
     differ in v1 + v2 - 2 * (differences in common) shingles, and linked nodes differ in
     at most ``slack`` times their total size. That gives a least number of common
     differences, so one of them must be among the first few of each node's, in any
-    fixed order; those outside the hub come first, as few nodes share them. ``apart`` is
+    fixed order. The order is from the rarest among the hub's nodes to the most common,
+    so what a whole group has different from its hub pairs nobody. ``apart`` is
     the most in which a node can differ from one that it is linked with, whose own v is
     therefore no further from the node's v.
     """
@@ -120,10 +121,17 @@ def _pairs_beside_hub(stars: DataFrame, threshold: int) -> DataFrame:
     apart = slack * F.col("n") * (1 + 100 / threshold)
     common = F.greatest(F.lit(1), F.ceil(F.greatest((over + (1 - slack) * least_other) / 2, F.col("v") - apart) - 1e-6))
     open_hubs = stars.groupBy("hub").agg(F.count("*").alias("nodes"), F.min("linked").alias("all_linked"))
-    rows = (stars.join(open_hubs.where("nodes > 1 and not all_linked"), "hub", "left_semi")
-            .select("hub", "node", "v", "n", "linked",
-                    F.posexplode(F.slice("differences", F.lit(1), F.greatest(F.lit(0), F.col("v") - common + 1).cast("int")))
-                    .alias("at", "difference")))
+    each = (stars.join(open_hubs.where("nodes > 1 and not all_linked"), "hub", "left_semi")
+            .select("hub", "node", "v", "n", "linked", (F.col("v") - common + 1).alias("first_few"), F.explode("differences").alias("difference")))
+    held = each.groupBy("hub", "difference").agg(F.count("*").alias("nodes")).where("nodes > 1")
+    # Differences that no other node has come first in the order, and need not be written down.
+    ordered = (each.join(held, ["hub", "difference"]).groupBy("hub", "node", "v", "n", "linked", "first_few")
+               .agg(F.array_sort(F.collect_list(F.struct("nodes", "difference"))).alias("held")))
+    rows = (ordered.select("hub", "node", "v", "n", "linked", "first_few", (F.col("v") - F.size("held")).alias("alone"),
+                           F.posexplode("held").alias("k", "held"))
+            .select("hub", "node", "v", "n", "linked", "first_few", (F.col("alone") + F.col("k")).alias("at"), "held.difference")
+            .where("at < first_few"))
+    rows = scratch.save(rows, "differences")
     x, y = rows.alias("x"), rows.alias("y")
     can_share = 1 + F.least(F.expr("x.v - x.at - 1"), F.expr("y.v - y.at - 1"))
     must_share = (F.expr("x.v + y.v") - slack * F.expr("x.n + y.n")) / 2 - 1e-6
@@ -156,12 +164,11 @@ def near_duplicate_groups(docs: DataFrame, threshold: int = 85, id_column: str =
     sets = scratch.save(with_text_columns(texts.join(involved, "node", "left_semi"), "shingles array<long>",
                                           _shingle_sets), "sets")
     compared = _compared(stars.select(F.col("hub").alias("a"), F.col("node").alias("b")), sets, threshold)
-    outside, missing = F.array_except("set_b", "set_a"), F.array_except("set_a", "set_b")
     compared = scratch.save(compared.select(
         F.col("a").alias("hub"), F.col("b").alias("node"), "linked", F.size("set_b").alias("n"), F.size("set_a").alias("n_hub"),
         (F.size("set_a") + F.size("set_b") - 2 * F.col("both")).alias("v"),
-        F.concat(F.array_sort(outside), F.array_sort(missing)).alias("differences")), "compared")
-    beside = _compared(_pairs_beside_hub(compared, threshold), sets, threshold)
+        F.concat(F.array_except("set_b", "set_a"), F.array_except("set_a", "set_b")).alias("differences")), "compared")
+    beside = _compared(_pairs_beside_hub(compared, threshold, scratch), sets, threshold)
     links = compared.where("linked").select("hub", "node").union(beside.where("linked").select("a", "b"))
     found = connected_components(scratch.save(links, "links"), scratch)
 
