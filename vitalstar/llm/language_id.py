@@ -69,14 +69,23 @@ class CodeModel:
         return loss.argmin(axis=1), belief.max(axis=1), belief.max(axis=1) < 0.6
 
 
-def fit_codes(profiles: np.ndarray, languages: np.ndarray, smoothing: float = 1.0) -> CodeModel:
-    """Fit all bit classifiers at once by regularised least squares; languages count alike."""
+def fit_codes(profiles: list[bytes], languages: np.ndarray, smoothing: float = 1.0) -> CodeModel:
+    """Fit all bit classifiers at once by regularised least squares; languages count alike.
+
+    Profiles come as float32 bytes and are added up block by block, so they are held once.
+    """
     names, index, counts = np.unique(languages.astype(str), return_inverse=True, return_counts=True)
     words = codewords(len(names))
     weight = (len(index) / len(names) / counts)[index][:, None]
-    x = np.column_stack([profiles, np.ones(len(profiles))]).astype(np.float64)
-    gram = x.T @ (x * weight) + smoothing * np.diag([*np.full(BUCKETS, 1.0), 1e-6])
-    found = np.linalg.solve(gram, x.T @ (words[index] * weight))
+    gram = smoothing * np.diag([*np.full(BUCKETS, 1.0), 1e-6])
+    wanted = np.zeros((BUCKETS + 1, words.shape[1]))
+    for k in range(0, len(profiles), 512):
+        part = slice(k, k + 512)
+        x = np.stack([np.frombuffer(p, np.float32) for p in profiles[part]])
+        x = np.column_stack([x, np.ones(len(x))])
+        gram += x.T @ (x * weight[part])
+        wanted += x.T @ (words[index[part]] * weight[part])
+    found = np.linalg.solve(gram, wanted)
     return CodeModel(names.tolist(), words, found[:-1].astype(np.float32), found[-1].astype(np.float32))
 
 
@@ -86,11 +95,10 @@ def train_language_model(docs: DataFrame, usable: Column | None = None, per_lang
     sizes = rows.groupBy("lang").count()
     share = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.lit(1_000_000.0 * per_language) / F.col("count")
     sample = rows.select("doc_id", "lang", "text").join(sizes, "lang").where(share).select("lang", "text")
-    found = with_text_columns(sample, "profile array<float>", lambda: lambda t: {"profile": list(trigram_profiles(t))})
-    found = found.orderBy("lang").toPandas()
-    if found.empty:
+    found = with_text_columns(sample, "profile binary", lambda: lambda t: {"profile": [p.tobytes() for p in trigram_profiles(t)]}).toArrow()
+    if not found.num_rows:
         return None
-    return fit_codes(np.stack(found["profile"].to_numpy()), found["lang"].to_numpy())
+    return fit_codes(found.column("profile").to_pylist(), np.array(found.column("lang").to_pylist()))
 
 
 def _has_letter(text: bytes | None) -> bool:
