@@ -63,9 +63,9 @@ def ranked_positions(df: DataFrame, group: str, value: str, key: str, partitions
         F.sum("_rows").over(Window.partitionBy(group)).alias("group_rows"),
     )
     # At most (partitions + groups - 1) rows: each range partition holds one contiguous
-    # key range, so this side stays small however large the input grows.
+    # key range. The groups are the caller's choice, so the planner decides on a broadcast.
     cond = numbered[group].eqNullSafe(offsets["_g"]) & (numbered["_part"] == offsets["_p"])
-    joined = numbered.join(F.broadcast(offsets), cond, "inner")
+    joined = numbered.join(offsets, cond, "inner")
     position = F.col("_before") + (F.col("_mid") - F.col("_first_mid")) + 1
     return joined.withColumn("position", position.cast("long")).drop("_mid", "_part", "_p", "_g", "_first_mid", "_before")
 

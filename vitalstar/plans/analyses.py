@@ -17,8 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitalstar.functions.text import round_half_up
-from vitalstar.operators.buckets import position_buckets
+from vitalstar.functions.text import ilike_ascii, round_half_up
+from vitalstar.operators.buckets import position_buckets, ranked_positions
 
 STATE_RANKING_MEASURE = "COMPLICATIONS_AND_DEATHS__DTH_30_CARD"
 THEN_MEASURE = "LEGACY2011_MORTALITY_HEART_ATTACK"
@@ -50,6 +50,9 @@ ERA_CONDITIONS = (
     ("pneumonia", "LEGACY2011_MORTALITY_PNEUMONIA", "COMPLICATIONS_AND_DEATHS__DTH_30_PNEU"),
 )
 
+INFECTIONS = tuple(f"INF_{k}" for k in range(1, 7))
+ATTRIBUTES = ("state", "county", "hospital_type", "hospital_ownership", "emergency_services")
+
 
 def _reported(facts: DataFrame) -> DataFrame:
     return facts.where(F.col("value").isNotNull())
@@ -395,3 +398,79 @@ def measure_top_facilities(model, k: int = 10) -> DataFrame:
     order = Window.partitionBy("measure_id").orderBy(F.col("value").desc(), F.col("facility_id").asc())
     top = facts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return top.select("measure_id", F.col("rank").cast("int").alias("rank"), "facility_id", "value")
+
+
+def facility_measure_percentile(model) -> DataFrame:
+    """Every reported value with the share of its measure's other values that are greater.
+
+    The highest value has 0 and a single lowest one 1; equal values share a rank. Ranks
+    come from distributed positions: a value's rank is the first position it occurs at.
+    """
+    facts = _reported(model.facts()).select("facility_id", "measure_id", "value")
+    ranked = ranked_positions(facts, "measure_id", "value", "facility_id")
+    first = ranked.groupBy(F.col("measure_id").alias("_m"), F.col("value").alias("_v")).agg(F.min("position").alias("_first"))
+    joined = ranked.join(first, F.col("measure_id").eqNullSafe(F.col("_m")) & (F.col("value") == F.col("_v")))
+    share = F.try_divide((F.col("_first") - 1).cast("double"), F.col("group_rows") - 1)
+    return joined.select("facility_id", "measure_id", "value", F.coalesce(share, F.lit(0.0)).alias("percentile_rank"))
+
+
+def pooled_infection_ratios(model, infections=INFECTIONS) -> DataFrame:
+    """Observed over predicted cases per kind of infection, pooled over each state and over the nation.
+
+    A mean of facility ratios gives a small facility the weight of a large one; pooled
+    ratios don't. A facility counts where it reports both numbers.
+    """
+    ids = {f"{part}_{k}": f"HAIS__{k}_{suffix}" for k in infections
+           for part, suffix in (("observed", "NUMERATOR"), ("predicted", "ELIGCASES"))}
+    wide = _pair_values(model.facts_for(list(ids.values())), ids)
+    kinds = F.array(*[F.struct(F.lit(k).alias("infection"), F.col(f"observed_{k}").alias("observed"),
+                               F.col(f"predicted_{k}").alias("predicted")) for k in infections])
+    both = wide.select("facility_id", F.inline(kinds)).where("observed is not null and predicted is not null")
+    known = both.join(_states(model), "facility_id", "left")
+    sums = known.groupingSets([["infection", "state"], ["infection"]], "infection", "state").agg(
+        F.when(F.grouping("state") == 1, "nation").otherwise("state").alias("level"), F.count("*").alias("facilities"),
+        F.sum("observed").alias("observed"), F.sum("predicted").alias("predicted"))
+    return sums.select("infection", "level", "state", "facilities", "observed", "predicted",
+                       F.try_divide("observed", "predicted").alias("ratio"))
+
+
+def attribute_effects(model, attributes=ATTRIBUTES, name_pattern: str = "%") -> DataFrame:
+    """How much of each measure's variance lies between the groups of each facility attribute.
+
+    ``adjusted_share`` takes out what many small groups explain by chance. Measures are
+    chosen by a LIKE pattern on their name. Facts are reduced to one row per attribute
+    value and measure before anything is compared, so the windows see only those rows.
+    """
+    facts = _reported(model.facts()).where("facility_id is not null and measure_id is not null").select("facility_id", "measure_id", "value")
+    if name_pattern != "%":
+        chosen = model.measure_catalog.where(ilike_ascii(F.col("measure_name"), name_pattern))
+        facts = facts.join(chosen.select("measure_id"), "measure_id", "left_semi")
+    groups = F.array(*[F.struct(F.lit(a).alias("attribute"), F.col(a).cast("string").alias("group")) for a in attributes])
+    dims = model.hospital_dimension.select("facility_id", *dict.fromkeys(attributes))
+    per_group = (facts.join(dims, "facility_id").select("measure_id", "value", F.inline(groups)).where("group is not null")
+                 .groupBy("attribute", "measure_id", "group")
+                 .agg(F.count("*").alias("n"), F.avg("value").alias("mean"), F.var_pop("value").alias("variance"),
+                      F.min("value").alias("least"), F.max("value").alias("most")))
+    whole = Window.partitionBy("attribute", "measure_id")
+    centred = per_group.withColumn("off", F.col("mean") - F.sum(F.col("n") * F.col("mean")).over(whole) / F.sum("n").over(whole))
+    found = centred.groupBy("attribute", "measure_id").agg(
+        F.count("*").alias("groups"), F.sum("n").alias("facilities"), F.sum(F.col("n") * F.col("off") ** 2).alias("between"),
+        F.sum(F.col("n") * F.col("variance")).alias("within"), (F.min("least") < F.max("most")).alias("varies")).where("groups > 1")
+    share = F.when(F.col("varies"), F.try_divide(F.col("between"), F.col("between") + F.col("within")))
+    f, g = F.col("facilities"), F.col("groups")
+    return found.withColumn("share", share).select(
+        "attribute", "measure_id", "groups", "facilities", F.round("share", 6).alias("explained_share"),
+        F.round(1 - F.try_divide((1 - F.col("share")) * (f - 1), f - g), 6).alias("adjusted_share"))
+
+
+#: Analyses that are answered from every published model.
+STANDARD_ANALYSES = {
+    "state_ranking_vs_national": state_ranking_vs_national,
+    "then_vs_now_change": then_vs_now_change,
+    "joint_worst_quartile": joint_worst_quartile,
+    "ownership_outcome_pivot": ownership_outcome_pivot,
+    "completeness_by_topic": completeness_by_topic,
+    "penalty_vs_infections": penalty_vs_infections,
+    "name_conflict_audit": name_conflict_audit,
+    "topic_coverage_by_state": topic_coverage_by_state,
+}

@@ -25,12 +25,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalstar.operators.entities import HOSPITALS_SCHEMA
-from vitalstar.operators.reshape import CATALOG_SCHEMA, FACT_SCHEMA, source_catalog, source_facts
+from vitalstar.operators.reshape import CATALOG_SCHEMA, FACT_SCHEMA, source_catalog, source_facts, union_all
 from vitalstar.plans import audits
-from vitalstar.plans.model import MODEL_TABLES, LoadedModel, StarModel
+from vitalstar.plans.analyses import STANDARD_ANALYSES
+from vitalstar.plans.model import DIRECTORY_TABLE, MODEL_TABLES, LoadedModel, RawExtracts, StarModel
 from vitalstar.session import checkpoint_root, read_if_present, run_jobs, work_folder
-from vitalstar.sources.manifest import LAYOUT_WIDE_DISCOVERED
-from vitalstar.sources.raw import write_csv
+from vitalstar.sources.manifest import LAYOUT_WIDE_DISCOVERED, SourceSpec
+from vitalstar.sources.raw import stage_csv, table_path, write_csv
 
 FLAGS_COLUMNS = ("facility_id", "file_year", "payment_reduction")
 TABLE_COLUMNS = {
@@ -152,18 +153,63 @@ def read_published(spark: SparkSession, root: str, run_id: str | None = None) ->
     return LoadedModel(tables)
 
 
-def build_star_schema(model, root: str) -> DataFrame:
-    """Validate, write and publish the model; return rows per written table.
+def publish(model, root: str) -> str:
+    """Validate, write and publish the model; return the run ID.
 
     The era overlap and fact null rate are written next to the tables as reports.
     """
-    spark = model.spark
     tables = validated_tables(model)
-    run_id = write_run(spark, root, tables, {
+    return write_run(model.spark, root, tables, {
         "era_overlap": audits.era_overlap_summary(tables["hospitals"]),
         "fact_null_rate": audits.fact_null_rate(tables["hospital_measures"], tables["measures"]),
     })
-    return audits.table_row_counts(read_published(spark, root, run_id).tables())
+
+
+def build_star_schema(model, root: str) -> DataFrame:
+    """Publish the model and return rows per written table."""
+    return audits.table_row_counts(read_published(model.spark, root, publish(model, root)).tables())
+
+
+def load_csv_delivery(spark: SparkSession, csv_folder: str, specs: list[SourceSpec], root: str) -> DataFrame:
+    """Load a delivery of CSV files and publish it like any other; return rows and filled cells per table.
+
+    ``csv_folder`` holds one ``<table>.csv`` file or folder per extract, with the original
+    headers. ``specs`` is the source manifest.
+    """
+    staged = work_folder(spark, "csv-delivery")
+    names = {DIRECTORY_TABLE, *(s.source_table for s in specs)}
+    run_jobs({n: (lambda n=n: stage_csv(spark, f"{csv_folder.rstrip('/')}/{n}.csv", table_path(staged, n))) for n in sorted(names)})
+    run_id = publish(StarModel(RawExtracts(spark, staged, specs)), root)
+    return filled_cells(read_published(spark, root, run_id).tables())
+
+
+def filled_cells(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows and non-null cells of each table."""
+    def count(name: str, df: DataFrame) -> DataFrame:
+        filled = sum((F.count(c) for c in df.columns), F.lit(0))
+        return df.agg(F.count("*").alias("row_count"), filled.cast("long").alias("filled_cells")).select(
+            F.lit(name).alias("table_name"), "row_count", "filled_cells")
+    return union_all([count(name, df) for name, df in tables.items()])
+
+
+def publish_and_analyse(model, root: str) -> DataFrame:
+    """Publish the model, answer the standard analyses from what was published, and count their rows.
+
+    The answers come from a session of their own that knows only the location and the run,
+    so they agree with each other even if another load publishes meanwhile. Each is written to
+    ``<root>/analyses/<name>``, replacing the one before.
+    """
+    run_id = publish(model, root)
+    reader = model.spark.newSession()
+    published = read_published(reader, root, run_id)
+
+    def answer(name: str) -> int:
+        path = f"{root.rstrip('/')}/analyses/{name}"
+        STANDARD_ANALYSES[name](published).write.mode("overwrite").parquet(path)
+        return reader.read.parquet(path).count()
+
+    rows = run_jobs({name: (lambda name=name: answer(name)) for name in STANDARD_ANALYSES})
+    return model.spark.createDataFrame(list(rows.items()), "analysis string, row_count bigint")
 
 
 def export_clean_csv(model, out_dir: str) -> DataFrame:

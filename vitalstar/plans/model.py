@@ -227,8 +227,9 @@ class LoadedModel:
         return facts
 
     def facts_in_topic(self, topic: str) -> DataFrame:
-        ids = self.measure_catalog.where(F.col("topic") == topic).select("measure_id")
-        return self.fact_table.join(ids, "measure_id", "left_semi").select(*self.fact_table.columns)
+        """Facts of one topic. Its few measure IDs become a filter of the scan, which skips the files of other measures."""
+        ids = self.measure_catalog.where(F.col("topic") == topic).select("measure_id").distinct().collect()
+        return self.fact_table.where(F.col("measure_id").isin([r[0] for r in ids]))
 
     def measure_year(self, measure_id: str) -> int | None:
         row = self.measure_catalog.where(F.col("measure_id") == measure_id).select("file_year").first()

@@ -19,7 +19,14 @@ from vitalstar.plans import audits
 from vitalstar.plans import load
 from vitalstar.plans.model import RawExtracts, StarModel
 from vitalstar.session import work_folder
-from vitalstar.sources.manifest import LAYOUT_LONG_CODED, LAYOUT_LONG_SCORE, LAYOUT_WIDE_DECLARED, LAYOUT_WIDE_DISCOVERED
+from vitalstar.sources.manifest import (
+    LAYOUT_LONG_CODED,
+    LAYOUT_LONG_SCORE,
+    LAYOUT_WIDE_DECLARED,
+    LAYOUT_WIDE_DISCOVERED,
+    MANIFEST_TABLE,
+    read_manifest,
+)
 from vitalstar.sources.raw import read_csv_text, restore_types, scan_extract, table_path, write_csv
 from vitalstar.operators.reshape import source_facts, union_all
 
@@ -197,6 +204,21 @@ def measure_value_buckets(spark, folder):
     return an.measure_value_buckets(_model(spark, folder))
 
 
+def facility_measure_percentile(spark, folder):
+    """Every reported value with its percentile rank within its measure; the highest value has 0."""
+    return an.facility_measure_percentile(_model(spark, folder))
+
+
+def pooled_infection_ratios(spark, folder):
+    """Observed over predicted infections, pooled over each state and over the nation."""
+    return an.pooled_infection_ratios(_model(spark, folder))
+
+
+def attribute_effects(spark, folder, name_pattern: str = "%"):
+    """Share of each measure's variance that lies between the groups of each facility attribute."""
+    return an.attribute_effects(_model(spark, folder), name_pattern=name_pattern)
+
+
 def approx_measure_quartile_cuts(spark, folder):
     """Approximate quartile cut points of every measure."""
     return an.approx_measure_quartile_cuts(_model(spark, folder))
@@ -341,6 +363,17 @@ def build_star_schema(spark, folder, target: str | None = None):
     return load.build_star_schema(_model(spark, folder), _target(spark, folder, "star", target))
 
 
+def publish_and_analyse(spark, folder, target: str | None = None):
+    """Publish the model under ``target`` and answer the standard analyses from the published tables."""
+    return load.publish_and_analyse(_model(spark, folder), _target(spark, folder, "star", target))
+
+
+def load_csv_delivery(spark, folder, target: str | None = None):
+    """Load a delivery of ``<table>.csv`` files with their original headers and publish it under ``target``."""
+    specs = read_manifest(spark, table_path(folder, MANIFEST_TABLE))
+    return load.load_csv_delivery(spark, folder, specs, _target(spark, folder, "star", target))
+
+
 def export_clean_csv(spark, folder, target: str | None = None):
     """Write the validated model tables as headered CSV folders under ``target``, replacing an earlier export."""
     return load.export_clean_csv(_model(spark, folder), _target(spark, folder, "export", target))

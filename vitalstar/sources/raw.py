@@ -7,6 +7,8 @@ step decides for itself how to trim, pad or parse a cell.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -97,6 +99,24 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str] | None = No
     return null_tokens_in_text(trim_headers(reader.csv(path)))
 
 
+def column_name(header: str) -> str:
+    """The column that a header of a delivered file stands for: ``City/Town`` is ``city_town``."""
+    return re.sub(r"[^a-z0-9_]+", "_", header.strip().lower())
+
+
+def stage_csv(spark: SparkSession, source: str, target: str) -> None:
+    """Store a delivered CSV extract, with its original headers, as Parquet for the load.
+
+    The text is parsed once, however many steps read the extract afterwards. Cells stay
+    text but for the line number and the time of receipt.
+    """
+    df = read_csv_text(spark, source)
+    df = df.toDF(*[column_name(c) or f"_c{k}" for k, c in enumerate(df.columns)])
+    typed = {"line_no": T.LongType(), "received_at": T.TimestampType()}
+    schema = T.StructType([T.StructField(c, typed.get(c, T.StringType())) for c in df.columns])
+    restore_types(df, schema).write.parquet(target)
+
+
 def restore_types(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Parse text columns back to the types of ``schema`` (timestamps in UTC text form)."""
     cols = []
