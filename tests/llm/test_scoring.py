@@ -110,6 +110,7 @@ def test_mix_follows_weights_and_repeats_itself(spark):
 def test_surrogates_keep_form_and_never_meet(docs):
     every = {tuple(_permute(p, [3, 4, 5], b"k", "x")) for p in product(range(3), range(4), range(5))}
     assert len(every) == 60
+    assert all(tuple(_permute(p, [3, 4, 5], b"k", "x")) != p for p in product(range(3), range(4), range(5)))
     # Invented persons and numbers; the card number is a public test number.
     text = ("Mrs. Anna Miller <anna.miller@mail.example.com>, +1 (528) 555-3435, 13.124.34.140, card 4111111111111111. "
             'Again anna.miller@mail.example.com; token = "24be64439e3e49cf46b2d7c90f3602a3d0b907ff"')
@@ -119,6 +120,8 @@ def test_surrogates_keep_form_and_never_meet(docs):
     assert len(set(re.findall(r"[\w.]+@[\w.]+\w", new))) == 1 and luhn(re.search(r"\d{16}", new)[0])
     cards = [f"{n:016d}" for n in range(4000, 6000)]
     assert len({replace_entities(c, b"key")[0] for c in cards}) == len(cards)
+    long = "password=" + "Ab3" * 5000
+    assert len(replace_entities(long, b"key")[0]) == len(long) and "Ab3Ab3" not in replace_entities(long, b"key")[0]
     table = docs(None, "", text, "plain words only")
     got = {r.doc_id: r for r in replace_pii(table, "key").collect()}
     assert (got[0].text, got[1].text, got[2].text, got[3].text) == (None, "", new, "plain words only")

@@ -60,17 +60,25 @@ def _permute(places: Sequence[int], sizes: Sequence[int], key: bytes, kind: str)
     """Another point of the space with the given sizes, by a keyed one-to-one map.
 
     Half of the positions are shifted by amounts that depend on the other half, in turn.
-    Every such step can be undone, so no two points meet.
+    Every such step can be undone, so no two points meet. Between doing and undoing them
+    one position moves on, so no point stays where it is.
     """
     now, form = list(places), f"{kind} {list(sizes)}".encode()
     if len(now) == 1:
         shift = int.from_bytes(blake2b(form, key=key, digest_size=8).digest(), "big")
         return [(now[0] + 1 + shift % max(1, sizes[0] - 1)) % sizes[0]]
-    for turn in range(6):
+
+    def shift_half(turn: int, sign: int) -> None:
         fixed = repr((turn, now[1 - turn % 2::2])).encode() + form
-        stream = b"".join(blake2b(fixed + bytes([k]), key=key, digest_size=64).digest() for k in range(len(now) // 16 + 1))
+        stream = b"".join(blake2b(fixed + k.to_bytes(4), key=key, digest_size=64).digest() for k in range(len(now) // 16 + 1))
         for n, at in enumerate(range(turn % 2, len(now), 2)):
-            now[at] = (now[at] + int.from_bytes(stream[8 * n:8 * n + 8], "big")) % sizes[at]
+            now[at] = (now[at] + sign * int.from_bytes(stream[8 * n:8 * n + 8], "big")) % sizes[at]
+
+    for turn in range(4):
+        shift_half(turn, 1)
+    now[0] = (now[0] + 1) % sizes[0]
+    for turn in reversed(range(4)):
+        shift_half(turn, -1)
     return now
 
 
