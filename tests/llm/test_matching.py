@@ -81,6 +81,8 @@ def test_near_duplicates_match_brute_force(docs):
     kept = drop_near_duplicates(table.union(table))
     assert kept.columns == table.columns
     assert sorted(r.doc_id for r in kept.collect()) == [k for k, w in want.items() if w[2]]
+    nameless = table.limit(3).selectExpr("cast(null as long) doc_id", "text", "lang", "source", "n_chars")
+    assert drop_near_duplicates(table.limit(1).union(nameless)).count() == 4
     assert near_duplicate_groups(table.limit(0)).count() == 0
 
 

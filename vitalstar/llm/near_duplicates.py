@@ -183,6 +183,10 @@ def near_duplicate_groups(docs: DataFrame, threshold: int = 85, id_column: str =
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: int = 85, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with one row for each group of near duplicates, all columns kept."""
+    """``docs`` with one row for each group of near duplicates, all columns kept.
+
+    Of rows that share an ID one stays. Rows without an ID aren't compared and all stay.
+    """
     kept = near_duplicate_groups(docs, threshold, id_column, text).where("kept").select(id_column)
-    return docs.join(kept, id_column, "left_semi").dropDuplicates([id_column]).select(*docs.columns)
+    named = docs.join(kept, id_column, "left_semi").dropDuplicates([id_column]).select(*docs.columns)
+    return named.unionByName(docs.where(F.col(id_column).isNull()))
