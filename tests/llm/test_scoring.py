@@ -119,7 +119,8 @@ def test_surrogates_keep_form_and_never_meet(docs):
     assert not re.search(r"Miller|miller|555-3435|13\.124|4111111111111111|24be64439", new) and new.startswith("Mrs. ")
     assert len(set(re.findall(r"[\w.]+@[\w.]+\w", new))) == 1 and luhn(re.search(r"\d{16}", new)[0])
     cards = [f"{n:016d}" for n in range(4000, 6000)]
-    assert len({replace_entities(c, b"key")[0] for c in cards}) == len(cards)
+    new_cards = [replace_entities(c, b"key")[0] for c in cards]
+    assert len(set(new_cards)) == len(cards) and all(a != b and luhn(a) == luhn(b) for a, b in zip(cards, new_cards, strict=True))
     long = "password=" + "Ab3" * 5000
     assert len(replace_entities(long, b"key")[0]) == len(long) and "Ab3Ab3" not in replace_entities(long, b"key")[0]
     table = docs(None, "", text, "plain words only")

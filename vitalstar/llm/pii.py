@@ -61,7 +61,8 @@ def _permute(places: Sequence[int], sizes: Sequence[int], key: bytes, kind: str)
 
     Half of the positions are shifted by amounts that depend on the other half, in turn.
     Every such step can be undone, so no two points meet. Between doing and undoing them
-    one position moves on, so no point stays where it is.
+    the point is counted up by one, so none stays where it is, and repeating the map
+    leads through the whole space.
     """
     now, form = list(places), f"{kind} {list(sizes)}".encode()
     if len(now) == 1:
@@ -76,7 +77,10 @@ def _permute(places: Sequence[int], sizes: Sequence[int], key: bytes, kind: str)
 
     for turn in range(4):
         shift_half(turn, 1)
-    now[0] = (now[0] + 1) % sizes[0]
+    for at, size in enumerate(sizes):
+        now[at] = (now[at] + 1) % size
+        if now[at]:
+            break
     for turn in reversed(range(4)):
         shift_half(turn, -1)
     return now
