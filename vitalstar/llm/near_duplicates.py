@@ -172,11 +172,12 @@ def near_duplicate_groups(docs: DataFrame, threshold: int = 85, id_column: str =
     links = compared.where("linked").select("hub", "node").union(beside.where("linked").select("a", "b"))
     found = connected_components(scratch.save(links, "links"), scratch)
 
-    reps = signed.groupBy("set_key").agg(F.min("node").alias("rep"))
-    grouped = (signed.select("node", "n_shingles", "set_key").join(reps, "set_key")
-               .join(found.withColumnRenamed("node", "rep"), "rep", "left")
+    # Written first, so that the join below can split the rows of a text with very many copies.
+    placed = scratch.save(signed.groupBy("set_key").agg(F.min("node").alias("node")).join(found, "node", "left")
+                          .select("set_key", F.coalesce("component", "node").alias("component")), "placed")
+    grouped = (signed.select("node", "n_shingles", "set_key").join(placed, "set_key")
                .select("node", "n_shingles", F.when(F.col("n_shingles") == 0, F.col("node"))
-                       .otherwise(F.coalesce("component", "rep")).alias("component_id")))
+                       .otherwise(F.col("component")).alias("component_id")))
     return (grouped.groupBy(F.col("node").alias(id_column))
             .agg(F.max("n_shingles").alias("n_shingles"), F.min("component_id").alias("component_id"))
             .withColumn("kept", F.col(id_column) == F.col("component_id")))
