@@ -94,3 +94,12 @@ def test_licenses_in_odd_texts(docs):
     got = {(r.doc_id, r.license) for r in find_licenses(table.union(table)).collect()}
     assert got == {(2, "GPL-3.0"), (3, "GPL-3.0"), (4, "MIT"), (6, "CC-BY-NC-4.0")} | ({(7, "GPL-3.0")} & got)
     assert find_licenses(table.limit(0)).count() == 0
+
+
+def test_notices_of_fewer_than_five_words(docs):
+    table = docs("(c) Example Press. ALL RIGHTS RESERVED.", "All rights reserved", "all seats reserved, rights and all", "rights reserved",
+                 "some words before it. All rights reserved. Licensed under CC BY 4.0.")
+    got = {(r.doc_id, r.license, r.contained, r.word) for r in find_licenses(table).collect()}
+    assert got == {(0, "proprietary", 1.0, 3), (1, "proprietary", 1.0, 0), (4, "proprietary", 1.0, 4), (4, "CC-BY-4.0", 1.0, 6)}
+    only_short = (("a", "All rights reserved."), ("b", "Public domain"), ("c", "?"))
+    assert {r.license for r in find_licenses(docs("in the public domain"), only_short).collect()} == {"b"}

@@ -4,7 +4,9 @@ Texts and notices are compared by their five-word shingles. Overlapping windows
 text retrieve notices through MinHash bands, and a notice is found where a window holds at
 least 80% of its shingles. A window is as long as twice to four times the notice, so the
 notice always lies whole in one, at a Jaccard similarity of at least 0.19. With
-``BANDS`` bands of one value each, such a pair meets with probability 0.9998.
+``BANDS`` bands of one value each, such a pair meets with probability 0.9998. A notice of
+fewer than five words is one shingle of that length, and each such run of a text that
+equals one is a window of its own.
 
 A shared band value is a shared shingle. So texts without a word that every shingle of a
 notice has one of, and windows without any notice's shingle, can be left out beforehand
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 SHINGLE_WORDS = 5
 BANDS = 40
 LEAST_CONTAINED = 0.8
+WINDOWS = "array<struct<window: int, begin: int, run: bigint>>"
 
 #: Short forms and key sentences of common licenses, by license.
 NOTICES = (
@@ -46,6 +49,7 @@ NOTICES = (
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("proprietary", "All rights reserved. No part of this publication may be reproduced, distributed, or transmitted in any form or by any means"),
+    ("proprietary", "All rights reserved."),
 )
 
 
@@ -54,10 +58,10 @@ def words_of(text: Column) -> Column:
     return F.split(F.btrim(F.regexp_replace(F.lower(text), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " ")), " ")
 
 
-def shingles_of(words: Column) -> Column:
-    """A hash for each run of five words; none if there are fewer."""
-    return F.when(F.size(words) >= SHINGLE_WORDS, F.transform(
-        F.sequence(F.lit(1), F.size(words) - SHINGLE_WORDS + 1), lambda k: F.xxhash64(F.slice(words, k, SHINGLE_WORDS)))
+def shingles_of(words: Column, length: int = SHINGLE_WORDS) -> Column:
+    """A hash for each run of ``length`` words; none if there are fewer."""
+    return F.when(F.size(words) >= length, F.transform(
+        F.sequence(F.lit(1), F.size(words) - length + 1), lambda k: F.xxhash64(F.slice(words, k, length)))
     ).otherwise(F.array().cast("array<bigint>"))
 
 
@@ -66,7 +70,7 @@ def telling_words(notices: tuple[tuple[str, str], ...]) -> list[str]:
     open_shingles = set()
     for _, text in notices:
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())
-        open_shingles |= {frozenset(words[k:k + SHINGLE_WORDS]) for k in range(len(words) - SHINGLE_WORDS + 1)}
+        open_shingles |= {frozenset(words[k:k + SHINGLE_WORDS]) for k in range(max(len(words) - SHINGLE_WORDS, 0) + 1) if words}
     chosen = []
     while open_shingles:
         weight = Counter(w for s in open_shingles for w in s)
@@ -83,13 +87,18 @@ def _bands(shingles: Column) -> Column:
 
 
 def notice_table(spark: SparkSession, notices: tuple[tuple[str, str], ...] = NOTICES) -> DataFrame:
-    """``(notice, license, shingles, n, window)``; a window is the power of two from twice the notice's length."""
+    """``(notice, license, words, shingles, n, window)``, with the number of words.
+
+    A window is the power of two from twice the notice's length, and 1 for notices of fewer than five words.
+    """
     rows = F.array(*[F.struct(F.lit(k).alias("notice"), F.lit(name).alias("license"), F.lit(text).alias("text"))
                      for k, (name, text) in enumerate(notices)])
     return (spark.range(1).select(F.inline(rows))
-            .select("notice", "license", F.array_distinct(shingles_of(words_of(F.col("text")))).alias("shingles"))
-            .withColumn("n", F.size("shingles")).where("n > 0")
-            .withColumn("window", F.pow(F.lit(2), F.ceil(F.log2(2 * F.col("n")))).cast("int")))
+            .select("notice", "license", words_of(F.col("text")).alias("every")).where("every[0] != ''")
+            .select("notice", "license", F.size("every").alias("words"), F.when(F.size("every") < SHINGLE_WORDS, F.array(F.xxhash64("every")))
+                    .otherwise(F.array_distinct(shingles_of(F.col("every")))).alias("shingles"))
+            .withColumn("n", F.size("shingles"))
+            .withColumn("window", F.when(F.col("words") < SHINGLE_WORDS, 1).otherwise(F.pow(F.lit(2), F.ceil(F.log2(2 * F.col("n")))).cast("int"))))
 
 
 def find_licenses(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES, id_column: str = "doc_id",
@@ -99,29 +108,42 @@ def find_licenses(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICE
     ``notice`` is the position in ``notices`` of the one that is best contained,
     ``contained`` the share of its shingles found and ``word`` the first word of the
     window where that was. Texts without a notice, null and empty ones have no row, and
-    repeated rows count once. A notice of fewer than five words is ignored.
+    repeated rows count once. A notice of fewer than five words must occur word for word.
     """
     known = notice_table(docs.sparkSession, notices)
     # As many as the notices have; they become literals of the plan.
-    hashes = [r[0] for r in known.select(F.explode("shingles")).distinct().collect()]
-    sizes = sorted(r[0] for r in known.select("window").distinct().collect())
+    hashes, short, sizes = [], {}, set()
+    for r in known.select("words", "window", "shingles").collect():
+        if r["window"] == 1:
+            short.setdefault(r["words"], []).extend(r["shingles"])
+        else:
+            hashes.extend(r["shingles"])
+            sizes.add(r["window"])
 
     # A generated column is computed once a row; a plain one would be put into each expression that uses it.
     words = docs.select(F.col(id_column).alias("id"), F.explode(F.array(words_of(F.col(text)))).alias("words"))
     told = words.where(F.arrays_overlap("words", F.array(*[F.lit(w) for w in telling_words(notices)])))
-    shingled = told.select("id", F.explode(F.array(shingles_of(F.col("words")))).alias("shingles"))
+    shingled = told.select("id", "words", F.explode(F.array(shingles_of(F.col("words")))).alias("shingles"))
     marked = F.transform("shingles", lambda h, k: F.when(h.isin(hashes), k))
-    hit = (shingled.select("id", "shingles", F.explode(F.array(F.array_compact(marked))).alias("places"))
-           .where(F.size("places") > 0))
+
+    def whole_runs(length: int) -> Column:
+        return F.array_compact(F.transform(shingles_of(F.col("words"), length), lambda h, k: F.when(h.isin(short[length]), F.struct(
+            F.lit(1).alias("window"), k.alias("begin"), h.alias("run")))))
+
+    runs = F.concat(F.array().cast(WINDOWS), *[whole_runs(length) for length in sorted(short)])
+    hit = (shingled.select("id", "shingles", F.explode(F.array(F.struct(F.array_compact(marked).alias("places"), runs.alias("runs")))).alias("found"))
+           .select("id", "shingles", "found.*").where((F.size("places") > 0) | (F.size("runs") > 0)))
 
     # Windows of size w begin at every multiple of w / 2; each place lies in two of them.
     def starts(size: int) -> Column:
         half = size // 2
         both = F.transform("places", lambda p: F.array(F.greatest(F.lit(0), F.floor(p / half) - 1), F.floor(p / half)).cast("array<int>"))
-        return F.transform(F.array_distinct(F.flatten(both)), lambda b: F.struct(F.lit(size).alias("window"), (b * half).alias("begin")))
+        return F.transform(F.array_distinct(F.flatten(both)), lambda b: F.struct(
+            F.lit(size).alias("window"), (b * half).alias("begin"), F.lit(None).cast("bigint").alias("run")))
 
-    windows = (hit.select("id", "shingles", F.inline(F.concat(*[starts(s) for s in sizes])))
-               .select("id", "window", "begin", F.slice("shingles", F.col("begin") + 1, F.col("window")).alias("part")))
+    windows = (hit.select("id", "shingles", F.inline(F.concat("runs", *[starts(s) for s in sorted(sizes)])))
+               .select("id", "window", "begin", F.when(F.col("run").isNotNull(), F.array("run"))
+                       .otherwise(F.slice("shingles", F.col("begin") + 1, F.col("window"))).alias("part")))
     banded = windows.select("id", "window", "begin", "part", F.posexplode(_bands(F.col("part"))).alias("band", "value"))
     wanted = known.select("notice", "license", "window", "n", F.col("shingles").alias("whole"),
                           F.posexplode(_bands(F.col("shingles"))).alias("band", "value"))
