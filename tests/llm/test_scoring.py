@@ -127,3 +127,15 @@ def test_surrogates_keep_form_and_never_meet(docs):
     got = {r.doc_id: r for r in replace_pii(table, "key").collect()}
     assert (got[0].text, got[1].text, got[2].text, got[3].text) == (None, "", new, "plain words only")
     assert replace_pii(table, "key").columns == [*table.columns, "pii_counts", "n_entities"]
+
+
+def test_phone_numbers_in_common_forms():
+    # Invented numbers.
+    for phone in ("06 12 34 56 78", "06.12.34.56.78", "+33 6 12 34 56 78", "+33 (0)6 12 34 56 78", "+33612345678", "5285553435", "15285553435",
+                  "0612345678", "+4915112345678", "+49 15112345678", "+1 (528) 555-3435", "528-555-3435", "044 668 18 00", "+41 44 668 18 00",
+                  "612 34 56 78", "612345678"):
+        new, counts = replace_entities(f"Call {phone}, please.", b"key")
+        assert counts == {"phone": 1} and phone not in new and re.sub(r"\d", "9", new) == re.sub(r"\d", "9", f"Call {phone}, please.")
+        assert phone[0] != "+" or new[5:].startswith(phone[:2])
+    for other in ("On 2024-05-06 at 10.30", "01.02.2024", "1700000000 seconds", "12 34 56", "3.1415926535"):
+        assert replace_entities(other, b"key") == (other, {})

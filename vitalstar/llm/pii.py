@@ -39,7 +39,12 @@ PATTERNS = {
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?![\d]|\.\d)",
     "account": r"(?<![\w.])(?:[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?|\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?!\w)",
     "national_id": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    "phone": r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,5}\)[ .-]?|\d{2,5}[ .-])\d{3,4}[ .-]?\d{3,4}(?!\w|\.\d)",
+    # In groups of three or four digits; in pairs, after an area code and at times a group of three; without separators.
+    "phone": r"(?<![\w.])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,5}\)[ .-]?|\d{2,5}[ .-])\d{3,4}[ .-]?\d{3,4}"
+             r"|(?:\+\d{1,3}[ .-]?(?:\(0\)[ .-]?)?\d{1,3}|0\d{1,3}|[679]\d{1,2})[ .-]\d{3}(?:[ .-]\d{2}){2}"
+             r"|(?:\+\d{1,3}[ .-]?(?:\(0\)[ .-]?)?\d{1,3}|0\d)(?:[ .-]\d{2}){4}"
+             r"|(?:\+\d{1,3}[ .-]?(?:\(0\)[ .-]?)?\d{1,3}|0\d{2,3}|[679]\d{2})(?:[ .-]\d{2}){3}"
+             r"|\+\d{1,3}[ .-]?\d{6,12}|0[1-9]\d{7,10}|1?[2-9]\d{2}[2-9]\d{6}|[679]\d{8})(?!\w|\.\d)",
     "secret": r"(?i:(?<=token)|(?<=secret)|(?<=password)|(?<=passwd)|(?<=api_key)|(?<=apikey)|(?<=access_key))"
               r"[\"']?\s*[:=]\s*[\"']?[\w/+-]{8,}",
     "name": rf"\b(?:(?:Mr|Mrs|Ms|Miss|Dr|Prof|Herrn?|Frau|Monsieur|Madame|Mme|Señora?|Sra?)\.? +(?:[{_UPPER}]{_LETTER}+[ -]){{0,2}}"
@@ -52,6 +57,8 @@ _FIND_NAME = re.compile(f"(?P<name>{PATTERNS['name']})")
 _NAME_WORDS = frozenset(w.encode() for w in [*WOMEN, *MEN, *"Mr Mrs Ms Miss Dr Prof Herr Herrn Frau Monsieur Madame Mme Señor Señora Sr Sra".split()])
 _NUMBER_OR_SIGN = re.compile(rb"[0-9@=:]")
 _TO_SPACE = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256))
+#: Country codes; what follows them is replaced.
+_COUNTRY = re.compile(r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})")
 _HEX = re.compile(r"[0-9a-f]+")
 _TITLE = re.compile(r"(?:Mr|Mrs|Ms|Miss|Dr|Prof|Herrn?|Frau|Monsieur|Madame|Mme|Señora?|Sra?)\.?$")
 
@@ -153,7 +160,7 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
             return value[:head] + "".join(f"{x:x}" for x in new)
         return value[:head] + _same_form(value[head:], key, kind)
     if kind == "phone" and value[0] == "+":
-        head = re.match(r"\+\d+", value).end()
+        head = _COUNTRY.match(value).end()
         return value[:head] + _same_form(value[head:], key, kind + value[:head])
     return _same_form(value, key, kind)
 
