@@ -12,7 +12,7 @@ import numpy as np
 
 from vitalstar.llm import language_model
 from vitalstar.llm.language_id import language_report
-from vitalstar.llm.pii import _permute, luhn, replace_entities, replace_pii
+from vitalstar.llm.pii import _permute, luhn, may_hold_entities, replace_entities, replace_pii
 from vitalstar.llm.quality_classifier import quality_report
 from vitalstar.llm.quality_rules import js_distance, quality_rules_report
 from vitalstar.llm.recurrent import GatedNetwork
@@ -139,3 +139,10 @@ def test_phone_numbers_in_common_forms():
         assert phone[0] != "+" or new[5:].startswith(phone[:2])
     for other in ("On 2024-05-06 at 10.30", "01.02.2024", "1700000000 seconds", "12 34 56", "3.1415926535"):
         assert replace_entities(other, b"key") == (other, {})
+
+
+def test_names_after_any_punctuation_pass_the_cheap_test():
+    # Invented persons.
+    for text in ("“Anna Miller left”", "«Anna Miller» left", "¿Anna Miller?", "left—Anna Miller", "„Frau Weber“ left", "¡Señora Lopez!", "Señor Lopez left"):
+        assert replace_entities(text, b"key")[1] == {"name": 1} and may_hold_entities(text.encode())
+    assert not may_hold_entities("“Nobody” left – señal".encode())

@@ -54,9 +54,11 @@ _FIND = re.compile("|".join(f"(?P<{kind}>{p})" for kind, p in PATTERNS.items() i
 _FIND_SECRET = re.compile(f"(?P<secret>{PATTERNS['secret']})")
 _FIND_NAME = re.compile(f"(?P<name>{PATTERNS['name']})")
 #: Words of which a text must have one to hold a name, and characters without which it can't hold anything else.
-_NAME_WORDS = frozenset(w.encode() for w in [*WOMEN, *MEN, *"Mr Mrs Ms Miss Dr Prof Herr Herrn Frau Monsieur Madame Mme Señor Señora Sr Sra".split()])
+_NAME_WORDS = frozenset(w.encode() for w in [*WOMEN, *MEN, *"Mr Mrs Ms Miss Dr Prof Herr Herrn Frau Monsieur Madame Mme Sr Sra".split()])
+_SENOR = "Señor".encode()
 _NUMBER_OR_SIGN = re.compile(rb"[0-9@=:]")
-_TO_SPACE = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256))
+#: All but ASCII letters separates words here, as quotes and dashes beyond ASCII do; a letter beyond it only lets more texts through.
+_TO_SPACE = bytes(c if c < 128 and chr(c).isalpha() else 32 for c in range(256))
 #: Country codes; what follows them is replaced.
 _COUNTRY = re.compile(r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})")
 _HEX = re.compile(r"[0-9a-f]+")
@@ -186,7 +188,7 @@ def replace_entities(text: str, key: bytes) -> tuple[str, dict[str, int]]:
 
 def may_hold_entities(text: bytes) -> bool:
     """A cheap test that rules out most texts."""
-    return bool(_NUMBER_OR_SIGN.search(text)) or not _NAME_WORDS.isdisjoint(text.translate(_TO_SPACE).split())
+    return bool(_NUMBER_OR_SIGN.search(text)) or _SENOR in text or not _NAME_WORDS.isdisjoint(text.translate(_TO_SPACE).split())
 
 
 def _replacer(key: bytes):
