@@ -146,3 +146,13 @@ def test_names_after_any_punctuation_pass_the_cheap_test():
     for text in ("“Anna Miller left”", "«Anna Miller» left", "¿Anna Miller?", "left—Anna Miller", "„Frau Weber“ left", "¡Señora Lopez!", "Señor Lopez left"):
         assert replace_entities(text, b"key")[1] == {"name": 1} and may_hold_entities(text.encode())
     assert not may_hold_entities("“Nobody” left – señal".encode())
+
+
+def test_parts_of_a_name_get_the_same_surrogate_throughout_a_text():
+    # Invented persons.
+    new, counts = replace_entities("Miller's day: Anna Miller called. Later Miller left, and Anna too. Dr. Weber stayed; Weber slept. Millerton is a town.", b"key")
+    given, surname, doctor = re.search(r"day: (\w+) (\w+) called.*Dr\. (\w+) stayed", new).groups()
+    assert new == (f"{surname}'s day: {given} {surname} called. Later {surname} left, and {given} too. Dr. {doctor} stayed; {doctor} slept. "
+                   "Millerton is a town.")
+    assert counts == {"name": 6} and not {given, surname, doctor} & {"Anna", "Miller", "Weber"}
+    assert replace_entities("Later Miller left.", b"key") == ("Later Miller left.", {})

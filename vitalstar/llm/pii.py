@@ -6,6 +6,9 @@ another woman's. So equal values get equal surrogates wherever they occur, and t
 different values never get the same one, without a table of what was seen. Where only
 some values of a form are valid, such as card numbers with a right check digit, the
 permutation is applied until it meets one that is equally valid, which keeps it one to one.
+
+Where a text has somebody's full name or title and name, each part of it is replaced
+wherever else it stands in that text, by the same part of the surrogate.
 """
 
 from __future__ import annotations
@@ -53,6 +56,7 @@ PATTERNS = {
 _FIND = re.compile("|".join(f"(?P<{kind}>{p})" for kind, p in PATTERNS.items() if kind not in ("secret", "name")))
 _FIND_SECRET = re.compile(f"(?P<secret>{PATTERNS['secret']})")
 _FIND_NAME = re.compile(f"(?P<name>{PATTERNS['name']})")
+_CAPITALISED = re.compile(rf"\b[{_UPPER}]{_LETTER}+\b")
 #: Words of which a text must have one to hold a name, and characters without which it can't hold anything else.
 _NAME_WORDS = frozenset(w.encode() for w in [*WOMEN, *MEN, *"Mr Mrs Ms Miss Dr Prof Herr Herrn Frau Monsieur Madame Mme Sr Sra".split()])
 _SENOR = "Señor".encode()
@@ -171,18 +175,21 @@ def replace_entities(text: str, key: bytes) -> tuple[str, dict[str, int]]:
     """The text with surrogates, and how many values of each kind it had."""
     counts: dict[str, int] = {}
 
-    def swap(match: re.Match) -> str:
-        counts[match.lastgroup] = counts.get(match.lastgroup, 0) + 1
-        return surrogate(match.lastgroup, match.group(), key)
+    def swap(kind: str, value: str) -> str:
+        counts[kind] = counts.get(kind, 0) + 1
+        return surrogate(kind, value, key)
+
+    found = [(m.start(), -m.end(), m.lastgroup, m.group()) for find in (_FIND_SECRET, _FIND, _FIND_NAME) for m in find.finditer(text)]
+    parts = {p for *_, kind, value in found if kind == "name" for p in _CAPITALISED.findall(value) if not _TITLE.match(p)}
+    if parts:
+        found += [(m.start(), -m.end(), "name", m.group()) for m in _CAPITALISED.finditer(text) if m.group() in parts]
 
     # Of values that overlap, the one that begins first is replaced, and of those the longest.
     out, end = [], 0
-    spans = sorted(((m.start(), -m.end(), m) for find in (_FIND_SECRET, _FIND, _FIND_NAME) for m in find.finditer(text)),
-                   key=lambda s: s[:2])
-    for start, _, match in spans:
+    for start, less_end, kind, value in sorted(found, key=lambda s: s[:2]):
         if start >= end:
-            out += text[end:start], swap(match)
-            end = match.end()
+            out += text[end:start], swap(kind, value)
+            end = -less_end
     return "".join(out) + text[end:], counts
 
 
