@@ -156,3 +156,13 @@ def test_parts_of_a_name_get_the_same_surrogate_throughout_a_text():
                    "Millerton is a town.")
     assert counts == {"name": 6} and not {given, surname, doctor} & {"Anna", "Miller", "Weber"}
     assert replace_entities("Later Miller left.", b"key") == ("Later Miller left.", {})
+
+
+def test_terms_with_digits_and_signs_in_whole_texts():
+    # Made-up abuse with deliberate misspellings.
+    lexicon = Lexicon(dict.fromkeys(TERMS, 4.0), {})
+    for text, terms in (("You idi0t!", ["idiot"]), ("so worthle$s, you m*ron", ["worthless", "moron"]), ("an idiot@home and stupid2go", ["idiot", "stupid"]),
+                        ("iddiot, m0ron.", ["idiot", "moron"]), ("R2D2 and a+b at 10am", [])):
+        found = toxic_matches(text, lexicon)
+        assert [entry for _, entry, _, _ in found] == terms
+        assert all(text[at:at + 1].isalpha() for at, *_ in found)

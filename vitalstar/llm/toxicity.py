@@ -38,6 +38,8 @@ MOST_STEMS = 200
 LEAST_TOXIC_DOCUMENTS = 8
 
 _WORD = re.compile(r"[^\W\d_]+")
+#: Words that may have single digits or signs between letters, as in disguised terms.
+_TOKEN = re.compile(r"[^\W\d_]+(?:[\d_$@!|*#+€£&%^~][^\W\d_]+)*")
 _QUOTES = "\"'“”„«»‘’"
 
 
@@ -105,10 +107,18 @@ class Lexicon:
 def toxic_matches(text: str, lexicon: Lexicon) -> list[tuple[int, str, float, bool]]:
     """``(character, entry, weight, reported)`` for each matched word of a text."""
     lower = text.lower()
-    distinct = lexicon.matches(set(_WORD.findall(lower)))
+    tokens = set(_TOKEN.findall(lower))
+    mixed = {t for t in tokens if not t.isalpha()}
+    distinct = lexicon.matches(tokens.union(*map(_WORD.findall, mixed)))
     if not distinct:
         return []
-    spans = [(m.start(), m.group()) for m in _WORD.finditer(lower)]
+    # A token that isn't a term as a whole counts as the words between its signs.
+    spans = []
+    for m in _TOKEN.finditer(lower):
+        if m.group() in mixed and m.group() not in distinct:
+            spans += [(part.start(), part.group()) for part in _WORD.finditer(lower, *m.span())]
+        else:
+            spans.append((m.start(), m.group()))
     out = []
     for k, (at, word) in enumerate(spans):
         if word in distinct:
