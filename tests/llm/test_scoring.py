@@ -16,6 +16,7 @@ from vitalstar.llm.pii import _permute, luhn, may_hold_entities, replace_entitie
 from vitalstar.llm.quality_classifier import quality_report
 from vitalstar.llm.quality_rules import js_distance, quality_rules_report
 from vitalstar.llm.recurrent import GatedNetwork
+from vitalstar.llm.scratch import Scratch
 from vitalstar.llm.source_mixing import mix_sources
 from vitalstar.llm.toxicity import TERMS, Lexicon, toxic_matches, toxicity_report
 
@@ -166,3 +167,15 @@ def test_terms_with_digits_and_signs_in_whole_texts():
         found = toxic_matches(text, lexicon)
         assert [entry for _, entry, _, _ in found] == terms
         assert all(text[at:at + 1].isalpha() for at, *_ in found)
+
+
+def test_network_learns_from_all_texts(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "FIRST_TEXTS", 10)
+    monkeypatch.setattr(language_model, "PART_TOKENS", 50_000)
+    early, late = np.array([1, 2] * 60 + [0], np.uint8), np.array([3, 4, 5] * 40 + [0], np.uint8)
+    rows = [(k, bytearray((early if k < 10 else late).tobytes())) for k in range(4000)]
+    texts = spark.createDataFrame(rows, "place long, classes binary").repartition(4)
+    network, first = language_model.train_network(texts, 4000 * 121, 6, Scratch(spark, "test")), GatedNetwork(6)
+    first.train([early] * 10)
+    # Learning from the first texts alone would leave both equal.
+    assert network.score([late])[0] > 0.7 * first.score([late])[0]

@@ -6,6 +6,10 @@ from counts over all training documents, so the vocabulary is open and complete.
 frequent words are classes of their own; others are classed by how they end, which tells
 much about language, inflection and junk.
 
+The network starts from a few texts and then learns from all of them: they are dealt into
+parts of bounded size, a copy of the network learns from each part by itself, and the
+copies' weights are averaged, in several rounds that each take other texts.
+
 The counts of frequent words go to every task, in a table of bounded size. Other words
 are rare by definition: their counts are joined, and only those tokens are shuffled.
 """
@@ -13,6 +17,7 @@ are rare by definition: their counts are joined, and only those tokens are shuff
 from __future__ import annotations
 
 from collections.abc import Iterator
+from copy import deepcopy
 from functools import partial
 
 import numpy as np
@@ -28,8 +33,11 @@ from vitalstar.llm.words import Words, pieces, with_text_columns
 FREQUENT = 400_000
 OWN_CLASS = 31
 ENDINGS = 64
-#: Training documents for the network at most; counts are taken over all.
-TRAINING_TEXTS = 2_000
+#: Texts that the network starts from, before it learns from all.
+FIRST_TEXTS = 2_000
+ROUNDS = 4
+#: Tokens that a copy of the network learns from between two averages.
+PART_TOKENS = 1_000_000
 
 
 def _endings(words: Words) -> np.ndarray:
@@ -93,7 +101,8 @@ def _classes(texts: list[bytes | None], frequent: Frequent) -> tuple[list[np.nda
     return sequences, details
 
 
-def _scorer(frequent, network: GatedNetwork, class_mass: np.ndarray, all_mass: float, n_texts: int):
+def _word_scorer(frequent, class_mass: np.ndarray, all_mass: float, n_texts: int):
+    """Everything about a text but the probability of its classes, which it also gives, a byte each."""
     def score(texts):
         sequences, details = _classes(texts, frequent.value)
         base, within, known, rare = [], [], [], []
@@ -106,11 +115,49 @@ def _scorer(frequent, network: GatedNetwork, class_mass: np.ndarray, all_mass: f
                 within.append(logs[shared[seen]].sum() - np.log10(class_mass[classes[a:b][shared]]).sum())
                 known.append(int(seen.sum()) + (n_texts > 0))
                 rare.append(codes[a:b][~seen].view(np.int64))
-        return {"n_tokens": [len(s) for s in sequences], "n_frequent": known, "base": base, "rare": rare,
-                "model": network.score(sequences) / np.log(10) + np.array(within)}
+        return {"n_tokens": [len(s) for s in sequences], "n_frequent": known, "base": base, "rare": rare, "within": within,
+                "classes": [s.tobytes() for s in sequences]}
     return score
 
 
+def _class_scorer(network: GatedNetwork):
+    return lambda classes: {"model": network.score([np.frombuffer(c, np.uint8) for c in classes]) / np.log(10)}
+
+
+def _learner(network: GatedNetwork, rate: float):
+    """Trains a copy of the network on the texts of one part."""
+    def learn(part: pa.Table) -> pa.Table:
+        part = part.sort_by("place")
+        copy = deepcopy(network)
+        copy.train([np.frombuffer(c, np.uint8) for c in part.column("classes").to_pylist()], updates=None, rate=rate)
+        weights = np.concatenate([w.ravel() for w in copy.p.values()]).astype(np.float32)
+        n = sum(pa.compute.binary_length(part.column("classes")).to_pylist())
+        return pa.table({"part": part.column("part")[:1], "n": pa.array([n], pa.int64()), "weights": pa.array([weights.tobytes()], pa.binary())})
+    return learn
+
+
+def train_network(texts: DataFrame, n_tokens: int, n_classes: int, scratch: Scratch) -> GatedNetwork:
+    """A network that has learned from the ``classes`` of all texts; ``place`` deals them into parts."""
+    network = GatedNetwork(n_classes)
+    first = texts.orderBy("place").limit(FIRST_TEXTS).select("place", "classes").toPandas().sort_values(["place", "classes"])
+    network.train([np.frombuffer(c, np.uint8) for c in first["classes"]])
+    n_parts = max(1, -(-n_tokens // (ROUNDS * PART_TOKENS)))
+    dealt = texts.select("place", "classes", F.pmod("place", F.lit(ROUNDS)).alias("round"),
+                         F.pmod(F.xxhash64("place"), F.lit(n_parts)).cast("long").alias("part"))
+    for k in range(ROUNDS if n_tokens else 0):
+        learned = (dealt.where(F.col("round") == k).select("part", "place", "classes").groupBy("part")
+                   .applyInArrow(_learner(network, 0.004 * (1 - k / ROUNDS)), "part long, n long, weights binary"))
+        total, n = 0.0, 0
+        # One part after the other, so that the driver never holds them all.
+        for r in scratch.save(learned, f"weights-{k}").orderBy("part").toLocalIterator():
+            total, n = total + r["n"] * np.frombuffer(r["weights"], np.float32).astype(float), n + r["n"]
+        if n:
+            ends = np.cumsum([w.size for w in network.p.values()])[:-1]
+            network.p = {name: w.reshape(old.shape).astype(np.float32)
+                         for (name, old), w in zip(network.p.items(), np.split(total / n, ends), strict=True)}
+    return network
+
+
 def score_documents(docs: DataFrame, usable: Column, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """``<id>, n_tokens, n_known, train_tokens, base_score, score`` for each row, as log10 probabilities.
 
@@ -138,18 +185,18 @@ def score_documents(docs: DataFrame, usable: Column, id_column: str = "doc_id",
     train_tokens = n_words + n_texts
     all_mass = float(train_tokens + n_distinct + (n_texts > 0) + 1)
 
-    sample = training.orderBy(F.xxhash64("id"), "id").select("id").limit(TRAINING_TEXTS)
-    sample = training.join(F.broadcast(sample), "id", "left_semi").select("id", "text")
     sent = spark.sparkContext.broadcast(frequent)
-    learned = with_text_columns(sample, "classes binary", partial(_class_bytes, sent)).orderBy("id", "classes").toPandas()
-    network = GatedNetwork(len(class_mass))
-    network.train([np.frombuffer(c, np.uint8) for c in learned["classes"]])
-
-    scored = with_text_columns(
-        texts.select("id", "text"), "n_tokens long, n_frequent long, base double, model double, rare array<long>",
-        partial(_scorer, sent, network, class_mass, all_mass, n_texts), piece_bytes=16_000_000)
-    scored = scratch.save(scored.withColumn("row", F.monotonically_increasing_id()), "scored")
-    rare = (scored.select("row", F.explode("rare").alias("code")).join(counts.select("code", "n"), "code")
+    read = with_text_columns(
+        texts, "n_tokens long, n_frequent long, base double, within double, rare array<long>, classes binary",
+        partial(_word_scorer, sent, class_mass, all_mass, n_texts))
+    read = scratch.save(read.withColumn("row", F.monotonically_increasing_id()), "read")
+    learnable = read.where("learn").select("classes", F.xxhash64("id", "classes").alias("place"))
+    network = train_network(learnable, train_tokens, len(class_mass), scratch)
+
+    # Classes are ASCII codes, so they pass as text.
+    scored = with_text_columns(read.drop("learn", "rare"), "model double", partial(_class_scorer, network), "classes", piece_bytes=3_000_000)
+    scored = scored.withColumn("model", F.col("model") + F.col("within"))
+    rare = (read.select("row", F.explode("rare").alias("code")).join(counts.select("code", "n"), "code")
             .groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("more")))
     more = F.coalesce("more", F.lit(0.0))
     return scored.join(rare, "row", "left").select(
@@ -158,10 +205,6 @@ def score_documents(docs: DataFrame, usable: Column, id_column: str = "doc_id",
         (F.col("model") + more).alias("score"))
 
 
-def _class_bytes(frequent):
-    return lambda texts: {"classes": [s.tobytes() for s in _classes(texts, frequent.value)[0]]}
-
-
 def language_model_report(docs: DataFrame) -> DataFrame:
     """Score every document with a model that has not seen the held-out seventh."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))

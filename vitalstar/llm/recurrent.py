@@ -71,12 +71,19 @@ class GatedNetwork:
         out[order] = total
         return out
 
-    def train(self, sequences: list[np.ndarray], updates: int = 500, lanes: int = 96, rate: float = 0.01) -> None:
-        """Fit by Adam on the sequences laid end to end in ``lanes`` parallel streams, as often as needed."""
+    def train(self, sequences: list[np.ndarray], updates: int | None = 500, lanes: int = 96, rate: float = 0.01) -> None:
+        """Fit by Adam on the sequences laid end to end in ``lanes`` parallel streams, as often as needed.
+
+        Without a number of updates, every token is read once.
+        """
         stream = np.concatenate(sequences) if sequences else np.zeros(0, np.int64)
         if len(stream) < 2:
             return
-        stream = np.resize(stream, lanes * max(STEPS + 1, len(stream) // lanes)).reshape(lanes, -1).astype(np.int64)
+        windows = -(-len(stream) // (lanes * STEPS))
+        updates = updates or windows
+        stream = np.resize(stream, lanes * STEPS * windows).reshape(lanes, -1)
+        # The last window of a lane ends with the first token of the next.
+        stream = np.column_stack([stream, np.roll(stream[:, 0], -1)]).astype(np.int64)
         moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in self.p.items()}
         h, at = np.zeros((lanes, self.hidden), np.float32), 0
         for update in range(1, updates + 1):
@@ -102,20 +109,28 @@ class GatedNetwork:
             made.append(self._step(h, tokens[:, t]))
             h = made[-1][0]
         every, target = np.concatenate([m[0] for m in made]), tokens[:, 1:].T.reshape(-1)
-        error = np.exp(self._log_shares(every))
+        error = every @ self.p["output"] + self.p["bias"]
+        error = np.exp(error - error.max(axis=1, keepdims=True))
+        error /= error.sum(axis=1, keepdims=True)
         error[np.arange(len(target)), target] -= 1
         error /= len(target)
         out = {k: np.zeros_like(v) for k, v in self.p.items()}
         out["output"], out["bias"] = every.T @ error, error.sum(axis=0)
         from_output = (error @ self.p["output"].T).reshape(steps, lanes, n)
         later = np.zeros((lanes, n), np.float32)
+        to_input, to_state = np.empty((2, steps, lanes, 3 * n), np.float32)
         for t in reversed(range(steps)):
             _, keep, reset, new, s = made[t]
             d = from_output[t] + later
             d_new = d * (1 - keep) * (1 - new * new)
-            d_gates = np.concatenate([d * (past[t] - new) * keep * (1 - keep), d_new * s * reset * (1 - reset)], axis=1)
-            np.add.at(out["input"], tokens[:, t], np.concatenate([d_gates, d_new], axis=1))
-            d_state = np.concatenate([d_gates, d_new * reset], axis=1)
-            out["state"] += past[t].T @ d_state
+            to_input[t, :, :n] = d * (past[t] - new) * keep * (1 - keep)
+            to_input[t, :, n:2 * n] = d_new * s * reset * (1 - reset)
+            to_input[t, :, 2 * n:] = d_new
+            d_state = to_state[t]
+            d_state[:, :2 * n], d_state[:, 2 * n:] = to_input[t, :, :2 * n], d_new * reset
             later = np.where((tokens[:, t] == 0)[:, None], np.float32(0), d * keep + d_state @ self.p["state"].T)
+        seen = np.zeros((len(self.p["input"]), steps * lanes), np.float32)
+        seen[tokens[:, :-1].T.reshape(-1), np.arange(steps * lanes)] = 1
+        out["input"] = seen @ to_input.reshape(-1, 3 * n)
+        out["state"] = np.concatenate(past).T @ to_state.reshape(-1, 3 * n)
         return out, h
