@@ -179,3 +179,10 @@ def test_network_learns_from_all_texts(spark, monkeypatch):
     first.train([early] * 10)
     # Learning from the first texts alone would leave both equal.
     assert network.score([late])[0] > 0.7 * first.score([late])[0]
+
+
+def test_misspelled_beginnings_of_learned_stems():
+    # Deliberate misspellings, made up for the test.
+    lexicon = Lexicon({}, {"schwachkop": 5.0, "dumm": 5.0})
+    found = {w: lexicon.match(w) for w in ("schwachkopf", "schwahkopf", "schwazhkopfes", "sschwachkopf", "dummer", "schwarzbrot", "schwachstelle", "damit")}
+    assert [w for w, m in found.items() if not m] == ["schwarzbrot", "schwachstelle", "damit"]

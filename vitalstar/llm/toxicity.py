@@ -36,6 +36,8 @@ WINDOW = 4
 STEM_SIZES = range(4, 11)
 MOST_STEMS = 200
 LEAST_TOXIC_DOCUMENTS = 8
+#: Stems of fewer letters must be spelled right: too many other words begin nearly like them.
+LONG_STEM = 7
 
 _WORD = re.compile(r"[^\W\d_]+")
 #: Words that may have single digits or signs between letters, as in disguised terms.
@@ -44,15 +46,14 @@ _QUOTES = "\"'“”„«»‘’"
 
 
 class Lexicon:
-    """A trie of terms, found within one edit, and a table of stems, found at the beginning of words."""
+    """Tries of terms and of longer stems, found within one edit, and a table of all stems; stems begin a word."""
 
     def __init__(self, terms: dict[str, float], stems: dict[str, float]):
-        self.root: dict = {}
-        for text, weight in terms.items():
-            node = self.root
-            for c in text:
-                node = node.setdefault(c, {})
-            node["term"] = (text, weight)
+        long_stems = {t: w for t, w in stems.items() if len(t) >= LONG_STEM}
+        self.root, self.stem_root = self._trie(terms), self._trie(long_stems)
+        self.stem_heads = {t[:len(t) // 2] for t in long_stems}
+        self.stem_tails = {t[len(t) // 2:] for t in long_stems}
+        self.stem_halves = {(len(t) // 2, len(t) - len(t) // 2) for t in long_stems}
         self.stems, self.stem_sizes = stems, sorted({len(s) for s in stems})
         # One edit leaves the first or the second half of a term as it is.
         self.heads = {t[:len(t) // 2] for t in terms}
@@ -62,6 +63,16 @@ class Lexicon:
         self.seen: set[str] = set()
         self.found: dict[str, tuple[float, str]] = {}
 
+    @staticmethod
+    def _trie(entries: dict[str, float]) -> dict:
+        root: dict = {}
+        for text, weight in entries.items():
+            node = root
+            for c in text:
+                node = node.setdefault(c, {})
+            node["term"] = (text, weight)
+        return root
+
     def matches(self, words: set[str]) -> set[str]:
         """Those of the words that match an entry; ``found`` then has them."""
         for word in words - self.seen:
@@ -77,22 +88,27 @@ class Lexicon:
         stems = [(self.stems[word[:n]], word[:n]) for n in self.stem_sizes if word[:n] in self.stems]
         if len(word) <= self.longest and (any(word[:n] in self.heads for n in self.head_sizes)
                                           or any(word[-n:] in self.tails for n in self.tail_sizes)):
-            stems += filter(None, [self._walk(word)])
+            stems += filter(None, [self._walk(word, self.root)])
+        if not stems and any(word[:n] in self.stem_heads or any(word[k:k + m] in self.stem_tails for k in (n - 1, n, n + 1))
+                             for n, m in self.stem_halves):
+            stems += filter(None, [self._walk(word[:max(STEM_SIZES) + 1], self.stem_root, beginning=True)])
         return max(stems, default=None)
 
-    def _walk(self, word: str) -> tuple[float, str] | None:
+    def _walk(self, word: str, root: dict, beginning: bool = False) -> tuple[float, str] | None:
         # Bit i of a state means that i letters of the word are used up, with no edit or with at most one.
         masks: dict[str, int] = {}
         for i, c in enumerate(word):
             masks[c] = masks.get(c, 0) | 1 << i
+        # A stem may end after any letter, but its own last letter must be there, or it would be a shorter stem.
         whole, best = 1 << len(word), None
-        todo = [(self.root, 1, 3)]
+        todo = [(root, 1, 3)]
         while todo:
             node, exact, edited = todo.pop()
             for c, below in node.items():
                 if len(c) > 1:
                     text, weight = below
-                    found = weight if exact & whole else 0.8 * weight if edited & whole and len(text) >= 5 else 0.0
+                    ended = edited & masks.get(text[-1], 0) << 1 if beginning else edited & whole
+                    found = weight if exact & whole else 0.8 * weight if ended and len(text) >= 5 else 0.0
                     if found and (best is None or found > best[0]):
                         best = (found, text)
                     continue
