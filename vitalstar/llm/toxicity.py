@@ -53,7 +53,9 @@ class Lexicon:
         self.root, self.stem_root = self._trie(terms), self._trie(long_stems)
         self.stem_heads = {t[:len(t) // 2] for t in long_stems}
         self.stem_tails = {t[len(t) // 2:] for t in long_stems}
-        self.stem_halves = {(len(t) // 2, len(t) - len(t) // 2) for t in long_stems}
+        # Where in a word they can be: an edit before the second half moves it by one at most.
+        self.stem_head_sizes = sorted({len(x) for x in self.stem_heads})
+        self.stem_tail_places = sorted({(k, k + len(t) - len(t) // 2) for t in long_stems for k in range(len(t) // 2 - 1, len(t) // 2 + 2)})
         self.stems, self.stem_sizes = stems, sorted({len(s) for s in stems})
         # One edit leaves the first or the second half of a term as it is.
         self.heads = {t[:len(t) // 2] for t in terms}
@@ -89,11 +91,19 @@ class Lexicon:
         if len(word) <= self.longest and (any(word[:n] in self.heads for n in self.head_sizes)
                                           or any(word[-n:] in self.tails for n in self.tail_sizes)):
             stems += filter(None, [self._walk(word, self.root)])
-        if not stems and any(word[:n] in self.stem_heads or any(word[k:k + m] in self.stem_tails for k in (n - 1, n, n + 1))
-                             for n, m in self.stem_halves):
+        if not stems and len(word) >= LONG_STEM - 1 and self._may_begin_with_stem(word):
             stems += filter(None, [self._walk(word[:max(STEM_SIZES) + 1], self.stem_root, beginning=True)])
         return max(stems, default=None)
 
+    def _may_begin_with_stem(self, word: str) -> bool:
+        for n in self.stem_head_sizes:
+            if word[:n] in self.stem_heads:
+                return True
+        for a, b in self.stem_tail_places:
+            if word[a:b] in self.stem_tails:
+                return True
+        return False
+
     def _walk(self, word: str, root: dict, beginning: bool = False) -> tuple[float, str] | None:
         # Bit i of a state means that i letters of the word are used up, with no edit or with at most one.
         masks: dict[str, int] = {}
