@@ -148,8 +148,11 @@ def canonical_category(c: Column, labels: dict[str, str] = OWNERSHIP_LABELS) ->
 
 
 def ilike_ascii(c: Column, pattern: str) -> Column:
-    """SQL LIKE where ASCII letters match without case and other characters exactly."""
+    """SQL LIKE where ASCII letters match without case and other characters exactly.
+
+    Only ``%`` and ``_`` are special in a pattern; a backslash stands for itself.
+    """
     # translate() maps only the 26 ASCII capitals, leaving other letters as they are.
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     lowered = "".join(ch.lower() if "A" <= ch <= "Z" else ch for ch in pattern)
-    return F.translate(c, upper, upper.lower()).like(lowered)
+    return F.translate(c, upper, upper.lower()).like(lowered.replace("\\", "\\\\"))

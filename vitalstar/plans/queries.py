@@ -320,7 +320,7 @@ def facility_id_normalization(spark, folder):
 def survivor_source_share(spark, folder):
     """Candidates and survivors per 2026 source extract."""
     m = _model(spark, folder)
-    return audits.survivor_source_share(m, m.specs)
+    return audits.survivor_source_share(m, m.extracts.specs)
 
 
 def era_attribute_changes(spark, folder):
