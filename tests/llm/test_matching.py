@@ -3,10 +3,13 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from vitalstar.llm.decontamination import contamination_report, digest, drop_contaminated, find_benchmark_passages
 from vitalstar.llm import decontamination
 from vitalstar.llm.license_scan import find_licenses
 from vitalstar.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from vitalstar.llm.ngram_join import linked_groups
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -49,11 +52,11 @@ def test_contamination_matches_brute_force(spark, docs, monkeypatch):
     assert contamination_report(table.limit(0), benchmark).count() == 0
 
 
-def groups(texts, threshold=85):
+def groups(texts, threshold=85, size=5):
     sets = []
     for t in texts:
         w = (t or "").encode().lower().split()
-        sets.append({tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))} if w else set())
+        sets.append({tuple(w[k:k + size]) for k in range(max(1, len(w) - size + 1))} if w else set())
     root = list(range(len(texts)))
     for _ in texts:
         for i, a in enumerate(sets):
@@ -63,8 +66,8 @@ def groups(texts, threshold=85):
     return {k: (len(s), root[k], root[k] == k) for k, s in enumerate(sets)}
 
 
-def test_near_duplicates_match_brute_force(docs):
-    rng = random.Random(2)
+def copied_texts(rng):
+    """Texts of which many are near copies of one, others share a passage, and some are odd."""
     base = prose(rng, 150).split()
 
     def edited(n):  # a group whose members are linked through its centre, some of them only with each other
@@ -74,7 +77,22 @@ def test_near_duplicates_match_brute_force(docs):
         return " ".join(out)
     texts = [edited(k % 6) for k in range(60)] + [edited(9)] * 3 + [prose(rng, 80) for _ in range(20)]
     texts += [None, "", " \n", "one two", "ONE two", "one two three", "ß ẞ"]
-    texts += [" ".join(base[:100]) + " " + prose(rng, 60) for _ in range(20)]
+    return texts + [" ".join(base[:100]) + " " + prose(rng, 60) for _ in range(20)]
+
+
+def test_ngram_join_matches_brute_force(docs):
+    texts = copied_texts(random.Random(7))
+    table = docs(*texts).withColumn("hub", F.lit(1))
+    for threshold, words in ((85, 4), (60, 2)):
+        want = {k: w[:2] for k, w in groups(texts, threshold, words).items()}
+        assert {r[0]: tuple(r[1:]) for r in linked_groups(table.union(table.limit(5)), threshold, words).collect()} == want
+    nameless = table.withColumn("doc_id", F.lit(None).cast("long"))
+    assert linked_groups(nameless.union(table.limit(2))).count() == 2
+    assert linked_groups(table.limit(0)).count() == 0
+
+
+def test_near_duplicates_match_brute_force(docs):
+    texts = copied_texts(random.Random(2))
     table = docs(*texts)
     want = groups(texts)
     assert {r[0]: tuple(r[1:]) for r in near_duplicate_groups(table.union(table.limit(5))).collect()} == want

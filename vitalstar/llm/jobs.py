@@ -1,23 +1,26 @@
 """Named corpus jobs: each applies one operator to the whole tables of a folder.
 
 The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality,
-toxic) and ``benchmark`` (item_id, text) as ``<table>.parquet``.
+toxic), ``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding) as ``<table>.parquet``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitalstar.llm.decontamination import contamination_report
 from vitalstar.llm.language_id import language_report
 from vitalstar.llm.language_model import language_model_report
 from vitalstar.llm.license_scan import find_licenses
 from vitalstar.llm.near_duplicates import near_duplicate_groups
+from vitalstar.llm.ngram_join import linked_groups
 from vitalstar.llm.pii import replace_pii
 from vitalstar.llm.quality_classifier import quality_report
 from vitalstar.llm.quality_rules import quality_rules_report
 from vitalstar.llm.source_mixing import mix_sources
 from vitalstar.llm.toxicity import toxicity_report
+from vitalstar.llm.whitening import whiten
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -77,3 +80,13 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_pii(spark: SparkSession, folder: str) -> DataFrame:
     """Documents with surrogates for personal data."""
     return replace_pii(table(spark, folder, "documents"), surrogate_key(spark))
+
+
+def documents_linked_by_ngrams(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of documents that each one is linked with through shared four-word n-grams."""
+    return linked_groups(table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's values on the main components of all, scaled to unit variance."""
+    return whiten(table(spark, folder, "embeddings")).withColumn("deviation", F.col("deviation").cast("long"))

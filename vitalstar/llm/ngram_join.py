@@ -52,12 +52,13 @@ def _count_shingles(words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
 
 
 def shingle_commonness(texts: DataFrame, words: int = SHINGLE_WORDS) -> np.ndarray:
-    """For each slot of the counters: 0 if its shingles are as rare as most, and 4 more for each doubling of their number."""
+    """For each slot of the counters: 0 unless it stands out from chance, and 4 more for each doubling of its count."""
     counted = (texts.select(F.col("text").cast("string")).mapInArrow(partial(_count_shingles, words), "slot int, n long")
                .groupBy("slot").agg(F.sum("n").alias("n")).toArrow())
     counts = np.ones(1 << COUNTER_BITS)
     counts[counted["slot"].to_numpy()] = counted["n"].to_numpy()
-    return np.minimum(4 * np.log2(np.maximum(counts / np.median(counts), 1)), 63).astype(np.uint64)
+    usual = np.median(counts)
+    return np.minimum(4 * np.log2(np.maximum(counts / (usual + 5 * np.sqrt(usual)), 1)), 63).astype(np.uint64)
 
 
 def _sets(texts: list[bytes | None], words: int) -> list[np.ndarray]:
