@@ -1,10 +1,10 @@
 """Set-similarity join of documents on word n-grams, filtered by prefixes under several token orders.
 
-Sort the shingles of every document by one global order. Two sets of similarity t can only
-be that alike if they have a shingle in common among the first ``(1 - t)`` of each, whatever
-the order is. So each of ``ORDERS`` orders gives a filter of its own, and candidates must
-pass them all: documents that share prefix shingles under the first order form groups, the
-second order only looks for shared shingles within those groups, and so on. All orders
+Sort the shingles of every document by one global order. Two sets of similarity t or more
+have a shingle in common among the first ``1 - t`` of each, whatever the order is, and among
+``x`` further ones they have about ``x`` more. So each order gives a filter of its own, and
+candidates must pass them all: documents that share enough prefix shingles under the first order
+form groups, the second order only counts what is shared within those groups, and so on. All orders
 begin with rare shingles, so a passage that very many documents share makes no candidates;
 among shingles that are about as rare, each order has its own random sequence.
 
@@ -28,11 +28,13 @@ from vitalstar.llm.scratch import Scratch
 from vitalstar.llm.words import Words, mix, pieces, with_text_columns
 
 SHINGLE_WORDS = 4
-ORDERS = 3
+#: One entry for each order: by how many percent of its set a document's prefix is longer than it must be.
+#: The first order looks at all documents, the others only at what it leaves over.
+SPARE = (5, 15, 15)
 COUNTER_BITS = 18
 
 _RANDOM = np.random.Generator(np.random.PCG64(1303))
-_FACTORS = _RANDOM.integers(1, 2**63, ORDERS, dtype=np.uint64) | np.uint64(1)
+_FACTORS = _RANDOM.integers(1, 2**63, len(SPARE), dtype=np.uint64) | np.uint64(1)
 
 
 def _slots(shingles: np.ndarray) -> np.ndarray:
@@ -67,13 +69,13 @@ def _sets(texts: list[bytes | None], words: int) -> list[np.ndarray]:
 
 
 def _prefixes(sets: list[np.ndarray], order: int, commonness: np.ndarray, threshold: int) -> list[np.ndarray]:
-    """The shingles of each set of which it shares one with every set that it is linked with."""
+    """The first shingles of each set; linked sets share as many of them as ``_least_shared`` says."""
     every = np.concatenate([*sets, np.zeros(0, np.uint64)])
     rank = (commonness[_slots(every)] << np.uint64(58)) | (mix(every * _FACTORS[order]) >> np.uint64(6))
     out, at = [], 0
     for s in sets:
         n = len(s)
-        size = n - -(-threshold * n // 100) + 1 if n else 0
+        size = n - -(-threshold * n // 100) + max(1, SPARE[order] * n // 100) if n else 0
         own = rank[at:at + n]
         out.append((s[np.argpartition(own, size - 1)[:size]] if size < n else s).view(np.int64))
         at += n
@@ -92,17 +94,30 @@ def _set_maker(words: int, commonness: np.ndarray, threshold: int):
     def score(texts):
         sets = _sets(texts, words)
         return {"shingles": [s.view(np.int64) for s in sets],
-                "prefixes": [list(p) for p in zip(*(_prefixes(sets, k, commonness, threshold) for k in range(1, ORDERS)), strict=True)]}
+                "prefixes": [list(p) for p in zip(*(_prefixes(sets, k, commonness, threshold) for k in range(1, len(SPARE))), strict=True)]}
     return score
 
 
-def _shared(tokens: DataFrame, key: Column, scratch: Scratch, name: str) -> DataFrame:
-    """``(bucket, node, n)`` from ``tokens``: the keys that ``n`` nodes share, each set of nodes once."""
-    keyed = tokens.select(key.alias("key"), "node")
-    # Near copies share dozens of shingles; keys with the same nodes have equal sums and become one bucket.
-    held = (keyed.groupBy("key").agg(F.count("*").alias("n"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("nodes"))
-            .where("n > 1").select("key", "n", F.xxhash64("n", "nodes").alias("bucket")))
-    return scratch.save(keyed.join(held, "key").select("bucket", "node", "n").distinct(), name)
+def _least_shared(n: Column, order: int, threshold: int) -> Column:
+    """How many prefix shingles a set of ``n`` shares with any that it is linked with.
+
+    The other set may be smaller, but has at least what both have in common.
+    """
+    return F.greatest(F.lit(1), F.floor(SPARE[order] * F.ceil(threshold * n / 100) / 100))
+
+
+def _members(tokens: DataFrame, scratch: Scratch, name: str) -> DataFrame:
+    """``(bucket, node, n)`` from ``tokens (hub, node, token, least)``: each set of ``n`` nodes that share a token below a hub.
+
+    A node needs ``least`` shared tokens below a hub to stay there.
+    """
+    # Near copies share dozens of shingles; tokens with the same nodes have equal sums and become one bucket.
+    held = (tokens.groupBy("hub", "token").agg(F.count("*").alias("n"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("nodes"))
+            .where("n > 1").select("hub", "token", "n", F.xxhash64("hub", "n", "nodes").alias("bucket")))
+    each = tokens.join(held, ["hub", "token"]).groupBy("hub", "node", "bucket", "n").agg(F.count("*").alias("shared"), F.first("least").alias("least"))
+    each = scratch.save(each, f"{name}-shared")
+    enough = each.groupBy("hub", "node").agg(F.sum("shared").alias("shared"), F.first("least").alias("least")).where("shared >= least")
+    return scratch.save(each.join(enough, ["hub", "node"], "left_semi").select("bucket", "node", "n").distinct(), name)
 
 
 def linked_groups(docs: DataFrame, threshold: int = 85, words: int = SHINGLE_WORDS, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -122,18 +137,20 @@ def linked_groups(docs: DataFrame, threshold: int = 85, words: int = SHINGLE_WOR
         texts, "n_shingles long, set_key binary, prefix array<long>", partial(_signer, *given)), "signed")
 
     # Only shingles that different sets have in their prefixes matter; of equal sets, one stands for all.
-    tokens = signed.select("node", F.xxhash64("set_key").alias("set"), F.explode("prefix").alias("token"))
+    tokens = signed.select("node", F.xxhash64("set_key").alias("set"), _least_shared(F.col("n_shingles"), 0, threshold).alias("least"),
+                           F.explode("prefix").alias("token"))
     shared = tokens.groupBy("token").agg(F.min("set").alias("low"), F.max("set").alias("high")).where("low <> high")
     first = signed.groupBy("set_key").agg(F.min("node").alias("node"))
-    tokens = scratch.save(tokens.join(shared, "token", "left_semi").join(first, "node", "left_semi").select("node", "token").distinct(), "tokens")
-    groups = scratch.save(bucket_hubs(_shared(tokens, F.col("token"), scratch, "members")), "groups")
+    tokens = tokens.join(shared, "token", "left_semi").join(first, "node", "left_semi").select(F.lit(0).alias("hub"), "node", "token", "least")
+    tokens = scratch.save(tokens, "tokens")
+    groups = scratch.save(bucket_hubs(_members(tokens, scratch, "members")), "groups")
 
     involved = groups.select("node").distinct()
     sets = scratch.save(with_text_columns(texts.join(involved, "node", "left_semi"), "shingles array<long>, prefixes array<array<long>>",
                                           partial(_set_maker, *given)), "sets")
-    for k in range(ORDERS - 1):
-        tokens = sets.select("node", F.explode(F.col("prefixes")[k]).alias("token")).join(groups, "node")
-        groups = scratch.save(bucket_hubs(_shared(tokens, F.xxhash64("hub", "token"), scratch, f"members-{k}")), f"groups-{k}")
+    for k in range(1, len(SPARE)):
+        tokens = sets.select("node", _least_shared(F.size("shingles"), k, threshold).alias("least"), F.explode(F.col("prefixes")[k - 1]).alias("token"))
+        groups = scratch.save(bucket_hubs(_members(tokens.join(groups, "node"), scratch, f"members-{k}")), f"groups-{k}")
 
     links = confirmed_links(groups.where("hub <> node"), sets.select("node", "shingles"), threshold, scratch)
     return grouped_documents(signed, links, scratch).withColumnRenamed("node", id_column)
