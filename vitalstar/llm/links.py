@@ -17,15 +17,23 @@ from vitalstar.llm.scratch import Scratch
 SALTS = 32
 
 
-def bucket_hubs(members: DataFrame) -> DataFrame:
-    """``(hub, node)``: every node with the most central node that its buckets lead to, hubs themselves included.
+def central_members(members: DataFrame) -> DataFrame:
+    """``(bucket, hub)``: the most central node of each bucket, where ``hub`` is a struct that ends with the node.
 
     ``members`` has ``(bucket, node, n)``, where ``n`` is the size of the bucket. Central is
     a node that shares many buckets with many others, such as the text from
-    which the rest of a group was derived. All members of a bucket get one hub in common.
+    which the rest of a group was derived.
     """
     central = members.groupBy("node").agg(F.sum("n").alias("weight"))
-    best = members.join(central, "node").groupBy("bucket").agg(F.max(F.struct("weight", "node")).alias("hub"))
+    return members.join(central, "node").groupBy("bucket").agg(F.max(F.struct("weight", "node")).alias("hub"))
+
+
+def bucket_hubs(members: DataFrame) -> DataFrame:
+    """``(hub, node)``: every node with the most central node that its buckets lead to, hubs themselves included.
+
+    All members of a bucket get one hub in common. Most nodes get a single hub, which may be outside their buckets.
+    """
+    best = central_members(members)
     own = members.join(best, "bucket").groupBy("node").agg(F.max("hub").alias("hub"))
     common = members.join(own, "node").groupBy("bucket").agg(F.max("hub").alias("hub"))
     return members.join(common, "bucket").select(F.col("hub.node").alias("hub"), "node").distinct()
@@ -85,11 +93,13 @@ def confirmed_links(stars: DataFrame, sets: DataFrame, threshold: int, scratch:
     compared if they have a hub in common. Every edge is confirmed on the full sets; nodes
     that are both linked with their hub need no edge of their own.
     """
-    compared = _compared(stars.select(F.col("hub").alias("a"), F.col("node").alias("b")), sets, threshold)
+    # What a node has different from its hub only matters beside other nodes.
+    crowded = stars.groupBy("hub").agg((F.count("*") > 1).alias("crowded"))
+    compared = _compared(stars.join(crowded, "hub").select(F.col("hub").alias("a"), F.col("node").alias("b"), "crowded"), sets, threshold)
     compared = scratch.save(compared.select(
         F.col("a").alias("hub"), F.col("b").alias("node"), "linked", F.size("set_b").alias("n"), F.size("set_a").alias("n_hub"),
         (F.size("set_a") + F.size("set_b") - 2 * F.col("both")).alias("v"),
-        F.concat(F.array_except("set_b", "set_a"), F.array_except("set_a", "set_b")).alias("differences")), "compared")
+        F.when(F.col("crowded"), F.concat(F.array_except("set_b", "set_a"), F.array_except("set_a", "set_b"))).alias("differences")), "compared")
     beside = _compared(_pairs_beside_hub(compared, threshold, scratch), sets, threshold)
     return compared.where("linked").select("hub", "node").union(beside.where("linked").select("a", "b"))
 

@@ -14,6 +14,7 @@ same size for any input. It only decides the order, and any order gives the same
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from hashlib import blake2b
@@ -23,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitalstar.llm.links import bucket_hubs, confirmed_links, grouped_documents
+from vitalstar.llm.links import central_members, confirmed_links, grouped_documents
 from vitalstar.llm.scratch import Scratch
 from vitalstar.llm.words import Words, mix, pieces, with_text_columns
 
@@ -106,18 +107,31 @@ def _least_shared(n: Column, order: int, threshold: int) -> Column:
     return F.greatest(F.lit(1), F.floor(SPARE[order] * F.ceil(threshold * n / 100) / 100))
 
 
-def _members(tokens: DataFrame, scratch: Scratch, name: str) -> DataFrame:
-    """``(bucket, node, n)`` from ``tokens (hub, node, token, least)``: each set of ``n`` nodes that share a token below a hub.
+def _size_bands(n: Column, threshold: int) -> Column:
+    """Two bands of set sizes for each size; sets whose sizes allow a link have one in common."""
+    band = F.floor(F.log(n) / max(math.log(100 / threshold) * (1 + 1e-9), 1e-6))
+    return F.array(band, band + 1)
 
-    A node needs ``least`` shared tokens below a hub to stay there.
+
+def _groups(tokens: DataFrame, scratch: Scratch, name: str) -> DataFrame:
+    """``(group, hub, node)`` from ``tokens (group, node, token, least)``: smaller groups of nodes that share tokens, each with a central one.
+
+    A node needs ``least`` shared tokens within a group to stay there.
     """
     # Near copies share dozens of shingles; tokens with the same nodes have equal sums and become one bucket.
-    held = (tokens.groupBy("hub", "token").agg(F.count("*").alias("n"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("nodes"))
-            .where("n > 1").select("hub", "token", "n", F.xxhash64("hub", "n", "nodes").alias("bucket")))
-    each = tokens.join(held, ["hub", "token"]).groupBy("hub", "node", "bucket", "n").agg(F.count("*").alias("shared"), F.first("least").alias("least"))
+    held = (tokens.groupBy("group", "token").agg(F.count("*").alias("n"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("nodes"))
+            .where("n > 1").select("group", "token", "n", F.xxhash64("group", "n", "nodes").alias("bucket")))
+    each = (tokens.join(held, ["group", "token"]).groupBy("group", "node", "bucket", "n")
+            .agg(F.count("*").alias("shared"), F.first("least").alias("least")))
     each = scratch.save(each, f"{name}-shared")
-    enough = each.groupBy("hub", "node").agg(F.sum("shared").alias("shared"), F.first("least").alias("least")).where("shared >= least")
-    return scratch.save(each.join(enough, ["hub", "node"], "left_semi").select("bucket", "node", "n").distinct(), name)
+    enough = each.groupBy("group", "node").agg(F.sum("shared").alias("shared"), F.first("least").alias("least")).where("shared >= least")
+    members = scratch.save(each.join(enough, ["group", "node"], "left_semi").select("group", "bucket", "node", "n"), f"{name}-members")
+    found = scratch.save(members.join(central_members(members), "bucket")
+                         .select(F.xxhash64("group", "hub.node").alias("group"), F.col("hub.node").alias("hub"), "node").distinct(), f"{name}-found")
+    # Of groups of the same nodes, one is enough.
+    kept = (found.groupBy("group").agg(F.count("*").alias("n"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("nodes"))
+            .where("n > 1").groupBy("n", "nodes").agg(F.min("group").alias("group")))
+    return scratch.save(found.join(kept, "group", "left_semi"), name)
 
 
 def linked_groups(docs: DataFrame, threshold: int = 85, words: int = SHINGLE_WORDS, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -137,20 +151,20 @@ def linked_groups(docs: DataFrame, threshold: int = 85, words: int = SHINGLE_WOR
         texts, "n_shingles long, set_key binary, prefix array<long>", partial(_signer, *given)), "signed")
 
     # Only shingles that different sets have in their prefixes matter; of equal sets, one stands for all.
-    tokens = signed.select("node", F.xxhash64("set_key").alias("set"), _least_shared(F.col("n_shingles"), 0, threshold).alias("least"),
+    tokens = signed.select("node", "n_shingles", F.xxhash64("set_key").alias("set"), _least_shared(F.col("n_shingles"), 0, threshold).alias("least"),
                            F.explode("prefix").alias("token"))
     shared = tokens.groupBy("token").agg(F.min("set").alias("low"), F.max("set").alias("high")).where("low <> high")
     first = signed.groupBy("set_key").agg(F.min("node").alias("node"))
-    tokens = tokens.join(shared, "token", "left_semi").join(first, "node", "left_semi").select(F.lit(0).alias("hub"), "node", "token", "least")
-    tokens = scratch.save(tokens, "tokens")
-    groups = scratch.save(bucket_hubs(_members(tokens, scratch, "members")), "groups")
+    tokens = scratch.save(tokens.join(shared, "token", "left_semi").join(first, "node", "left_semi").select(
+        F.explode(_size_bands(F.col("n_shingles"), threshold)).alias("group"), "node", "token", "least"), "tokens")
+    groups = _groups(tokens, scratch, "groups")
 
     involved = groups.select("node").distinct()
     sets = scratch.save(with_text_columns(texts.join(involved, "node", "left_semi"), "shingles array<long>, prefixes array<array<long>>",
                                           partial(_set_maker, *given)), "sets")
     for k in range(1, len(SPARE)):
         tokens = sets.select("node", _least_shared(F.size("shingles"), k, threshold).alias("least"), F.explode(F.col("prefixes")[k - 1]).alias("token"))
-        groups = scratch.save(bucket_hubs(_members(tokens.join(groups, "node"), scratch, f"members-{k}")), f"groups-{k}")
+        groups = _groups(tokens.join(groups.select("group", "node"), "node"), scratch, f"groups-{k}")
 
-    links = confirmed_links(groups.where("hub <> node"), sets.select("node", "shingles"), threshold, scratch)
+    links = confirmed_links(groups.where("hub <> node").select("hub", "node").distinct(), sets.select("node", "shingles"), threshold, scratch)
     return grouped_documents(signed, links, scratch).withColumnRenamed("node", id_column)
