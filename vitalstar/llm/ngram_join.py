@@ -113,16 +113,29 @@ def _size_bands(n: Column, threshold: int) -> Column:
     return F.array(band, band + 1)
 
 
+def _joint(rows: DataFrame, *key: str) -> DataFrame:
+    """``rows`` whose ``key`` several nodes have, with their number ``n`` and a ``bucket`` that is equal for keys of the same nodes.
+
+    Near copies share dozens of shingles, which so become a few buckets.
+    """
+    held = (rows.groupBy(*key).agg(F.count("*").alias("n"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("nodes"))
+            .where("n > 1").select(*key, "n", F.xxhash64("n", "nodes").alias("bucket")))
+    return rows.join(held, list(key))
+
+
+def _shared_buckets(tokens: DataFrame) -> DataFrame:
+    """``(token, node, shared, least)`` from ``tokens (node, token, least)``: tokens that nodes share, those of the same nodes as one."""
+    return (_joint(tokens, "token").groupBy("node", F.col("bucket").alias("token"))
+            .agg(F.count("*").alias("shared"), F.first("least").alias("least")))
+
+
 def _groups(tokens: DataFrame, scratch: Scratch, name: str) -> DataFrame:
-    """``(group, hub, node)`` from ``tokens (group, node, token, least)``: smaller groups of nodes that share tokens, each with a central one.
+    """``(group, hub, node)`` from ``tokens (group, node, token, shared, least)``: smaller groups of nodes that share tokens, each with a central one.
 
     A node needs ``least`` shared tokens within a group to stay there.
     """
-    # Near copies share dozens of shingles; tokens with the same nodes have equal sums and become one bucket.
-    held = (tokens.groupBy("group", "token").agg(F.count("*").alias("n"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("nodes"))
-            .where("n > 1").select("group", "token", "n", F.xxhash64("group", "n", "nodes").alias("bucket")))
-    each = (tokens.join(held, ["group", "token"]).groupBy("group", "node", "bucket", "n")
-            .agg(F.count("*").alias("shared"), F.first("least").alias("least")))
+    each = (_joint(tokens, "group", "token").groupBy("group", "node", F.xxhash64("group", "bucket").alias("bucket"), "n")
+            .agg(F.sum("shared").alias("shared"), F.first("least").alias("least")))
     each = scratch.save(each, f"{name}-shared")
     enough = each.groupBy("group", "node").agg(F.sum("shared").alias("shared"), F.first("least").alias("least")).where("shared >= least")
     members = scratch.save(each.join(enough, ["group", "node"], "left_semi").select("group", "bucket", "node", "n"), f"{name}-members")
@@ -151,19 +164,20 @@ def linked_groups(docs: DataFrame, threshold: int = 85, words: int = SHINGLE_WOR
         texts, "n_shingles long, set_key binary, prefix array<long>", partial(_signer, *given)), "signed")
 
     # Only shingles that different sets have in their prefixes matter; of equal sets, one stands for all.
-    tokens = signed.select("node", "n_shingles", F.xxhash64("set_key").alias("set"), _least_shared(F.col("n_shingles"), 0, threshold).alias("least"),
+    tokens = signed.select("node", F.xxhash64("set_key").alias("set"), _least_shared(F.col("n_shingles"), 0, threshold).alias("least"),
                            F.explode("prefix").alias("token"))
     shared = tokens.groupBy("token").agg(F.min("set").alias("low"), F.max("set").alias("high")).where("low <> high")
     first = signed.groupBy("set_key").agg(F.min("node").alias("node"))
-    tokens = scratch.save(tokens.join(shared, "token", "left_semi").join(first, "node", "left_semi").select(
-        F.explode(_size_bands(F.col("n_shingles"), threshold)).alias("group"), "node", "token", "least"), "tokens")
-    groups = _groups(tokens, scratch, "groups")
+    tokens = tokens.join(shared, "token", "left_semi").join(first, "node", "left_semi")
+    tokens = scratch.save(_shared_buckets(tokens).join(signed.select("node", "n_shingles").distinct(), "node"), "tokens")
+    groups = _groups(tokens.withColumn("group", F.explode(_size_bands(F.col("n_shingles"), threshold))), scratch, "groups")
 
     involved = groups.select("node").distinct()
     sets = scratch.save(with_text_columns(texts.join(involved, "node", "left_semi"), "shingles array<long>, prefixes array<array<long>>",
                                           partial(_set_maker, *given)), "sets")
     for k in range(1, len(SPARE)):
         tokens = sets.select("node", _least_shared(F.size("shingles"), k, threshold).alias("least"), F.explode(F.col("prefixes")[k - 1]).alias("token"))
+        tokens = scratch.save(_shared_buckets(tokens), f"tokens-{k}")
         groups = _groups(tokens.join(groups.select("group", "node"), "node"), scratch, f"groups-{k}")
 
     links = confirmed_links(groups.where("hub <> node").select("hub", "node").distinct(), sets.select("node", "shingles"), threshold, scratch)
