@@ -186,3 +186,13 @@ def test_misspelled_beginnings_of_learned_stems():
     lexicon = Lexicon({}, {"schwachkop": 5.0, "dumm": 5.0})
     found = {w: lexicon.match(w) for w in ("schwachkopf", "schwahkopf", "schwazhkopfes", "sschwachkopf", "dummer", "schwarzbrot", "schwachstelle", "damit")}
     assert [w for w, m in found.items() if not m] == ["schwarzbrot", "schwachstelle", "damit"]
+
+
+def test_rules_for_languages_of_blank_texts(spark, docs):
+    words = "the cat sat on a mat and then it ran off again " * 6
+    table = docs("", lang="xx").union(docs(None, " \n", lang="yy")).union(docs(words, "", lang="en"))
+    for given in (table, table.repartition(5), docs("", lang="xx"), table.limit(0)):
+        assert quality_rules_report(given).count() == given.count()
+    assert quality_rules_report(docs("")).first().base_failed
+    many = spark.createDataFrame([(k, words.replace("cat", f"c{k}"), f"l{k}", "s", 1) for k in range(230)], table.schema)
+    assert {r.distance < 0.2 for r in quality_rules_report(many).collect()} == {True}  # every language has a reference

@@ -20,8 +20,6 @@ from vitalstar.llm.scratch import Scratch
 from vitalstar.llm.words import LINES, Words, pieces, repeated, sums, with_text_columns
 
 COMMON_WORDS = 40
-#: Languages with a reference at most, the largest first.
-LANGUAGES = 200
 LEAST_WORDS = 50
 #: A text further than this from every reference is not kept.
 MOST_DISTANCE = 0.32
@@ -55,7 +53,7 @@ def _count_corpus(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield lang, False, np.arange(CLASSES), counts
 
     def batch_of(rows):
-        return pa.RecordBatch.from_arrays([pa.array(np.repeat(rows[0], len(rows[2])).tolist(), pa.string()), pa.array([rows[1]] * len(rows[2])),
+        return pa.RecordBatch.from_arrays([pa.array(np.repeat(rows[0], len(rows[2])).tolist(), pa.string()), pa.array([rows[1]] * len(rows[2]), pa.bool_()),
                                            pa.array(rows[2], pa.int64()), pa.array(rows[3], pa.int64())], ["lang", "is_word", "code", "n"])
 
     for batch in batches:
@@ -120,7 +118,7 @@ def language_references(docs: DataFrame) -> References:
               .mapInArrow(_count_corpus, "lang string, is_word boolean, code long, n long")
               .groupBy("lang", "is_word", "code").agg(F.sum("n").alias("n")))
     counts = Scratch(docs.sparkSession, "language-references").save(counts, "counts")
-    totals = counts.where("is_word").groupBy("lang").agg(F.sum("n").alias("total")).orderBy(F.desc("total"), "lang").limit(LANGUAGES)
+    totals = counts.where("is_word").groupBy("lang").agg(F.sum("n").alias("total"))
     place = F.row_number().over(Window.partitionBy("lang", "is_word").orderBy(F.desc("n"), "code"))
     top = counts.withColumn("place", place).where(F.col("place") <= COMMON_WORDS).drop("place")
     return References([tuple(r) for r in top.join(totals, "lang").select("lang", "is_word", "code", "n", "total").collect()])
@@ -152,6 +150,7 @@ def quality_rules(docs: DataFrame, references: References | None = None, most: f
     """``docs`` with counts over each whole text, ``base_failed``, ``distance`` and ``kept``.
 
     Null and empty texts have no words and fail. Without ``references``, they are made from ``docs``.
+    A column of ``docs`` that has the name of one of these is replaced by it.
     """
     columns = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
                "base_failed boolean, kept boolean, distance double")
