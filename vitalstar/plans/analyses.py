@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from vitalstar.functions.text import ilike_ascii, round_half_up
 from vitalstar.operators.buckets import position_buckets, ranked_positions
+from vitalstar.operators.similar_names import best_matches
 
 STATE_RANKING_MEASURE = "COMPLICATIONS_AND_DEATHS__DTH_30_CARD"
 THEN_MEASURE = "LEGACY2011_MORTALITY_HEART_ATTACK"
@@ -464,6 +465,18 @@ def attribute_effects(model, attributes=ATTRIBUTES, name_pattern: str = "%") ->
 
 
 #: Analyses that are answered from every published model.
+def successor_candidates(model) -> DataFrame:
+    """For each facility that only 2011 has, the 2026-only facility of its state with the most similar name, if any.
+
+    It may have gone on under that new ID, which a merge by ID can't see.
+    """
+    old, new = F.col("in_2011_data") == 1, F.col("in_2026_data") == 1
+    side = F.when(old & ~new, 0).when(new & ~old, 1).otherwise(2)
+    names = (model.hospital_dimension.where("facility_id is not null and hospital_name is not null and state is not null")
+             .select(F.col("facility_id").alias("id"), F.col("hospital_name").alias("name"), F.col("state").alias("block"), side.alias("side")))
+    return best_matches(names).toDF("facility_id", "hospital_name", "successor_id", "successor_name", "similarity")
+
+
 STANDARD_ANALYSES = {
     "state_ranking_vs_national": state_ranking_vs_national,
     "then_vs_now_change": then_vs_now_change,

@@ -109,14 +109,15 @@ def sorted_facts(facts: DataFrame) -> DataFrame:
     return facts.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
-def _new_run_id() -> str:
+def new_run_id() -> str:
+    """An ID that sorts by time and is unique."""
     now = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{now}-{uuid.uuid4().hex[:8]}"
 
 
 def write_run(spark: SparkSession, root: str, tables: dict[str, DataFrame], reports: dict[str, DataFrame] | None = None) -> str:
     """Write the four tables and any reports to a new run folder, then publish it; return the run ID."""
-    run_id = _new_run_id()
+    run_id = new_run_id()
     run_dir = f"{root.rstrip('/')}/runs/{run_id}"
     def write(name: str) -> None:
         df = tables[name]
@@ -153,15 +154,25 @@ def read_published(spark: SparkSession, root: str, run_id: str | None = None) ->
     return LoadedModel(tables)
 
 
-def publish(model, root: str) -> str:
+def read_report(spark: SparkSession, root: str, name: str, run_id: str | None = None) -> DataFrame:
+    """A report that was published with the latest (or a given) run."""
+    run_id = run_id or latest_run(spark, root)
+    if run_id is None:
+        raise FileNotFoundError(f"no published load under {root}")
+    return spark.read.parquet(f"{root.rstrip('/')}/runs/{run_id}/_reports/{name}")
+
+
+def publish(model, root: str, reports: dict[str, DataFrame] | None = None) -> str:
     """Validate, write and publish the model; return the run ID.
 
-    The era overlap and fact null rate are written next to the tables as reports.
+    The era overlap, the fact null rate and any further ``reports`` are written next to
+    the tables and become visible with them.
     """
     tables = validated_tables(model)
     return write_run(model.spark, root, tables, {
         "era_overlap": audits.era_overlap_summary(tables["hospitals"]),
         "fact_null_rate": audits.fact_null_rate(tables["hospital_measures"], tables["measures"]),
+        **(reports or {}),
     })
 
 

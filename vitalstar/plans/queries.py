@@ -14,9 +14,10 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitalstar.operators import correlations
 from vitalstar.plans import analyses as an
 from vitalstar.plans import audits
-from vitalstar.plans import load
+from vitalstar.plans import load, quarantine, restatement
 from vitalstar.plans.model import RawExtracts, StarModel
 from vitalstar.session import work_folder
 from vitalstar.sources.manifest import (
@@ -239,6 +240,16 @@ def measure_top_facilities(spark, folder):
     return an.measure_top_facilities(_model(spark, folder))
 
 
+def measure_correlations(spark, folder):
+    """Pearson's correlation of every pair of measures over the facilities that report both."""
+    return correlations.measure_correlations(_model(spark, folder).fact_table)
+
+
+def successor_candidates(spark, folder):
+    """For each facility of 2011 alone, the most similarly named new one in its state."""
+    return an.successor_candidates(_model(spark, folder))
+
+
 # -- audits -----------------------------------------------------------------------
 def primary_key_violations(spark, folder):
     """Key values held by more than one row in the would-be model tables."""
@@ -363,6 +374,16 @@ def build_star_schema(spark, folder, target: str | None = None):
     return load.build_star_schema(_model(spark, folder), _target(spark, folder, "star", target))
 
 
+def load_with_quarantine(spark, folder, target: str | None = None):
+    """Publish the model of all rows that can be loaded, with the others in a quarantine beside it."""
+    return quarantine.load_with_quarantine(RawExtracts(spark, folder), _target(spark, folder, "star", target))
+
+
+def late_row_restatement(spark, folder, target: str | None = None):
+    """Keys of each model table that rows later than a day add, remove or change; their values go to ``target``."""
+    return restatement.late_row_restatement(RawExtracts(spark, folder), _target(spark, folder, "restatement", target))
+
+
 def publish_and_analyse(spark, folder, target: str | None = None):
     """Publish the model under ``target`` and answer the standard analyses from the published tables."""
     return load.publish_and_analyse(_model(spark, folder), _target(spark, folder, "star", target))
