@@ -111,9 +111,9 @@ def state_ranking_vs_national(model, measure: str = STATE_RANKING_MEASURE, min_e
 
 def all_measures_state_ranking(model, min_entities: int = 5) -> DataFrame:
     """The state ranking of :func:`state_ranking_vs_national` for every measure in one pass."""
-    facts = _reported(model.facts()).select("facility_id", "measure_id", "value")
-    known = model.measure_catalog.select("measure_id")
-    joined = facts.join(known, "measure_id", "left_semi").join(_states(model), "facility_id")
+    # The catalog lists every measure that a fact can have, so there is no need to look it up.
+    facts = _reported(model.facts()).where("measure_id is not null").select("facility_id", "measure_id", "value")
+    joined = facts.join(_states(model), "facility_id")
     per_group = joined.groupBy("measure_id", "state").agg(
         F.sum("value").alias("_sum"),
         F.count("value").alias("_n"),
