@@ -13,7 +13,8 @@ from tests.delivery import DROP, write_delivery
 from vitalstar.operators.correlations import measure_correlations
 from vitalstar.operators.similar_names import best_matches
 from vitalstar.plans import load, queries, quarantine
-from vitalstar.plans.model import StarModel
+from vitalstar.plans.analyses import measure_outliers
+from vitalstar.plans.model import LoadedModel, StarModel
 
 
 def plain_successors(rows):
@@ -99,6 +100,34 @@ def test_correlations_ignore_offsets_and_see_flat_pairs(spark):
     assert measure_correlations(facts.limit(0)).count() == 0
 
 
+def plain_outliers(facts, limit):
+    values, out = defaultdict(list), {}
+    for r in facts:
+        if None not in (r.facility_id, r.measure_id, r.value):
+            values[r.measure_id].append((r.facility_id, r.value))
+    for m, found in values.items():
+        median = float(np.median([v for _, v in found]))
+        spread = float(np.median([abs(v - median) for _, v in found]))
+        for f, v in found:
+            deviation = round((v - median) / spread, 6) if spread else None
+            if v != median if deviation is None else abs(deviation) > limit:
+                out[f, m, v] = (median, spread, deviation)
+    return out
+
+
+def test_outliers_match_sorted_calculation(spark, sf0001):
+    rng = np.random.default_rng(10)
+    # One measure with most facts and many ties, a flat one with a single other value, and small ones.
+    rows = [(f"f{k}", "HOT", float(v)) for k, v in enumerate(np.rint(rng.standard_t(2, 5000) * 2))]
+    rows += [(f"f{k}", "FLAT", 1.0 + (k == 3)) for k in range(9)] + [("f1", "ONE", 5.0), ("f1", "TWO", 1.0), ("f2", "TWO", 4.0), (None, "TWO", 99.0), ("f4", "TWO", None)]
+    made = spark.createDataFrame([(f, m, 2026, v) for f, m, v in rows], "facility_id string, measure_id string, file_year int, value double")
+    for model, limit in ((LoadedModel({"hospital_measures": made}), 2.5), (LoadedModel({"hospital_measures": made}), 0.5), (StarModel.from_folder(spark, sf0001), 2.5)):
+        want = plain_outliers(model.fact_table.collect(), limit)
+        got = {(r.facility_id, r.measure_id, r.value): (r.median, r.spread, r.deviation) for r in measure_outliers(model, limit).collect()}
+        assert got.keys() == want.keys() and got
+        assert all(got[k][2] == w[2] or abs(got[k][2] - w[2]) < 2e-6 for k, w in want.items())
+
+
 # Facilities, codes and lines of this delivery are made up for the test.
 FAULTY = {
     "hospital_directory": [{"provider_number": "10001", "hospital_name": "A"}, {"provider_number": " 010001", "hospital_name": "A2"}, {"provider_number": "  "}],

@@ -465,6 +465,32 @@ def attribute_effects(model, attributes=ATTRIBUTES, name_pattern: str = "%") ->
 
 
 #: Analyses that are answered from every published model.
+def _medians(facts: DataFrame, name: str) -> DataFrame:
+    """``(measure_id, <name>)``: the middle value of each measure, or the mean of the two middle ones.
+
+    Positions come from the distributed sort of :func:`ranked_positions`, so a measure that
+    holds a large share of the facts is spread over many tasks.
+    """
+    middle = F.floor((F.col("group_rows") + 1) / 2)
+    ranked = ranked_positions(facts, "measure_id", "value", "facility_id")
+    return ranked.where(F.col("position").isin(middle, F.floor(F.col("group_rows") / 2) + 1)).groupBy("measure_id").agg(F.avg("value").alias(name))
+
+
+def measure_outliers(model, limit: float = 2.5) -> DataFrame:
+    """Facts that lie more than ``limit`` spreads from their measure's median, with both.
+
+    The spread is the median distance from the median, which outliers don't move. Where it is 0,
+    every other value than the median is listed, without a deviation.
+    """
+    facts = _reported(model.facts()).where("facility_id is not null and measure_id is not null").select("facility_id", "measure_id", "value")
+    centred = facts.join(_medians(facts, "median"), "measure_id")
+    distances = centred.select("facility_id", "measure_id", F.abs(F.col("value") - F.col("median")).alias("value"))
+    deviation = round_half_up(F.try_divide(F.col("value") - F.col("median"), "spread"), 6)
+    found = centred.join(_medians(distances, "spread"), "measure_id").withColumn("deviation", deviation)
+    far = F.when(F.col("spread") == 0, F.col("value") != F.col("median")).otherwise(F.abs("deviation") > limit)
+    return found.where(far).select("facility_id", "measure_id", "value", "median", "spread", "deviation")
+
+
 def successor_candidates(model) -> DataFrame:
     """For each facility that only 2011 has, the 2026-only facility of its state with the most similar name, if any.
 

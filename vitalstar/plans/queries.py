@@ -245,6 +245,11 @@ def measure_correlations(spark, folder):
     return correlations.measure_correlations(_model(spark, folder).fact_table)
 
 
+def measure_outliers(spark, folder, limit: float = 2.5):
+    """Facts far from their measure's median, in units of the median distance from it."""
+    return an.measure_outliers(_model(spark, folder), limit)
+
+
 def successor_candidates(spark, folder):
     """For each facility of 2011 alone, the most similarly named new one in its state."""
     return an.successor_candidates(_model(spark, folder))
