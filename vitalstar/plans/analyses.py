@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from vitalstar.functions.text import ilike_ascii, round_half_up
 from vitalstar.operators.buckets import position_buckets, ranked_positions
+from vitalstar.operators.nearest import nearest_partners
+from vitalstar.operators.redraws import redrawn_sums
 from vitalstar.operators.similar_names import best_matches
 
 STATE_RANKING_MEASURE = "COMPLICATIONS_AND_DEATHS__DTH_30_CARD"
@@ -51,6 +53,8 @@ ERA_CONDITIONS = (
     ("pneumonia", "LEGACY2011_MORTALITY_PNEUMONIA", "COMPLICATIONS_AND_DEATHS__DTH_30_PNEU"),
 )
 
+DISCHARGES_TOPIC = "Readmissions_Reduction_Program"
+DISCHARGES_SUFFIX = "__NUMBER_OF_DISCHARGES"
 INFECTIONS = tuple(f"INF_{k}" for k in range(1, 7))
 ATTRIBUTES = ("state", "county", "hospital_type", "hospital_ownership", "emergency_services")
 
@@ -464,7 +468,6 @@ def attribute_effects(model, attributes=ATTRIBUTES, name_pattern: str = "%") ->
         F.round(1 - F.try_divide((1 - F.col("share")) * (f - 1), f - g), 6).alias("adjusted_share"))
 
 
-#: Analyses that are answered from every published model.
 def _medians(facts: DataFrame, name: str) -> DataFrame:
     """``(measure_id, <name>)``: the middle value of each measure, or the mean of the two middle ones.
 
@@ -503,6 +506,51 @@ def successor_candidates(model) -> DataFrame:
     return best_matches(names).toDF("facility_id", "hospital_name", "successor_id", "successor_name", "similarity")
 
 
+def state_ranking_intervals(model, measure: str = STATE_RANKING_MEASURE, min_entities: int = 5, redraws: int = 2000) -> DataFrame:
+    """The state ranking with the range that holds the middle 90% of each state's ranks, had other facilities been drawn.
+
+    Every redraw takes as many facts of each state as it has, with replacement, and ranks the new means.
+    """
+    ranking = state_ranking_vs_national(model, measure, min_entities).select("state", "hospitals_reporting", "worst_to_best_rank")
+    kept = ranking.select(F.col("state").alias("kept"))
+    facts = _reported(model.facts_for([measure])).select("facility_id", "value").join(_states(model), "facility_id")
+    facts = facts.join(kept, F.col("state").eqNullSafe(F.col("kept")), "left_semi")
+    means = redrawn_sums(facts, "state", "value", "facility_id", redraws).withColumn("mean", round_half_up(F.col("total") / F.col("n"), 2))
+    ranks = means.withColumn("rank", F.rank().over(Window.partitionBy("redraw").orderBy(F.col("mean").desc())))
+    ends = ranks.groupBy(F.col("state").alias("of")).agg(*[
+        F.expr(f"percentile_disc({share}) within group (order by rank)").cast("int").alias(name) for name, share in (("rank_low", 0.05), ("rank_high", 0.95))])
+    return (ranking.join(ends, F.col("state").eqNullSafe(F.col("of")))
+            .select("state", "hospitals_reporting", F.col("worst_to_best_rank").cast("int").alias("worst_to_best_rank"), "rank_low", "rank_high"))
+
+
+def matched_penalty_pairs(model, measures=PENALTY_MEASURES) -> DataFrame:
+    """Each penalised facility beside the unpenalised one of its type that is nearest in size, per measure.
+
+    Size is the number of discharges over all conditions. Of equally near facilities the one with the smallest ID is
+    taken, and one may serve several pairs. Where a key is repeated, the greatest value counts, and a facility with both
+    flags is penalised.
+    """
+    discharges = _reported(model.facts_in_topic(DISCHARGES_TOPIC)).where(F.endswith("measure_id", F.lit(DISCHARGES_SUFFIX)))
+    sizes = discharges.groupBy("facility_id").agg(F.sum("value").alias("size"))
+    flags = (model.payment_reduction_flags.where(F.col("payment_reduction").isin("Yes", "No"))
+             .groupBy("facility_id").agg((F.max("payment_reduction") == "No").alias("unpenalised")))
+    types = model.hospital_dimension.where("hospital_type is not null").select("facility_id", "hospital_type")
+    values = _reported(model.facts_for(measures)).groupBy("facility_id", "measure_id").agg(F.max("value").alias("value"))
+    rows = values.join(sizes.join(flags, "facility_id").join(types, "facility_id"), "facility_id")
+    groups = ["measure_id", "hospital_type"]
+    nearest = nearest_partners(rows, groups, "size", "facility_id", "unpenalised")
+    partners = rows.where("unpenalised").select("measure_id", F.col("facility_id").alias("partner"), F.col("value").alias("partner_value"))
+    return (rows.where("not unpenalised").join(nearest, [*groups, "size"]).join(partners, ["measure_id", "partner"])
+            .select(*groups, "facility_id", "size", "value", F.col("partner").alias("partner_id"), F.col("partner_position").alias("partner_size"), "partner_value"))
+
+
+def matched_penalty_comparison(pairs: DataFrame) -> DataFrame:
+    """Mean infection ratios of both sides of :func:`matched_penalty_pairs`, per measure."""
+    return pairs.groupBy("measure_id").agg(F.count("*").alias("pairs"), round_half_up(F.avg("value"), 3).alias("avg_penalised"),
+                                           round_half_up(F.avg("partner_value"), 3).alias("avg_matched"))
+
+
+#: Analyses that are answered from every published model.
 STANDARD_ANALYSES = {
     "state_ranking_vs_national": state_ranking_vs_national,
     "then_vs_now_change": then_vs_now_change,

@@ -14,7 +14,8 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalstar.operators import correlations
+from vitalstar.operators import correlations, reliability
+from vitalstar.operators.entities import ENTITY_ATTRIBUTES
 from vitalstar.plans import analyses as an
 from vitalstar.plans import audits
 from vitalstar.plans import load, quarantine, restatement
@@ -344,6 +345,16 @@ def era_attribute_changes(spark, folder):
     return audits.era_attribute_changes(_model(spark, folder))
 
 
+def source_reliability(spark, folder, target: str | None = None):
+    """How often each 2026 extract is right on each attribute where extracts overlap; the values that won go to ``target``."""
+    pairs = F.array(*[F.struct(F.lit(a).alias("attribute"), F.col(a).alias("value")) for a in ENTITY_ATTRIBUTES])
+    claims = (_model(spark, folder).entity_candidates.where("facility_id is not null")
+              .select(F.col("facility_id").alias("subject"), F.col("source_topic").alias("source"), F.col("source_rank").alias("rank"), F.inline(pairs))
+              .where("value is not null"))
+    settled = reliability.settle_claims(claims, f"{_target(spark, folder, 'reliability', target)}/{load.new_run_id()}")
+    return settled.withColumnRenamed("source", "source_topic")
+
+
 def late_row_report(spark, folder):
     """Per 2026 extract: first and last arrival and rows later than a day after the first."""
     return audits.late_row_report(RawExtracts(spark, folder))
@@ -359,6 +370,18 @@ def measure_name_search(spark, folder, pattern: str = "%death rate%"):
     return audits.measure_name_search(_model(spark, folder).measure_catalog, pattern)
 
 
+def state_ranking_intervals(spark, folder):
+    """The state ranking with the middle 90% of each state's ranks over redraws of its facilities."""
+    return an.state_ranking_intervals(_model(spark, folder))
+
+
+def matched_penalty_comparison(spark, folder, target: str | None = None):
+    """Infection ratios of penalised facilities and of unpenalised ones of the same type and similar size; all pairs go to ``target``."""
+    path = f"{_target(spark, folder, 'matched-pairs', target)}/{load.new_run_id()}"
+    an.matched_penalty_pairs(_model(spark, folder)).write.parquet(path)
+    return an.matched_penalty_comparison(spark.read.parquet(path))
+
+
 # -- sources and sinks ------------------------------------------------------------
 def raw_extract_scan(spark, folder, table: str = "timely_care"):
     """A raw extract as text with the scan tokens turned into nulls."""
