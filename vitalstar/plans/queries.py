@@ -14,13 +14,13 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalstar.operators import correlations, reliability
+from vitalstar.operators import column_roles, correlations, reliability
 from vitalstar.operators.entities import ENTITY_ATTRIBUTES
 from vitalstar.plans import analyses as an
 from vitalstar.plans import audits
 from vitalstar.plans import load, quarantine, restatement
 from vitalstar.plans.model import RawExtracts, StarModel
-from vitalstar.session import work_folder
+from vitalstar.session import run_jobs, work_folder
 from vitalstar.sources.manifest import (
     LAYOUT_LONG_CODED,
     LAYOUT_LONG_SCORE,
@@ -355,6 +355,20 @@ def source_reliability(spark, folder, target: str | None = None):
     return settled.withColumnRenamed("source", "source_topic")
 
 
+def extract_keys(spark, folder, max_columns: int = 3):
+    """The smallest sets of columns that identify a row, for each extract that has any."""
+    work = work_folder(spark, "extract-keys")
+    extracts = {t: spark.read.parquet(table_path(folder, t)) for t in RAW_EXTRACTS}
+    found = run_jobs({t: (lambda t=t: column_roles.smallest_keys(extracts[t], f"{work}/{t}", max_columns)) for t in RAW_EXTRACTS}, len(RAW_EXTRACTS))
+    rows = [(t, ", ".join(key), len(key)) for t, keys in found.items() for key in keys]
+    return spark.createDataFrame(rows, "source_table string, key_columns string, size int")
+
+
+def joinable_columns(spark, folder, min_share: float = 0.8):
+    """Columns of two extracts by which they can be joined: most values of one occur in the other."""
+    return column_roles.joinable_columns({t: spark.read.parquet(table_path(folder, t)) for t in RAW_EXTRACTS}, min_share)
+
+
 def late_row_report(spark, folder):
     """Per 2026 extract: first and last arrival and rows later than a day after the first."""
     return audits.late_row_report(RawExtracts(spark, folder))
@@ -509,3 +523,12 @@ def watermarked_receipt_counts(spark, folder, target: str | None = None):
     out = target or work_folder(spark, "stream-watermarked")
     watermarked_receipts(spark, _landing(spark, folder), f"{out}/result", f"{out}/_checkpoint")
     return spark.read.parquet(f"{out}/result")
+
+
+def missing_extract_alerts(spark, folder, target: str | None = None):
+    """Facilities that arrived in one 2026 extract but not in another within a day."""
+    from vitalstar.streaming import alerts
+
+    out, landing = target or work_folder(spark, "stream-alerts"), _landing(spark, folder)
+    alerts.track_arrivals(spark, landing, f"{out}/result", f"{out}/_checkpoint")
+    return alerts.missing_extract_alerts(spark, f"{out}/result", [s.spec.source_table for s in landing])
