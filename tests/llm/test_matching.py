@@ -121,3 +121,15 @@ def test_notices_of_fewer_than_five_words(docs):
     assert got == {(0, "proprietary", 1.0, 3), (1, "proprietary", 1.0, 0), (4, "proprietary", 1.0, 4), (4, "CC-BY-4.0", 1.0, 6)}
     only_short = (("a", "All rights reserved."), ("b", "Public domain"), ("c", "?"))
     assert {r.license for r in find_licenses(docs("in the public domain"), only_short).collect()} == {"b"}
+
+
+def test_open_licenses_and_tags(docs):
+    bsd = ("Copyright 2020. All rights reserved. Redistribution and use in source and binary forms, with or without modification, "
+           "are permitted provided that the following conditions are met:")
+    table = docs(bsd, "All rights reserved.", "# SPDX-License-Identifier: Apache-2.0", "// SPDX-License-Identifier: MIT", "SPDX-License-Identifier: GPL-3.0-or-later",
+                 "Licensed under the GPLv3.", "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted.",
+                 "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.")
+    found = find_licenses(table).collect()
+    assert {r.doc_id for r in found if r.overruled} == {0}
+    got = {(r.doc_id, r.license) for r in found if not r.overruled}
+    assert got == {(0, "BSD"), (1, "proprietary"), (2, "Apache-2.0"), (3, "MIT"), (4, "GPL-3.0"), (5, "GPL-3.0"), (6, "ISC"), (7, "ISC")}

@@ -9,15 +9,17 @@ from itertools import product
 from zlib import crc32
 
 import numpy as np
+import pytest
 
 from vitalstar.llm import language_model
+from vitalstar.llm.decontamination import drop_contaminated
 from vitalstar.llm.language_id import language_report
-from vitalstar.llm.pii import _permute, luhn, may_hold_entities, replace_entities, replace_pii
+from vitalstar.llm.pii import MEN, WOMEN, _permute, luhn, may_hold_entities, replace_entities, replace_pii
 from vitalstar.llm.quality_classifier import quality_report
 from vitalstar.llm.quality_rules import js_distance, quality_rules_report
 from vitalstar.llm.recurrent import GatedNetwork
 from vitalstar.llm.scratch import Scratch
-from vitalstar.llm.source_mixing import mix_sources
+from vitalstar.llm.source_mixing import mix_sources, repetition_rates
 from vitalstar.llm.toxicity import TERMS, Lexicon, toxic_matches, toxicity_report
 
 
@@ -196,3 +198,50 @@ def test_rules_for_languages_of_blank_texts(spark, docs):
     assert quality_rules_report(docs("")).first().base_failed
     many = spark.createDataFrame([(k, words.replace("cat", f"c{k}"), f"l{k}", "s", 1) for k in range(230)], table.schema)
     assert {r.distance < 0.2 for r in quality_rules_report(many).collect()} == {True}  # every language has a reference
+
+
+def test_no_two_names_share_a_surrogate():
+    # Invented names: all short ones of a form among which known given names and titles lie.
+    names = [*WOMEN, *MEN, *(a + b + c + d for a in "LMJ" for b in "aeiou" for c in "bcdfgnrst" for d in "aeiou"), "Ng", "Bo", "O'Brien", "O'Bryan"]
+    names = sorted(set(names))
+    new = [replace_entities(f"Mrs {n} Miller", b"vitalstar")[0].split()[1] for n in names]
+    assert len(set(new)) == len(names) and all(a != b for a, b in zip(names, new, strict=True))
+    for text in ("Priya Sharma left.", "Liam O'Brien left.", "My name is Xandra Quill.", "Ich heiße Xandra Quill."):
+        new, counts = replace_entities(text, b"key")
+        assert counts == {"name": 1} and may_hold_entities(text.encode()) and not re.search("Priya|Sharma|Liam|O'Brien|Xandra|Quill", new)
+
+
+def test_account_numbers_keep_valid_check_digits_and_their_grouping():
+    # Public sample account numbers.
+    for iban in ("DE89370400440532013000", "GB82WEST12345698765432", "FR1420041010050500013M02606"):
+        new = replace_entities(f"To {iban}.", b"key")[0][3:-1]
+        assert new != iban and new[:2] == iban[:2] and int("".join(str(int(c, 36)) for c in new[4:] + new[:4])) % 97 == 1
+        grouped = " ".join(iban[k:k + 4] for k in range(0, len(iban), 4))
+        assert replace_entities(f"To {grouped}.", b"key")[0][3:-1].replace(" ", "") == new
+    wrong = [f"DE{k:02d}370400440532013000" for k in range(100)]
+    assert len({replace_entities(w, b"key")[0] for w in wrong}) == 100
+
+
+def test_keys_that_cannot_be_used_are_refused(docs):
+    for key in ("", "k" * 65):
+        with pytest.raises(ValueError):
+            replace_pii(docs("text"), key)
+
+
+def test_stages_leave_columns_of_the_input_alone(spark, docs):
+    # An invented address.
+    own = ["copies", "n_words", "contaminated", "hit_items", "pii_counts", "n_entities", "n_hit", "hit_spans"]
+    table = docs("Write to anna@mail.example.com today", "some other text").selectExpr("*", *[f"'own {c}' {c}" for c in own])
+    benchmark = spark.createDataFrame([("i", "some other text")], "item_id string, text string")
+    for result, rows in ((mix_sources(table), None), (drop_contaminated(table, benchmark), 1), (replace_pii(table, "key", report=False), 2)):
+        got = result.collect()
+        assert result.columns[:len(table.columns)] == table.columns and (rows is None or len(got) == rows)
+        assert all(r[c] == f"own {c}" for r in got for c in own)
+
+
+def test_sources_held_back_miss_their_target(spark):
+    docs = spark.range(1001).selectExpr("id doc_id", "if(id = 0, 'tiny', repeat('long text ', 50)) text", "if(id = 0, 'small', 'big') source")
+    free = {r.source: r for r in repetition_rates(docs).collect()}
+    held = {r.source: r for r in repetition_rates(docs, most=4).collect()}
+    assert free["small"].rate > 100 and free["small"].meets_target and free["big"].meets_target
+    assert held["small"].rate == 4 and not held["small"].meets_target and held["big"].meets_target

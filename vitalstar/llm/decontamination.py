@@ -191,6 +191,7 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without those that benchmark passages make up a twentieth of or more."""
-    found = find_benchmark_passages(docs, benchmark, keep_text=True)
-    return found.where(~F.col("contaminated")).select(*docs.columns)
+    """``docs`` without those that benchmark passages make up a twentieth of or more; all columns stay as they are."""
+    aside = {c: f"{c} of the input" for c in ("n_words", "hit_spans", "hit_items", "n_hit", "contaminated") if c in docs.columns}
+    found = find_benchmark_passages(docs.withColumnsRenamed(aside), benchmark, keep_text=True).where(~F.col("contaminated"))
+    return found.select(*[F.col(aside.get(c, c)).alias(c) for c in docs.columns])

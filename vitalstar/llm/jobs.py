@@ -6,6 +6,8 @@ toxic), ``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding) as
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,8 +30,15 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def surrogate_key(spark: SparkSession) -> str:
-    """The secret from which surrogates are made; set it in the session to keep surrogates from being traced back."""
-    return spark.conf.get("spark.vitalstar.surrogateKey", "vitalstar")
+    """The secret from which surrogates are made: the session's own setting, or else a random one that is set for the session.
+
+    Set it to get the same surrogates in later sessions.
+    """
+    key = spark.conf.get("spark.vitalstar.surrogateKey", None)
+    if key is None:
+        key = secrets.token_hex(32)
+        spark.conf.set("spark.vitalstar.surrogateKey", key)
+    return key
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,6 +26,7 @@ BANDS = 40
 LEAST_CONTAINED = 0.8
 WINDOWS = "array<struct<window: int, begin: int, run: bigint>>"
 
+PROPRIETARY = "proprietary"
 #: Short forms and key sentences of common licenses, by license.
 NOTICES = (
     ("MIT", "Released under the MIT License."),
@@ -47,9 +48,19 @@ NOTICES = (
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("ISC", "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted"),
+    ("GPL-3.0", "Licensed under the GPLv3"),
+    ("GPL-2.0", "Licensed under the GPLv2"),
+    *((name, f"SPDX-License-Identifier: {name}") for name in (
+        "MIT", "Apache-2.0", "GPL-3.0", "GPL-2.0", "AGPL-3.0", "MPL-2.0", "ISC", "CC0-1.0", "CC-BY-4.0", "CC-BY-SA-4.0", "CC-BY-NC-4.0", "Unlicense")),
+    ("BSD", "SPDX-License-Identifier: BSD-3-Clause"),
+    ("BSD", "SPDX-License-Identifier: BSD-2-Clause"),
+    ("LGPL", "SPDX-License-Identifier: LGPL-2.1"),
+    ("LGPL", "SPDX-License-Identifier: LGPL-3.0"),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
-    ("proprietary", "All rights reserved. No part of this publication may be reproduced, distributed, or transmitted in any form or by any means"),
-    ("proprietary", "All rights reserved."),
+    (PROPRIETARY, "All rights reserved. No part of this publication may be reproduced, distributed, or transmitted in any form or by any means"),
+    (PROPRIETARY, "All rights reserved."),
 )
 
 
@@ -103,12 +114,14 @@ def notice_table(spark: SparkSession, notices: tuple[tuple[str, str], ...] = NOT
 
 def find_licenses(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES, id_column: str = "doc_id",
                   text: str = "text") -> DataFrame:
-    """``(<id>, license, notice, contained, word)`` for each license that a whole text has a notice of.
+    """``(<id>, license, notice, contained, word, overruled)`` for each license that a whole text has a notice of.
 
     ``notice`` is the position in ``notices`` of the one that is best contained,
     ``contained`` the share of its shingles found and ``word`` the first word of the
     window where that was. Texts without a notice, null and empty ones have no row, and
     repeated rows count once. A notice of fewer than five words must occur word for word.
+    "All rights reserved" also stands beside open licenses; where a text has one,
+    ``overruled`` is true for its proprietary notice.
     """
     known = notice_table(docs.sparkSession, notices)
     # As many as the notices have; they become literals of the plan.
@@ -148,9 +161,13 @@ def find_licenses(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICE
     wanted = known.select("notice", "license", "window", "n", F.col("shingles").alias("whole"),
                           F.posexplode(_bands(F.col("shingles"))).alias("band", "value"))
     contained = F.size(F.array_intersect("part", "whole")) / F.col("n")
-    return (banded.join(F.broadcast(wanted), ["window", "band", "value"])
+    best = (banded.join(F.broadcast(wanted), ["window", "band", "value"])
             .select("id", "license", "notice", contained.alias("contained"), F.col("begin").alias("word"))
             .where(F.col("contained") >= LEAST_CONTAINED)
-            .groupBy(F.col("id").alias(id_column), "license")
-            .agg(F.min(F.struct((-F.col("contained")).alias("less"), "notice", "word")).alias("best"))
-            .select(id_column, "license", "best.notice", (-F.col("best.less")).alias("contained"), "best.word"))
+            .groupBy("id", "license").agg(F.min(F.struct((-F.col("contained")).alias("less"), "notice", "word")).alias("best")))
+    # A text has at most one row for each known license.
+    every = best.groupBy("id").agg(F.collect_list(F.struct("license", "best")).alias("found"))
+    has_open = F.exists("found", lambda f: f["license"] != PROPRIETARY)
+    return (every.select(F.col("id").alias(id_column), has_open.alias("has open"), F.inline("found"))
+            .select(id_column, "license", "best.notice", (-F.col("best.less")).alias("contained"), "best.word",
+                    (F.col("has open") & (F.col("license") == PROPRIETARY)).alias("overruled")))

@@ -7,6 +7,9 @@ different values never get the same one, without a table of what was seen. Where
 some values of a form are valid, such as card numbers with a right check digit, the
 permutation is applied until it meets one that is equally valid, which keeps it one to one.
 
+Letters and digits alone decide on the surrogate, not the signs between them, so a number
+keeps its surrogate however it is grouped.
+
 Where a text has somebody's full name or title and name, each part of it is replaced
 wherever else it stands in that text, by the same part of the surrogate.
 """
@@ -23,10 +26,12 @@ from pyspark.sql import DataFrame
 from vitalstar.llm.words import with_text_columns
 
 #: Common given names by gender; each is replaced by another of its list.
-WOMEN = ("Alice Amelia Anna Barbara Carmen Charlotte Claire Elena Elizabeth Emily Emma Greta Hannah Helen Isabel Jennifer Julia "
-         "Karen Laura Linda Lucia Maria Marie Mary Monika Nancy Olivia Patricia Paula Petra Sabine Sandra Sarah Sofia Susan Ursula").split()
-MEN = ("Alexander Andreas Antonio Carlos Charles Christopher Daniel David Diego Edward Felix Francisco George Hans James Javier "
-       "Jean John Joseph Juan Klaus Louis Manuel Mark Matthew Michael Miguel Paul Peter Pierre Richard Robert Stefan Thomas Wolfgang William").split()
+WOMEN = ("Aisha Alice Amelia Ananya Anna Barbara Carmen Charlotte Claire Elena Elizabeth Emily Emma Fatima Greta Hannah Helen Ingrid Isabel "
+         "Jennifer Jessica Julia Karen Katarzyna Laura Leila Linda Lucia Maria Marie Mary Mei Monika Nancy Natalia Olivia Patricia Paula Petra "
+         "Priya Sabine Sandra Sarah Sofia Sunita Susan Ursula Yuki").split()
+MEN = ("Ahmed Alexander Andreas Antonio Carlos Charles Christopher Daniel David Diego Dmitri Edward Felix Francisco George Giovanni Hans Hiroshi "
+       "Ibrahim James Javier Jean John Joseph Juan Klaus Liam Louis Manuel Mark Matthew Michael Miguel Mohammed Olaf Patrick Paul Peter Pierre "
+       "Rajesh Richard Robert Sanjay Sergei Stefan Thomas Wei Wolfgang William").split()
 
 #: Letters that stand for each other, by script and case; vowels stay vowels, so that names can still be read.
 ALPHABETS = ("aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "0123456789",
@@ -37,6 +42,9 @@ _PLACE = {c: (a, i) for a in ALPHABETS for i, c in enumerate(a)}
 
 _UPPER = "A-ZÀ-ÖØ-ÞА-ЯΑ-Ω"
 _LETTER = r"[^\W\d_]"
+_TITLES = r"(?:Mr|Mrs|Ms|Miss|Dr|Prof|Herrn?|Frau|Monsieur|Madame|Mme|Señora?|Sra?)\.?"
+#: A name with its parts, as in O'Brien.
+_NAMED = rf"(?:[{_UPPER}]['’])?[{_UPPER}]{_LETTER}+"
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]+@(?:[\w-]+\.)+[^\W\d_]{2,}",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?![\d]|\.\d)",
@@ -50,23 +58,26 @@ PATTERNS = {
              r"|\+\d{1,3}[ .-]?\d{6,12}|0[1-9]\d{7,10}|1?[2-9]\d{2}[2-9]\d{6}|[679]\d{8})(?!\w|\.\d)",
     "secret": r"(?i:(?<=token)|(?<=secret)|(?<=password)|(?<=passwd)|(?<=api_key)|(?<=apikey)|(?<=access_key))"
               r"[\"']?\s*[:=]\s*[\"']?[\w/+-]{8,}",
-    "name": rf"\b(?:(?:Mr|Mrs|Ms|Miss|Dr|Prof|Herrn?|Frau|Monsieur|Madame|Mme|Señora?|Sra?)\.? +(?:[{_UPPER}]{_LETTER}+[ -]){{0,2}}"
-            rf"[{_UPPER}]{_LETTER}+|(?:{'|'.join(WOMEN + MEN)})(?: [{_UPPER}]\.)? [{_UPPER}]{_LETTER}+)\b",
+    # After a title, after a common given name, or where somebody is introduced by full name.
+    "name": rf"\b(?:{_TITLES} +(?:{_NAMED}[ -]){{0,2}}{_NAMED}|(?:{'|'.join(WOMEN + MEN)})(?: [{_UPPER}]\.)? {_NAMED}"
+            rf"|(?:(?<=[Mm]y name is )|(?<=[Ii]ch heiße )|(?<=[Jj]e m'appelle )|(?<=[Mm]e llamo )){_NAMED}(?:[ -]{_NAMED}){{0,2}})\b",
 }
 _FIND = re.compile("|".join(f"(?P<{kind}>{p})" for kind, p in PATTERNS.items() if kind not in ("secret", "name")))
 _FIND_SECRET = re.compile(f"(?P<secret>{PATTERNS['secret']})")
 _FIND_NAME = re.compile(f"(?P<name>{PATTERNS['name']})")
-_CAPITALISED = re.compile(rf"\b[{_UPPER}]{_LETTER}+\b")
+_CAPITALISED = re.compile(rf"\b{_NAMED}\b")
 #: Words of which a text must have one to hold a name, and characters without which it can't hold anything else.
 _NAME_WORDS = frozenset(w.encode() for w in [*WOMEN, *MEN, *"Mr Mrs Ms Miss Dr Prof Herr Herrn Frau Monsieur Madame Mme Sr Sra".split()])
-_SENOR = "Señor".encode()
+#: What comes before a name but has no such word.
+_LEADS = tuple(w.encode() for w in ("Señor", "y name is ", "ch heiße ", "e m'appelle ", "e llamo "))
 _NUMBER_OR_SIGN = re.compile(rb"[0-9@=:]")
 #: All but ASCII letters separates words here, as quotes and dashes beyond ASCII do; a letter beyond it only lets more texts through.
 _TO_SPACE = bytes(c if c < 128 and chr(c).isalpha() else 32 for c in range(256))
 #: Country codes; what follows them is replaced.
 _COUNTRY = re.compile(r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})")
+_GIVEN = frozenset(WOMEN + MEN)
 _HEX = re.compile(r"[0-9a-f]+")
-_TITLE = re.compile(r"(?:Mr|Mrs|Ms|Miss|Dr|Prof|Herrn?|Frau|Monsieur|Madame|Mme|Señora?|Sra?)\.?$")
+_TITLE = re.compile(f"{_TITLES}$")
 
 
 def _permute(places: Sequence[int], sizes: Sequence[int], key: bytes, kind: str) -> list[int]:
@@ -105,9 +116,8 @@ def _same_form(value: str, key: bytes, kind: str) -> str:
     if not at:
         return value
     found = [_PLACE[value[k]] for k in at]
-    form = "".join("." if c in _PLACE else c for c in value)
     out = list(value)
-    for k, (alphabet, _), new in zip(at, found, _permute([p for _, p in found], [len(a) for a, _ in found], key, kind + form), strict=True):
+    for k, (alphabet, _), new in zip(at, found, _permute([p for _, p in found], [len(a) for a, _ in found], key, kind), strict=True):
         out[k] = alphabet[new]
     return "".join(out)
 
@@ -118,9 +128,23 @@ def luhn(digits: str) -> bool:
     return total % 10 == 0
 
 
+def _check_digits(country: str, rest: str) -> str:
+    """The two digits that make an international account number valid."""
+    digits = "".join(str(int(c, 36)) for c in re.sub(r"\W", "", rest) + country)
+    return f"{98 - int(digits + '00') % 97:02d}"
+
+
 def _account(value: str, key: bytes) -> str:
+    """Numbers with right check digits stay right and others wrong, so that none of both meet."""
     if value[0].isalpha():
-        return value[:2] + _same_form(value[2:], key, "account " + value[:2])
+        country, rest = value[:2], value[4:]
+        if value[2:4] == _check_digits(country, rest):
+            rest = _same_form(rest, key, "account " + country)
+            return country + _check_digits(country, rest) + rest
+        while True:
+            value = country + _same_form(value[2:], key, "wrong account " + country)
+            if value[2:4] != _check_digits(country, value[4:]):
+                return value
     valid = luhn(re.sub(r"\D", "", value))
     while True:
         value = _same_form(value, key, "account")
@@ -135,9 +159,17 @@ def _given(name: str, key: bytes) -> str | None:
     return None
 
 
+def _other_name(name: str, key: bytes) -> str:
+    """A name of the same form that is neither a known given name nor a title, as those are the surrogates of others."""
+    while True:
+        name = _same_form(name, key, "name")
+        if name not in _GIVEN and not _TITLE.match(name):
+            return name
+
+
 def _name(value: str, key: bytes) -> str:
     """Titles stay, known given names stay within their gender, other names keep their form."""
-    return "".join(part if not part[:1].isalpha() or _TITLE.match(part) else _given(part, key) or _same_form(part, key, "name")
+    return "".join(part if not part[:1].isalpha() or _TITLE.match(part) else _given(part, key) or _other_name(part, key)
                    for part in re.split(r"([ -]+)", value))
 
 
@@ -195,7 +227,7 @@ def replace_entities(text: str, key: bytes) -> tuple[str, dict[str, int]]:
 
 def may_hold_entities(text: bytes) -> bool:
     """A cheap test that rules out most texts."""
-    return bool(_NUMBER_OR_SIGN.search(text)) or _SENOR in text or not _NAME_WORDS.isdisjoint(text.translate(_TO_SPACE).split())
+    return bool(_NUMBER_OR_SIGN.search(text)) or any(w in text for w in _LEADS) or not _NAME_WORDS.isdisjoint(text.translate(_TO_SPACE).split())
 
 
 def _replacer(key: bytes):
@@ -206,14 +238,21 @@ def _replacer(key: bytes):
     return score
 
 
-def replace_pii(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
+def replace_pii(docs: DataFrame, key: str, text: str = "text", report: bool = True) -> DataFrame:
     """``docs`` with surrogates in ``text``; adds ``pii_counts`` (by kind) and ``n_entities``.
 
-    ``key`` is a secret of at most 64 bytes: with the same one, equal values get equal
+    ``key`` is a secret of 1 to 64 bytes: with the same one, equal values get equal
     surrogates in every table. Null texts stay null. Input columns with the added names
-    are replaced, all others and their order stay.
+    are replaced, all others and their order stay. Without ``report`` nothing is added
+    and every other column stays as it is.
     """
-    out = with_text_columns(docs, "`new text` string, pii_counts map<string, long>, n_entities long",
-                            partial(_replacer, key.encode()), text)
-    kept = [c for c in docs.columns if c not in ("pii_counts", "n_entities")]
-    return out.withColumnRenamed("new text", text).select(*kept, "pii_counts", "n_entities")
+    secret = key.encode()
+    if not 1 <= len(secret) <= 64:
+        raise ValueError("the key for surrogates must have 1 to 64 bytes")
+    added = ("pii_counts", "n_entities")
+    aside = {} if report else {c: f"{c} of the input" for c in added if c in docs.columns}
+    out = with_text_columns(docs.withColumnsRenamed(aside), "`new text` string, pii_counts map<string, long>, n_entities long",
+                            partial(_replacer, secret), text)
+    if not report:
+        return out.drop(*added).withColumnsRenamed({"new text": text, **{v: k for k, v in aside.items()}}).select(*docs.columns)
+    return out.withColumnRenamed("new text", text).select(*[c for c in docs.columns if c not in added], *added)

@@ -44,14 +44,17 @@ def poisson(mean: Column, *key: Column) -> Column:
 
 
 def repetition_rates(docs: DataFrame, weights: Mapping[str, float] | None = None, source: str = "source",
-                     text: str = "text") -> DataFrame:
-    """``(source, n_docs, n_chars, weight, rate)``: how often each source's documents are repeated on average.
+                     text: str = "text", most: float | None = None) -> DataFrame:
+    """``(source, n_docs, n_chars, weight, rate, meets_target)``: how often each source's documents are repeated on average.
 
     ``weights`` are target shares of the characters in the mix and need not add up to
     one; a source without an entry gets none. Without ``weights``, each source is
     weighted by the square root of its size, which lifts small sources and tames a
     dominant one. The mix is as large as the input as far as the weighted sources go.
     Null is a source of its own, named by the key None.
+
+    ``most`` limits the rate, since a small source may else be repeated thousands of times. A source
+    held back by it, or without any text to repeat, doesn't meet its target.
     """
     sizes = docs.groupBy(F.col(source).alias("source")).agg(
         F.count("*").alias("n_docs"), F.coalesce(F.sum(F.length(text)), F.lit(0)).cast("double").alias("n_chars"))
@@ -65,23 +68,26 @@ def repetition_rates(docs: DataFrame, weights: Mapping[str, float] | None = None
     all_chars, all_weight = sizes.agg(F.sum("n_chars"), F.sum(F.when(F.col("n_chars") > 0, F.col("weight")))).first()
     scale = (all_chars or 0.0) / (all_weight or 1.0)
     rate = F.when((F.col("weight") > 0) & (F.col("n_chars") > 0), F.col("weight") / F.col("n_chars") * scale).otherwise(0.0)
-    return sizes.withColumn("rate", rate)
+    held = F.lit(False) if most is None else rate > most
+    meets = (F.col("weight") <= 0) | ((F.col("n_chars") > 0) & ~held)
+    return sizes.withColumns({"meets_target": meets, "rate": F.when(held, most).otherwise(rate)}).select(*sizes.columns, "rate", "meets_target")
 
 
 def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, seed: int = 0, id_column: str = "doc_id",
-                source: str = "source", text: str = "text") -> DataFrame:
+                source: str = "source", text: str = "text", most: float | None = None) -> DataFrame:
     """``docs`` with each row repeated by its source's rate, in a random global order.
 
     Adds ``copy``, counted from 1; an input column of that name is replaced. Rows with
     one ID get the same number of copies. Sources without any text are left out, as no
     number of copies gives them a share. The order is by a hash of ID and copy, range
-    partitioned, so that even a source with most rows is spread over all partitions.
+    partitioned, so that even a source with most rows is spread over all partitions. ``most`` limits the
+    average number of copies, see :func:`repetition_rates`.
     """
-    rates = repetition_rates(docs, weights, source, text).select(F.col("source").alias("rate of"), F.col("rate").alias("mean copies"))
+    rates = repetition_rates(docs, weights, source, text, most).select(F.col("source").alias("rate of"), F.col("rate").alias("mean copies"))
     columns = [c for c in docs.columns if c != "copy"]
     copies = poisson(F.col("mean copies"), F.lit(seed), F.col(id_column))
     return (docs.select(*columns).join(rates, F.col(source).eqNullSafe(F.col("rate of")))
-            .withColumn("copies", copies).where("copies > 0")
-            .select(*columns, F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+            .withColumn("number of copies", copies).where("`number of copies` > 0")
+            .select(*columns, F.explode(F.sequence(F.lit(1), F.col("number of copies"))).alias("copy"))
             .orderBy(F.xxhash64(F.lit(seed + 1), F.col(id_column), F.col("copy")), id_column, "copy"))
 
