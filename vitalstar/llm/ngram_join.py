@@ -144,7 +144,10 @@ def _groups(tokens: DataFrame, scratch: Scratch, name: str) -> DataFrame:
     # Of groups of the same nodes, one is enough.
     kept = (found.groupBy("group").agg(F.count("*").alias("n"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("nodes"))
             .where("n > 1").groupBy("n", "nodes").agg(F.min("group").alias("group")))
-    return scratch.save(found.join(kept, "group", "left_semi"), name)
+    groups = scratch.save(found.join(kept, "group", "left_semi"), name)
+    for part in ("shared", "members", "found"):
+        scratch.drop(f"{name}-{part}")
+    return groups
 
 
 def linked_groups(docs: DataFrame, threshold: int = 85, words: int = SHINGLE_WORDS, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -171,6 +174,7 @@ def linked_groups(docs: DataFrame, threshold: int = 85, words: int = SHINGLE_WOR
     tokens = tokens.join(shared, "token", "left_semi").join(first, "node", "left_semi")
     tokens = scratch.save(_shared_buckets(tokens).join(signed.select("node", "n_shingles").distinct(), "node"), "tokens")
     groups = _groups(tokens.withColumn("group", F.explode(_size_bands(F.col("n_shingles"), threshold))), scratch, "groups")
+    scratch.drop("tokens")
 
     involved = groups.select("node").distinct()
     sets = scratch.save(with_text_columns(texts.join(involved, "node", "left_semi"), "shingles array<long>, prefixes array<array<long>>",
@@ -179,6 +183,7 @@ def linked_groups(docs: DataFrame, threshold: int = 85, words: int = SHINGLE_WOR
         tokens = sets.select("node", _least_shared(F.size("shingles"), k, threshold).alias("least"), F.explode(F.col("prefixes")[k - 1]).alias("token"))
         tokens = scratch.save(_shared_buckets(tokens), f"tokens-{k}")
         groups = _groups(tokens.join(groups.select("group", "node"), "node"), scratch, f"groups-{k}")
+        scratch.drop(f"tokens-{k}")
 
     links = confirmed_links(groups.where("hub <> node").select("hub", "node").distinct(), sets.select("node", "shingles"), threshold, scratch)
     return grouped_documents(signed, links, scratch).withColumnRenamed("node", id_column)
