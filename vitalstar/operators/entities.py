@@ -88,8 +88,10 @@ def clean_directory(raw_directory: DataFrame) -> DataFrame:
     return first_row_per_key(listings, "facility_id", "line_no", list(DIRECTORY_COLUMNS[1:])).select(*DIRECTORY_COLUMNS)
 
 
-def _candidate_rows(spec: SourceSpec, raw: DataFrame) -> DataFrame:
+def candidate_rows(spec: SourceSpec, raw: DataFrame, *keep: str) -> DataFrame:
+    """The entity attributes that each row of a 2026 extract delivers, with the columns ``keep`` as they are."""
     return raw.select(
+        *keep,
         F.lit(spec.topic).alias("source_topic"),
         F.lit(spec.source_rank).cast("int").alias("source_rank"),
         F.col("line_no"),
@@ -105,14 +107,15 @@ def entity_candidates(sources: list[tuple[SourceSpec, DataFrame]]) -> DataFrame:
     candidates come out of one shuffle; values are taken as delivered (scan tokens
     already null), without trimming.
     """
-    rows = union_all([_candidate_rows(spec, raw) for spec, raw in sources])
+    rows = union_all([candidate_rows(spec, raw) for spec, raw in sources])
     firsts = first_row_per_key(rows, ["source_topic", "source_rank", "facility_id"], "line_no", list(ENTITY_ATTRIBUTES))
     return firsts.select("source_topic", "source_rank", "facility_id", *ENTITY_ATTRIBUTES)
 
 
-def completeness_score() -> Column:
-    """How complete a candidate is: one point each for a known address and ZIP code."""
-    return F.col("address").isNotNull().cast("int") + F.col("zip_code").isNotNull().cast("int")
+def completeness_score(candidate: Column | None = None) -> Column:
+    """How complete a candidate (a struct, or else the row) is: one point each for a known address and ZIP code."""
+    address, zip_code = (F.col(c) if candidate is None else candidate[c] for c in ("address", "zip_code"))
+    return address.isNotNull().cast("int") + zip_code.isNotNull().cast("int")
 
 
 def survivors_and_conflicts(candidates: DataFrame) -> DataFrame:
@@ -154,9 +157,13 @@ def hospital_dimension(directory: DataFrame, new_side: DataFrame) -> DataFrame:
         "has_name_conflict",
         F.lit(1).alias("_new"),
     )
-    merged = old.join(new, "facility_id", "full_outer")
-    return merged.select(
-        "facility_id",
+    return merged_eras(old.join(new, "facility_id", "full_outer"))
+
+
+def merged_eras(sides: DataFrame, *keep: str) -> DataFrame:
+    """Dimension rows from both eras' attributes side by side (``old_*`` and ``new_*``), with the columns ``keep`` as they are."""
+    return sides.select(
+        "facility_id", *keep,
         *[F.coalesce(F.col(f"new_{c}"), F.col(f"old_{c}")).alias(c) for c in ENTITY_ATTRIBUTES],
         "hospital_type",
         "hospital_ownership",

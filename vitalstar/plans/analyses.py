@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 
 from vitalstar.functions.text import ilike_ascii, round_half_up
 from vitalstar.operators.buckets import position_buckets, ranked_positions
+from vitalstar.operators.least_squares import least_squares_cuts
 from vitalstar.operators.nearest import nearest_partners
 from vitalstar.operators.redraws import redrawn_sums
 from vitalstar.operators.similar_names import best_matches
+from vitalstar.session import checkpoint_root
 
 STATE_RANKING_MEASURE = "COMPLICATIONS_AND_DEATHS__DTH_30_CARD"
 THEN_MEASURE = "LEGACY2011_MORTALITY_HEART_ATTACK"
@@ -57,6 +59,13 @@ DISCHARGES_TOPIC = "Readmissions_Reduction_Program"
 DISCHARGES_SUFFIX = "__NUMBER_OF_DISCHARGES"
 INFECTIONS = tuple(f"INF_{k}" for k in range(1, 7))
 ATTRIBUTES = ("state", "county", "hospital_type", "hospital_ownership", "emergency_services")
+#: Groups of measures that star ratings weigh equally; in all of them higher is worse.
+RATED_MEASURES = {
+    "deaths": tuple(f"COMPLICATIONS_AND_DEATHS__DTH_30_{c}" for c in ("CARD", "HFAIL", "LUNG", "BRAIN", "PNEU", "BYPASS")),
+    "infections": tuple(f"HAIS__INF_{k}_SIR" for k in range(1, 7)),
+    "readmissions": tuple(f"READMISSIONS_REDUCTION_PROGRAM__RDM_30_{c}_RRP__EXCESS_READMISSION_RATIO"
+                          for c in ("CARD", "HFAIL", "PNEU", "LUNG", "BYPASS", "HIPKNEE")),
+}
 
 
 def _reported(facts: DataFrame) -> DataFrame:
@@ -550,6 +559,29 @@ def matched_penalty_comparison(pairs: DataFrame) -> DataFrame:
                                            round_half_up(F.avg("partner_value"), 3).alias("avg_matched"))
 
 
+def facility_star_ratings(model, groups=RATED_MEASURES, stars: int = 5) -> DataFrame:
+    """Every facility that reports in all ``groups`` of measures, with one to five stars for their mean standard score.
+
+    Higher values are worse. Stars are drawn where the scores themselves fall apart: the squared distances from each
+    star's mean score are within 1% of the least possible sum.
+    """
+    checkpoint_root(model.spark)
+    ids = [m for measures in groups.values() for m in measures]
+    facts = _reported(model.facts_for(ids)).where("facility_id is not null").select("facility_id", "measure_id", "value")
+    # A sum in another order may give equal values a spread just above 0, so their range decides.
+    usual = facts.groupBy("measure_id").agg(
+        F.avg("value").alias("mean"), F.when(F.min("value") < F.max("value"), F.stddev_pop("value")).alias("spread"))
+    standard = F.when(F.col("spread").isNull(), 0.0).otherwise((F.col("value") - F.col("mean")) / F.col("spread"))
+    # One row for each of the given measures, however many facts there are.
+    scored = (facts.join(F.broadcast(usual), "measure_id").withColumn("standard", standard).groupBy("facility_id")
+              .agg(*[F.avg(F.when(F.col("measure_id").isin(*measures), F.col("standard"))).alias(g) for g, measures in groups.items()])
+              .dropna(subset=list(groups)))
+    mean = sum((F.col(g) for g in groups), F.lit(0.0)) / len(groups)
+    scored = scored.withColumn("score", round_half_up(mean, 6)).checkpoint(eager=True)
+    worse = [(F.col("score") >= cut).cast("int") for cut in least_squares_cuts(scored, "score", stars)]
+    return scored.withColumn("stars", (F.lit(stars) - sum(worse, F.lit(0))).cast("int"))
+
+
 #: Analyses that are answered from every published model.
 STANDARD_ANALYSES = {
     "state_ranking_vs_national": state_ranking_vs_national,

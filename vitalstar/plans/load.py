@@ -129,9 +129,14 @@ def write_run(spark: SparkSession, root: str, tables: dict[str, DataFrame], repo
     run_jobs({name: (lambda name=name: write(name)) for name in MODEL_TABLES})
     for name, df in (reports or {}).items():
         df.write.mode("error").parquet(f"{run_dir}/_reports/{name}")
+    announce(spark, root, run_id)
+    return run_id
+
+
+def announce(spark: SparkSession, root: str, run_id: str) -> None:
+    """Make a run that is written in full visible to readers."""
     record = spark.createDataFrame([(run_id, _dt.datetime.now(_dt.timezone.utc).isoformat())], "run_id string, published_at string")
     record.coalesce(1).write.mode("append").json(f"{root.rstrip('/')}/published")
-    return run_id
 
 
 def latest_run(spark: SparkSession, root: str) -> str | None:

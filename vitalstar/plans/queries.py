@@ -18,7 +18,7 @@ from vitalstar.operators import column_roles, correlations, reliability
 from vitalstar.operators.entities import ENTITY_ATTRIBUTES
 from vitalstar.plans import analyses as an
 from vitalstar.plans import audits
-from vitalstar.plans import load, quarantine, restatement
+from vitalstar.plans import history, load, quarantine, restatement
 from vitalstar.plans.model import RawExtracts, StarModel
 from vitalstar.session import run_jobs, work_folder
 from vitalstar.sources.manifest import (
@@ -256,6 +256,11 @@ def successor_candidates(spark, folder):
     return an.successor_candidates(_model(spark, folder))
 
 
+def facility_star_ratings(spark, folder):
+    """One to five stars per facility for deaths, infections and readmissions together."""
+    return an.facility_star_ratings(_model(spark, folder))
+
+
 # -- audits -----------------------------------------------------------------------
 def primary_key_violations(spark, folder):
     """Key values held by more than one row in the would-be model tables."""
@@ -426,6 +431,11 @@ def late_row_restatement(spark, folder, target: str | None = None):
     return restatement.late_row_restatement(RawExtracts(spark, folder), _target(spark, folder, "restatement", target))
 
 
+def hospital_history(spark, folder, target: str | None = None):
+    """Publish every state that the hospital dimension had while the 2026 extracts arrived, with the period of each."""
+    return history.publish_history(_model(spark, folder), _target(spark, folder, "history", target))
+
+
 def publish_and_analyse(spark, folder, target: str | None = None):
     """Publish the model under ``target`` and answer the standard analyses from the published tables."""
     return load.publish_and_analyse(_model(spark, folder), _target(spark, folder, "star", target))
