@@ -81,6 +81,28 @@ def test_topic_refresh_replaces_only_its_topic(spark, sf0001):
     assert as_set(first.fact_table) == as_set(second.fact_table)
 
 
+def test_refreshes_write_only_their_topic_and_keep_older_runs(spark):
+    def delivery(score, *codes):
+        care = [{"line_no": n, "facility_id": "1", "measure_id": c, "score": score} for n, c in enumerate(codes)]
+        return write_delivery(spark, {"timely_care": care, "spending_scores": [{"line_no": 1, "facility_id": "1", "measure_id": "SP-1", "score": score}]})
+
+    def values(run_id):
+        facts = load.read_published(spark, root, run_id).fact_table.where("value is not null").collect()
+        return {r.measure_id.split("__")[1]: r.value for r in facts}
+    root = tempfile.mkdtemp(prefix="load-")
+    load.build_star_schema(StarModel.from_folder(spark, delivery("1", "OP-1", "OP-2")), root)
+    runs = [load.latest_run(spark, root)]
+    topics = {s.source_table: s.topic for s in RawExtracts(spark, delivery("1", "OP-1")).specs}
+    for score, table, codes in (("2", "timely_care", ["OP-2", "OP-3"]), ("3", "spending_scores", ["OP-1"]), ("4", "timely_care", ["OP-1"])):
+        load.topic_refresh(root, RawExtracts(spark, delivery(score, *codes)), topics[table])
+        runs.append(load.latest_run(spark, root))
+        written = spark.read.parquet(f"{root}/runs/{runs[-1]}/hospital_measures").select("measure_id").distinct().collect()
+        assert len({r[0].split("__")[0] for r in written}) == 1
+    assert [values(r) for r in runs] == [
+        {"OP_1": 1, "OP_2": 1, "SP_1": 1}, {"OP_2": 2, "OP_3": 2, "SP_1": 1}, {"OP_2": 2, "OP_3": 2, "SP_1": 3}, {"OP_1": 4, "SP_1": 3}]
+    assert len(load.fact_runs(spark, root, runs[-1])) == 3
+
+
 def test_failed_load_lists_every_violation(spark):
     bad = write_delivery(spark, {"timely_care": [
         {"line_no": 2 * k + n, "facility_id": str(k), "measure_id": code, "score": "1"}

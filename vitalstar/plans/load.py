@@ -13,7 +13,8 @@ Layout under a load root::
 A run is visible only once its record is appended to ``published``, which happens
 after all four tables are written, so readers never see a mix of old and new
 tables; a failed or stopped run leaves the previous publication in place, and a
-rerun simply writes a new run.
+rerun simply writes a new run. The record of a topic's refresh names the earlier runs
+whose facts it shares, so those folders must be kept as long as it is read.
 """
 
 from __future__ import annotations
@@ -48,6 +49,11 @@ TABLE_TYPES = {
 }
 
 
+#: A publish record. ``facts`` lists the runs that the facts come from: those of ``topic`` alone or, where that is
+#: null, of all topics, without the measures that later runs ``replaced``. Null stands for the run's own facts.
+RECORD_SCHEMA = "run_id string, published_at string, facts array<struct<run_id string, topic string, replaced array<string>>>"
+
+
 class LoadValidationError(RuntimeError):
     """The model failed a key, reference or required-column check; nothing was published."""
 
@@ -115,8 +121,12 @@ def new_run_id() -> str:
     return f"{now}-{uuid.uuid4().hex[:8]}"
 
 
-def write_run(spark: SparkSession, root: str, tables: dict[str, DataFrame], reports: dict[str, DataFrame] | None = None) -> str:
-    """Write the four tables and any reports to a new run folder, then publish it; return the run ID."""
+def write_run(spark: SparkSession, root: str, tables: dict[str, DataFrame], reports: dict[str, DataFrame] | None = None,
+              topic: str | None = None, shared: list[tuple] = ()) -> str:
+    """Write the four tables and any reports to a new run folder, then publish it; return the run ID.
+
+    If the facts are those of one ``topic``, ``shared`` lists the runs that have the others.
+    """
     run_id = new_run_id()
     run_dir = f"{root.rstrip('/')}/runs/{run_id}"
     def write(name: str) -> None:
@@ -129,20 +139,37 @@ def write_run(spark: SparkSession, root: str, tables: dict[str, DataFrame], repo
     run_jobs({name: (lambda name=name: write(name)) for name in MODEL_TABLES})
     for name, df in (reports or {}).items():
         df.write.mode("error").parquet(f"{run_dir}/_reports/{name}")
-    announce(spark, root, run_id)
+    announce(spark, root, run_id, [*shared, (run_id, topic, [])] if topic else None)
     return run_id
 
 
-def announce(spark: SparkSession, root: str, run_id: str) -> None:
+def announce(spark: SparkSession, root: str, run_id: str, facts: list[tuple] | None = None) -> None:
     """Make a run that is written in full visible to readers."""
-    record = spark.createDataFrame([(run_id, _dt.datetime.now(_dt.timezone.utc).isoformat())], "run_id string, published_at string")
+    record = spark.createDataFrame([(run_id, _dt.datetime.now(_dt.timezone.utc).isoformat(), facts)], RECORD_SCHEMA)
     record.coalesce(1).write.mode("append").json(f"{root.rstrip('/')}/published")
 
 
+def _records(spark: SparkSession, root: str) -> DataFrame | None:
+    return read_if_present(lambda: spark.read.schema(RECORD_SCHEMA).json(f"{root.rstrip('/')}/published"))
+
+
+def fact_runs(spark: SparkSession, root: str, run_id: str) -> list[tuple]:
+    """``(run_id, topic, replaced)`` of every run that holds facts of a published one."""
+    records = _records(spark, root)
+    row = None if records is None else records.where(F.col("run_id") == run_id).select("facts").first()
+    return [tuple(r) for r in row[0]] if row and row[0] else [(run_id, None, [])]
+
+
+def _published_facts(spark: SparkSession, root: str, run_id: str) -> DataFrame:
+    def part(run: str, _topic: str | None, replaced: list[str]) -> DataFrame:
+        facts = spark.read.schema(FACT_SCHEMA).parquet(f"{root.rstrip('/')}/runs/{run}/hospital_measures")
+        return typed("hospital_measures", facts.where(~F.col("measure_id").isin(replaced)) if replaced else facts)
+    return union_all([part(*run) for run in fact_runs(spark, root, run_id)])
+
+
 def latest_run(spark: SparkSession, root: str) -> str | None:
     """The most recent published run ID under a load root, or None."""
-    reader = spark.read.schema("run_id string, published_at string")
-    records = read_if_present(lambda: reader.json(f"{root.rstrip('/')}/published"))
+    records = _records(spark, root)
     if records is None:
         return None
     row = records.agg(F.max("run_id")).first()
@@ -155,7 +182,8 @@ def read_published(spark: SparkSession, root: str, run_id: str | None = None) ->
     if run_id is None:
         raise FileNotFoundError(f"no published load under {root}")
     run_dir = f"{root.rstrip('/')}/runs/{run_id}"
-    tables = {name: typed(name, spark.read.parquet(f"{run_dir}/{name}")) for name in MODEL_TABLES}
+    tables = {name: typed(name, spark.read.parquet(f"{run_dir}/{name}")) for name in MODEL_TABLES if name != "hospital_measures"}
+    tables["hospital_measures"] = _published_facts(spark, root, run_id)
     return LoadedModel(tables)
 
 
@@ -243,19 +271,20 @@ def export_clean_csv(model, out_dir: str) -> DataFrame:
 def topic_refresh(model_root: str, extracts, topic: str) -> DataFrame:
     """Replace one topic's facts and catalog rows in the published model and publish the result.
 
-    Facts and catalog rows of other topics are carried over unchanged. The entity
+    Facts of other topics are shared with the runs that wrote them: only this topic's are
+    written and checked. Catalog rows of other topics are carried over unchanged. The entity
     dimension is taken anew from the extracts, as they may hold facilities that the model
     lacks; facilities that only the model has stay. Payment flags are replaced with the
-    topic that delivers them. The refreshed model passes the same gate as a full load.
+    topic that delivers them. What is new passes the same gate as a full load; since no facility and
+    no other topic's measure goes, shared facts keep what they refer to.
     Returns the fact and catalog rows of the topic before and after.
     """
     spark = extracts.spark
-    current = read_published(spark, model_root)
+    base = latest_run(spark, model_root)
+    current = read_published(spark, model_root, base)
     spec = extracts.spec(topic)
     raw = extracts.table(spec.source_table)
-    old_ids = current.measure_catalog.where(F.col("topic") == topic).select("measure_id")
-    facts = current.fact_table.join(old_ids, "measure_id", "left_anti").select(*TABLE_COLUMNS["hospital_measures"])
-    facts = facts.unionByName(typed("hospital_measures", source_facts(spec, raw)))
+    old_ids = [r[0] for r in current.measure_catalog.where(F.col("topic") == topic).select("measure_id").collect()]
     catalog = current.measure_catalog.where(F.col("topic") != topic).unionByName(typed("measures", source_catalog(spec, raw)))
     before = _topic_counts(current, topic, "before")
     before_rows = before.collect()
@@ -266,11 +295,13 @@ def topic_refresh(model_root: str, extracts, topic: str) -> DataFrame:
     refreshed = LoadedModel({
         "hospitals": hospitals.unionByName(typed("hospitals", gone)),
         "measures": catalog,
-        "hospital_measures": facts,
+        "hospital_measures": source_facts(spec, raw),
         "hac_payment_reduction": fresh.payment_reduction_flags if has_flags else current.payment_reduction_flags,
     })
     tables = validated_tables(refreshed)
-    run_id = write_run(spark, model_root, tables)
+    shared = [(run, only, sorted({*replaced, *old_ids}) if only is None else replaced)
+              for run, only, replaced in fact_runs(spark, model_root, base) if only != topic]
+    run_id = write_run(spark, model_root, tables, topic=topic, shared=shared)
     after = _topic_counts(read_published(spark, model_root, run_id), topic, "after")
     return spark.createDataFrame(before_rows, before.schema).unionByName(after)
 
