@@ -68,11 +68,14 @@ def _pairs_beside_hub(stars: DataFrame, threshold: int, scratch: Scratch) -> Dat
     open_hubs = (stars.groupBy("hub").agg(F.count("*").alias("nodes"), F.min("linked").alias("all_linked"))
                  .where("nodes > 1 and not all_linked").select("hub", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")))
     each = (stars.withColumn("salt", F.pmod(F.hash("node"), F.lit(SALTS))).join(open_hubs, ["hub", "salt"], "left_semi")
-            .select("hub", "node", "v", "n", "linked", (F.col("v") - common + 1).alias("first_few"), F.explode("differences").alias("difference")))
-    held = each.groupBy("hub", "difference").agg(F.count("*").alias("nodes")).where("nodes > 1")
-    # Differences that no other node has come first in the order, and need not be written down.
-    ordered = (each.join(held, ["hub", "difference"]).groupBy("hub", "node", "v", "n", "linked", "first_few")
-               .agg(F.array_sort(F.collect_list(F.struct("nodes", "difference"))).alias("held")))
+            .select("hub", "node", "linked", F.explode("differences").alias("difference")))
+    held = (each.groupBy("hub", "difference").agg(F.count("*").alias("nodes"), F.min("linked").alias("all_linked"))
+            .where("nodes > 1 and not all_linked").select("hub", "difference", "nodes"))
+    # Differences that no other node has, or only nodes linked with the hub, pair nobody. They come first in the
+    # order, and need not be written down.
+    sizes = stars.select("hub", "node", "v", "n", "linked", (F.col("v") - common + 1).alias("first_few"))
+    ordered = (each.select("hub", "node", "difference").join(held, ["hub", "difference"]).groupBy("hub", "node")
+               .agg(F.array_sort(F.collect_list(F.struct("nodes", "difference"))).alias("held")).join(sizes, ["hub", "node"]))
     rows = (ordered.select("hub", "node", "v", "n", "linked", "first_few", (F.col("v") - F.size("held")).alias("alone"),
                            F.posexplode("held").alias("k", "held"))
             .select("hub", "node", "v", "n", "linked", "first_few", (F.col("alone") + F.col("k")).alias("at"), "held.difference")
@@ -101,7 +104,9 @@ def confirmed_links(stars: DataFrame, sets: DataFrame, threshold: int, scratch:
         (F.size("set_a") + F.size("set_b") - 2 * F.col("both")).alias("v"),
         F.when(F.col("crowded"), F.concat(F.array_except("set_b", "set_a"), F.array_except("set_a", "set_b"))).alias("differences")), "compared")
     beside = _compared(_pairs_beside_hub(compared, threshold, scratch), sets, threshold)
-    return compared.where("linked").select("hub", "node").union(beside.where("linked").select("a", "b"))
+    links = scratch.save(compared.where("linked").select("hub", "node").union(beside.where("linked").select("a", "b")), "links")
+    scratch.drop("compared", "differences")
+    return links
 
 
 def grouped_documents(signed: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
@@ -110,7 +115,7 @@ def grouped_documents(signed: DataFrame, links: DataFrame, scratch: Scratch) ->
     ``signed`` has ``(node, n_shingles, set_key)``; documents with equal keys have equal sets,
     and ``links`` connects the smallest node of each. Documents without shingles are alone.
     """
-    found = connected_components(scratch.save(links, "links"), scratch)
+    found = connected_components(links, scratch)
     # Written first, so that the join below can split the rows of a text with very many copies.
     placed = scratch.save(signed.groupBy("set_key").agg(F.min("node").alias("node")).join(found, "node", "left")
                           .select("set_key", F.coalesce("component", "node").alias("component")), "placed")

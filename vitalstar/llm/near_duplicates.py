@@ -100,7 +100,9 @@ def near_duplicate_groups(docs: DataFrame, threshold: int = 85, id_column: str =
     involved = stars.select("node").union(stars.select("hub")).distinct()
     sets = scratch.save(with_text_columns(texts.join(involved, "node", "left_semi"), "shingles array<long>",
                                           _shingle_sets), "sets")
-    grouped = grouped_documents(signed, confirmed_links(stars, sets, threshold, scratch), scratch)
+    links = confirmed_links(stars, sets, threshold, scratch)
+    scratch.drop("sets", "values", "keys", "members", "hub-pairs")
+    grouped = grouped_documents(signed, links, scratch)
     return (grouped.select(F.col("node").alias(id_column), "n_shingles", "component_id")
             .withColumn("kept", F.col(id_column) == F.col("component_id")))
 

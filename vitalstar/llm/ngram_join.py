@@ -186,4 +186,5 @@ def linked_groups(docs: DataFrame, threshold: int = 85, words: int = SHINGLE_WOR
         scratch.drop(f"tokens-{k}")
 
     links = confirmed_links(groups.where("hub <> node").select("hub", "node").distinct(), sets.select("node", "shingles"), threshold, scratch)
+    scratch.drop("sets")
     return grouped_documents(signed, links, scratch).withColumnRenamed("node", id_column)
