@@ -115,6 +115,15 @@ def test_failed_load_lists_every_violation(spark):
     assert f"duplicate keys in hospital_measures: {listed.count()}" in str(err.value)
 
 
+def test_validated_facts_are_stored_in_the_order_of_their_key(spark, sf0001):
+    facts = load.validated_tables(StarModel.from_folder(spark, sf0001))["hospital_measures"]
+    assert facts.inputFiles() and facts.columns == list(load.TABLE_COLUMNS["hospital_measures"])
+    assert facts.select("measure_id").where("measure_id is null").count() == 0
+    for path in facts.inputFiles():
+        keys = [tuple(r) for r in spark.read.parquet(path).select(*load.FACT_ORDER).toLocalIterator()]
+        assert keys == sorted(keys)
+
+
 def test_refresh_takes_in_new_facilities(spark):
     def care(*ids):
         return {"timely_care": [{"line_no": n, "facility_id": i, "measure_id": "OP-1", "score": "1"} for n, i in enumerate(ids)]}

@@ -30,7 +30,7 @@ from vitalstar.operators.reshape import CATALOG_SCHEMA, FACT_SCHEMA, source_cata
 from vitalstar.plans import audits
 from vitalstar.plans.analyses import STANDARD_ANALYSES
 from vitalstar.plans.model import DIRECTORY_TABLE, MODEL_TABLES, LoadedModel, RawExtracts, StarModel
-from vitalstar.session import checkpoint_root, read_if_present, run_jobs, work_folder
+from vitalstar.session import read_if_present, run_jobs, stored, work_folder
 from vitalstar.sources.manifest import LAYOUT_WIDE_DISCOVERED, SourceSpec
 from vitalstar.sources.raw import stage_csv, table_path, write_csv
 
@@ -49,6 +49,9 @@ TABLE_TYPES = {
 }
 
 
+#: The key of a fact, measure first, so that the facts of a measure lie together.
+FACT_ORDER = ("measure_id", "facility_id")
+
 #: A publish record. ``facts`` lists the runs that the facts come from: those of ``topic`` alone or, where that is
 #: null, of all topics, without the measures that later runs ``replaced``. Null stands for the run's own facts.
 RECORD_SCHEMA = "run_id string, published_at string, facts array<struct<run_id string, topic string, replaced array<string>>>"
@@ -90,18 +93,26 @@ def validate(tables: dict[str, DataFrame]) -> None:
 
 
 def validated_tables(model) -> dict[str, DataFrame]:
-    """The four typed model tables, checkpointed, after they pass validation.
+    """The four typed model tables, stored, after they pass validation.
 
-    Checkpointing computes each table once into the session's checkpoint folder
-    (not the load location), so validation and the later writes read the same
-    rows, the long lineage is cut, and a lost executor does not recompute the
-    model from the extracts.
+    Each table is computed once into the shared work folder (not the load location), so
+    validation and the later writes read the same rows, and a lost executor does not
+    recompute the model from the extracts. Facts are stored in the order of their key,
+    in which they are also published.
     """
-    checkpoint_root(model.spark)
-    typed_tables = {name: typed(name, df) for name, df in model.tables().items()}
-    tables = run_jobs({name: (lambda df=df: df.checkpoint(eager=True)) for name, df in typed_tables.items()})
+    tables = {name: typed(name, df) for name, df in model.tables().items()}
+    tables["hospital_measures"] = audits.laid_out_by_key(tables["hospital_measures"], FACT_ORDER)
+    tables = run_jobs({name: (lambda name=name, df=df: stored(df, f"load-{name}")) for name, df in tables.items()})
     validate(tables)
-    return tables
+    return {name: df.drop(audits.REPEATED) for name, df in tables.items()}
+
+
+def write_by_year(facts: DataFrame, path: str) -> None:
+    """Write stored facts as they lie, partitioned by ``file_year``. Each year is copied by itself, which needs no sort."""
+    years = [r[0] for r in facts.select("file_year").distinct().collect()]
+    if not years:
+        facts.write.parquet(path)
+    run_jobs({y: (lambda y=y: facts.where(F.col("file_year") == y).drop("file_year").write.parquet(f"{path}/file_year={y}")) for y in years})
 
 
 def sorted_facts(facts: DataFrame) -> DataFrame:
@@ -132,7 +143,7 @@ def write_run(spark: SparkSession, root: str, tables: dict[str, DataFrame], repo
     def write(name: str) -> None:
         df = tables[name]
         if name == "hospital_measures":
-            sorted_facts(df).write.mode("error").partitionBy("file_year").parquet(f"{run_dir}/{name}")
+            write_by_year(df, f"{run_dir}/{name}")
         else:
             df.write.mode("error").parquet(f"{run_dir}/{name}")
 
