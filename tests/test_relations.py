@@ -14,7 +14,7 @@ from vitalstar.operators.correlations import measure_correlations
 from vitalstar.operators.similar_names import best_matches
 from vitalstar.plans import load, queries, quarantine
 from vitalstar.plans.analyses import measure_outliers
-from vitalstar.plans.model import LoadedModel, StarModel
+from vitalstar.plans.model import LoadedModel, RawExtracts, StarModel
 
 
 def plain_successors(rows):
@@ -141,6 +141,17 @@ FAULTY = {
 }
 
 
+def test_settled_rows_are_not_moved_again(spark, capsys):
+    row = {"line_no": 1, "received_at": DROP, "facility_id": "1", "measure_id": "OP-1", "score": "1"}
+    # A row sent twice, and two different ones that claim the same line.
+    care = [row, row, {**row, "line_no": 2, "measure_id": "OP-2"}, {**row, "line_no": 2, "measure_id": "OP-3"}]
+    settled = quarantine.settle_extracts(RawExtracts(spark, write_delivery(spark, {"timely_care": care})))
+    assert sorted(r.measure_id for r in settled.table("timely_care").collect()) == ["OP-1", "OP-2", "OP-3"]
+    capsys.readouterr()
+    StarModel(settled).fact_table.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 def test_outcomes_and_quarantine(spark, tmp_path):
     folder, root = write_delivery(spark, FAULTY), str(tmp_path / "star")
     got = {(r.source_table, r.outcome): r.rows for r in queries.load_with_quarantine(spark, folder, root).collect()}

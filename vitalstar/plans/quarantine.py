@@ -16,7 +16,7 @@ from vitalstar.functions.text import canonical_id, null_scan_tokens, slugify
 from vitalstar.operators.reshape import union_all
 from vitalstar.plans import load
 from vitalstar.plans.model import RawExtracts, StarModel
-from vitalstar.session import run_jobs, work_folder
+from vitalstar.session import run_jobs, stored, work_folder
 from vitalstar.sources.manifest import LAYOUT_WIDE_DECLARED
 from vitalstar.sources.raw import null_tokens_in_text
 
@@ -29,6 +29,8 @@ DIRECTORY_ID = "provider_number"
 class SettledExtracts(RawExtracts):
     """The loaded rows of extracts that were written with an outcome for each row."""
 
+    may_repeat_rows = False
+
     def unscanned(self, name: str) -> DataFrame:
         return self.with_outcomes(name).where(F.col("outcome") == LOADED).drop("outcome")
 
@@ -41,6 +43,13 @@ class SettledExtracts(RawExtracts):
         return self.spark.read.parquet(self.path(name))
 
 
+def distinct_lines(rows: DataFrame) -> DataFrame:
+    """The distinct ``rows``. Only those whose line number occurs again are compared, so the others aren't moved."""
+    again = stored(rows.groupBy(F.col("line_no").alias("_line")).agg(F.count("*").alias("n")).where("n > 1").select("_line"), "repeated-lines")
+    is_again = F.col("line_no").eqNullSafe(F.col("_line"))
+    return rows.join(again, is_again, "left_anti").union(rows.join(again, is_again, "left_semi").distinct())
+
+
 def row_outcomes(rows: DataFrame, id_column: str, code_column: str | None, unique: bool = True) -> DataFrame:
     """The distinct ``rows`` of an extract with their ``outcome``, as far as the extract alone decides it.
 
@@ -49,11 +58,14 @@ def row_outcomes(rows: DataFrame, id_column: str, code_column: str | None, uniqu
     def cell(name: str):
         return null_scan_tokens(F.col(name))
     code = slugify(cell(code_column)) if code_column else F.lit("-")
-    keyed = rows.distinct().select("*", canonical_id(cell(id_column)).alias("_facility"), code.alias("_code"))
+    keyed = distinct_lines(rows).select("*", canonical_id(cell(id_column)).alias("_facility"), code.alias("_code"))
     faulty = (F.when(F.col("_facility").isNull(), "no_facility").when(F.coalesce("_code", F.lit("")) == "", "no_code"))
     keyed = keyed.withColumn("outcome", faulty)
     if unique:
-        first = keyed.where("outcome is null").groupBy("_facility", "_code").agg(F.min("line_no").alias("_first"))
+        # Few keys have several lines; copies of a line don't matter here.
+        lines = rows.select("line_no", canonical_id(cell(id_column)).alias("_facility"), code.alias("_code")).where("_facility is not null and _code != ''")
+        first = stored(lines.groupBy("_facility", "_code").agg(F.min("line_no").alias("_first"), F.max("line_no").alias("_last"))
+                       .where("_first < _last").drop("_last"), "repeated-keys")
         keyed = keyed.join(first, ["_facility", "_code"], "left")
         keyed = keyed.withColumn("outcome", F.coalesce("outcome", F.when(F.col("line_no") > F.col("_first"), "repeated_key")))
     return keyed.select(*rows.columns, F.coalesce("outcome", F.lit(LOADED)).alias("outcome"))
