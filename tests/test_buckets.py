@@ -5,7 +5,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from vitalstar.operators.buckets import bucket_of_position, position_buckets
+from vitalstar.operators.buckets import bucket_of_position, position_buckets, ranked_positions
 
 
 def brute_ntile(values, n):
@@ -58,3 +58,13 @@ def test_hot_group_with_ties_matches_window(spark):
     a = sorted((tuple(r) for r in ours.select("g", "v", "k", "position", "bucket").collect()), key=key)
     b = sorted((tuple(r) for r in ref.collect()), key=key)
     assert a == b
+
+
+def test_few_groups_leave_numbered_rows_in_place(spark, capsys):
+    rows = spark.range(1000).select((F.col("id") % 3).cast("string").alias("g"), F.col("id").cast("double").alias("v"), F.col("id").alias("k"))
+    ranked = ranked_positions(rows, "g", "v", "k")
+    capsys.readouterr()
+    ranked.explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    assert {r.k: r.position for r in ranked.where("g = '0'").collect()} == {k: n + 1 for n, k in enumerate(range(999, -1, -3))}

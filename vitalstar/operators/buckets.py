@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitalstar.session import checkpoint_root
+from vitalstar.session import stored
 
 _LOCAL_BITS = 33  # monotonically_increasing_id() keeps the row index in the low 33 bits
 
@@ -35,21 +35,18 @@ def bucket_of_position(position: Column, total: Column, n: int) -> Column:
 def ranked_positions(df: DataFrame, group: str, value: str, key: str, partitions: int | None = None) -> DataFrame:
     """Add ``position`` (1-based, by value descending then key ascending) and ``group_rows`` per group.
 
-    The numbered rows are checkpointed to the session's checkpoint folder, so the
-    counts and the rows they are joined back to come from one fixed assignment of
-    rows to partitions, and a lost executor does not force a re-sort.
+    The numbered rows are stored in the shared work folder, so the counts and the
+    rows they are joined back to come from one fixed assignment of rows to
+    partitions, and a lost executor does not force a re-sort.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(group).asc_nulls_first(), F.col(value).desc_nulls_last(), F.col(key).asc_nulls_first()]
-    numbered = (
+    numbered = stored(
         df.repartitionByRange(partitions, *order)
         .sortWithinPartitions(*order)
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
+        .withColumn("_mid", F.monotonically_increasing_id()), "positions")
     numbered = numbered.withColumn("_part", F.shiftright(F.col("_mid"), _LOCAL_BITS))
     per_part = numbered.groupBy(group, "_part").agg(
         F.count(F.lit(1)).alias("_rows"), F.min("_mid").alias("_first_mid")
@@ -63,7 +60,9 @@ def ranked_positions(df: DataFrame, group: str, value: str, key: str, partitions
         F.sum("_rows").over(Window.partitionBy(group)).alias("group_rows"),
     )
     # At most (partitions + groups - 1) rows: each range partition holds one contiguous
-    # key range. The groups are the caller's choice, so the planner decides on a broadcast.
+    # key range. They are stored, so that the planner knows whether they are few enough for a
+    # broadcast, which leaves the rows where they are.
+    offsets = stored(offsets, "offsets")
     cond = numbered[group].eqNullSafe(offsets["_g"]) & (numbered["_part"] == offsets["_p"])
     joined = numbered.join(offsets, cond, "inner")
     position = F.col("_before") + (F.col("_mid") - F.col("_first_mid")) + 1
