@@ -6,10 +6,11 @@ import re
 from pyspark.sql import functions as F
 
 from vitalstar.llm.decontamination import contamination_report, digest, drop_contaminated, find_benchmark_passages
-from vitalstar.llm import decontamination
+from vitalstar.llm import decontamination, ngram_join
 from vitalstar.llm.license_scan import find_licenses
 from vitalstar.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from vitalstar.llm.ngram_join import linked_groups
+from vitalstar.llm.scratch import Scratch
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -91,6 +92,37 @@ def test_ngram_join_matches_brute_force(docs):
     assert linked_groups(table.limit(0)).count() == 0
 
 
+def test_ngram_join_makes_full_sets_only_where_links_are_possible(docs, monkeypatch):
+    rng = random.Random(5)
+    texts = []
+    for _ in range(6):  # pairs with seven tenths of their words in common
+        shared = prose(rng, 210, 10**6)
+        texts += [f"{shared} {prose(rng, 90, 10**6)}" for _ in range(2)]
+    texts += [texts[0] + " and more", prose(rng, 300, 10**6)]
+    made, save = {}, Scratch.save
+
+    def counted(self, df, name):
+        made[name] = save(self, df, name)
+        if name == "sets":
+            made["nodes"] = {r.node for r in made[name].collect()}
+        return made[name]
+
+    monkeypatch.setattr(Scratch, "save", counted)
+    found = {r.doc_id: r.component_id for r in linked_groups(docs(*texts)).collect()}
+    assert found == {k: 0 if k == 12 else k for k in range(len(texts))}
+    assert made["nodes"] == {0, 12}
+
+
+def test_ngram_join_links_the_same_by_pairs_and_through_hubs(docs, monkeypatch):
+    rng = random.Random(6)
+    base = [prose(rng, 120, 10**6).split() for _ in range(3)]
+    texts = [" ".join(prose(rng, 1, 10**6) if rng.random() < 0.02 else w for w in base[k % 3]) for k in range(45)]
+    want = {k: w[:2] for k, w in groups(texts, 85, 4).items()}
+    for most in (1, 5, 60):
+        monkeypatch.setattr(ngram_join, "MOST_PAIRED", most)
+        assert {r[0]: tuple(r[1:]) for r in linked_groups(docs(*texts)).collect()} == want
+
+
 def test_near_duplicates_match_brute_force(docs):
     texts = copied_texts(random.Random(2))
     table = docs(*texts)

@@ -48,6 +48,11 @@ def _compared(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
             .withColumn("linked", 100 * F.col("both") >= threshold * (F.size("set_a") + F.size("set_b") - F.col("both"))))
 
 
+def confirmed_pairs(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
+    """Those of ``pairs (a, b)`` whose full sets have a Jaccard similarity of ``threshold`` percent or more."""
+    return _compared(pairs, sets, threshold).where("linked").select("a", "b")
+
+
 def _pairs_beside_hub(stars: DataFrame, threshold: int, scratch: Scratch) -> DataFrame:
     """Pairs of nodes with a hub in common that may be linked though the hub doesn't show it.
 

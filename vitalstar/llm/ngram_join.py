@@ -8,6 +8,10 @@ form groups, the second order only counts what is shared within those groups, an
 begin with rare shingles, so a passage that very many documents share makes no candidates;
 among shingles that are about as rare, each order has its own random sequence.
 
+Where few documents share a passage, which is the usual case, each pair must share enough by itself.
+A bitmap of both sets then gives a least number of differences, so that full sets are only
+made for pairs that may well be linked. Larger groups are compared through a common hub, without forming all pairs.
+
 Rarity comes from a table of counters over all shingles of all documents, which has the
 same size for any input. It only decides the order, and any order gives the same links.
 """
@@ -24,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitalstar.llm.links import central_members, confirmed_links, grouped_documents
+from vitalstar.llm.links import central_members, confirmed_links, confirmed_pairs, grouped_documents
 from vitalstar.llm.scratch import Scratch
 from vitalstar.llm.words import Words, mix, pieces, with_text_columns
 
@@ -33,6 +37,11 @@ SHINGLE_WORDS = 4
 #: The first order looks at all documents, the others only at what it leaves over.
 SPARE = (5, 15, 15)
 COUNTER_BITS = 18
+#: Documents that share a passage are paired with each other up to this number, and compared through a hub beyond it.
+MOST_PAIRED = 32
+BITMAP_BITS = 2048
+#: Slots of the filter that finds the rows of given documents without moving texts.
+FILTER_BITS = 24
 
 _RANDOM = np.random.Generator(np.random.PCG64(1303))
 _FACTORS = _RANDOM.integers(1, 2**63, len(SPARE), dtype=np.uint64) | np.uint64(1)
@@ -83,11 +92,19 @@ def _prefixes(sets: list[np.ndarray], order: int, commonness: np.ndarray, thresh
     return out
 
 
+def _bitmaps(sets: list[np.ndarray]) -> list[np.ndarray]:
+    """A bitmap for each set. Every bit that only one of two sets has stands for at least one shingle that only it has."""
+    bits = np.zeros((len(sets), BITMAP_BITS), dtype=np.uint8)
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    bits[row, (mix(np.concatenate([*sets, np.zeros(0, np.uint64)])) % np.uint64(BITMAP_BITS)).astype(np.int64)] = 1
+    return list(np.packbits(bits, axis=1).view(np.int64))
+
+
 def _signer(words: int, commonness: np.ndarray, threshold: int):
     def score(texts):
         sets = _sets(texts, words)
         return {"n_shingles": [len(s) for s in sets], "set_key": [blake2b(s.tobytes(), digest_size=16).digest() for s in sets],
-                "prefix": _prefixes(sets, 0, commonness, threshold)}
+                "bitmap": _bitmaps(sets), "prefix": _prefixes(sets, 0, commonness, threshold)}
     return score
 
 
@@ -124,13 +141,12 @@ def _joint(rows: DataFrame, *key: str) -> DataFrame:
 
 
 def _shared_buckets(tokens: DataFrame) -> DataFrame:
-    """``(token, node, shared, least)`` from ``tokens (node, token, least)``: tokens that nodes share, those of the same nodes as one."""
-    return (_joint(tokens, "token").groupBy("node", F.col("bucket").alias("token"))
-            .agg(F.count("*").alias("shared"), F.first("least").alias("least")))
+    """``(token, node, shared)`` from ``tokens (node, token)``: tokens that nodes share, those of the same nodes as one."""
+    return _joint(tokens.repartition("token"), "token").groupBy("node", F.col("bucket").alias("token")).agg(F.count("*").alias("shared"))
 
 
-def _groups(tokens: DataFrame, scratch: Scratch, name: str) -> DataFrame:
-    """``(group, hub, node)`` from ``tokens (group, node, token, shared, least)``: smaller groups of nodes that share tokens, each with a central one.
+def _members(tokens: DataFrame, scratch: Scratch, name: str) -> DataFrame:
+    """``(group, bucket, node, n, shared, least)`` from ``tokens (group, node, token, shared, least)``: what nodes share within their group.
 
     A node needs ``least`` shared tokens within a group to stay there.
     """
@@ -138,18 +154,47 @@ def _groups(tokens: DataFrame, scratch: Scratch, name: str) -> DataFrame:
             .agg(F.sum("shared").alias("shared"), F.first("least").alias("least")))
     each = scratch.save(each, f"{name}-shared")
     enough = each.groupBy("group", "node").agg(F.sum("shared").alias("shared"), F.first("least").alias("least")).where("shared >= least")
-    members = scratch.save(each.join(enough, ["group", "node"], "left_semi").select("group", "bucket", "node", "n"), f"{name}-members")
+    members = scratch.save(each.join(enough, ["group", "node"], "left_semi"), f"{name}-members")
+    scratch.drop(f"{name}-shared")
+    return members
+
+
+def _groups(members: DataFrame, scratch: Scratch, name: str) -> DataFrame:
+    """``(group, hub, node)``: smaller groups of ``members`` that share tokens, each with a central one."""
     found = scratch.save(members.join(central_members(members), "bucket")
                          .select(F.xxhash64("group", "hub.node").alias("group"), F.col("hub.node").alias("hub"), "node").distinct(), f"{name}-found")
     # Of groups of the same nodes, one is enough.
     kept = (found.groupBy("group").agg(F.count("*").alias("n"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("nodes"))
             .where("n > 1").groupBy("n", "nodes").agg(F.min("group").alias("group")))
     groups = scratch.save(found.join(kept, "group", "left_semi"), name)
-    for part in ("shared", "members", "found"):
-        scratch.drop(f"{name}-{part}")
+    scratch.drop(f"{name}-found")
     return groups
 
 
+def _close_pairs(members: DataFrame, signed: DataFrame, threshold: int) -> DataFrame:
+    """Pairs ``(a, b)`` that share enough tokens in buckets of few nodes and whose bitmaps allow a link."""
+    x, y = members.alias("x"), members.alias("y")
+    pairs = (x.join(y, F.expr("x.bucket = y.bucket and x.node < y.node"))
+             .groupBy("x.group", F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+             .agg(F.sum("x.shared").alias("shared"), F.max(F.greatest("x.least", "y.least")).alias("least"))
+             .where("shared >= least").select("a", "b").distinct())
+    side = lambda c: signed.select(F.col("node").alias(c), F.col("n_shingles").alias(f"n_{c}"), F.col("bitmap").alias(f"bitmap_{c}"))
+    apart = F.aggregate(F.zip_with("bitmap_a", "bitmap_b", lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda total, n: total + n)
+    return (pairs.join(side("b"), "b").join(side("a"), "a")
+            .where((100 + threshold) * apart <= (100 - threshold) * (F.col("n_a") + F.col("n_b"))).select("a", "b").distinct())
+
+
+def _rows_of(texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose node is in ``nodes``, and perhaps a few others: tasks get a bitmap of fixed size, and no text is moved."""
+    slot = F.shiftrightunsigned(F.xxhash64("node"), 64 - FILTER_BITS)
+    used = nodes.select(slot.alias("slot")).distinct().toArrow()["slot"].to_numpy().astype(np.uint64)
+    bits = np.zeros(1 << (FILTER_BITS - 6), dtype=np.uint64)
+    np.bitwise_or.at(bits, (used >> np.uint64(6)).astype(np.int64), np.uint64(1) << (used & np.uint64(63)))
+    wanted = texts.sparkSession.createDataFrame(pa.table({"bits": pa.array([bits.view(np.int64)])}))
+    found = F.getbit(F.get("bits", F.shiftright(slot, 6).cast("int")), slot.bitwiseAND(63).cast("int")) == 1
+    return texts.join(F.broadcast(wanted), found, "left_semi")
+
+
 def linked_groups(docs: DataFrame, threshold: int = 85, words: int = SHINGLE_WORDS, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: ``<id>, n_shingles, component_id``.
 
@@ -164,27 +209,35 @@ def linked_groups(docs: DataFrame, threshold: int = 85, words: int = SHINGLE_WOR
     texts = docs.select(F.col(id_column).alias("node"), F.col(text).alias("text")).where("node is not null")
     given = (words, shingle_commonness(texts, words), threshold)
     signed = scratch.save(with_text_columns(
-        texts, "n_shingles long, set_key binary, prefix array<long>", partial(_signer, *given)), "signed")
+        texts, "n_shingles long, set_key binary, bitmap array<long>, prefix array<long>", partial(_signer, *given)), "signed")
 
     # Only shingles that different sets have in their prefixes matter; of equal sets, one stands for all.
-    tokens = signed.select("node", F.xxhash64("set_key").alias("set"), _least_shared(F.col("n_shingles"), 0, threshold).alias("least"),
-                           F.explode("prefix").alias("token"))
-    shared = tokens.groupBy("token").agg(F.min("set").alias("low"), F.max("set").alias("high")).where("low <> high")
+    # Both uses of the tokens read the same shuffled rows.
+    tokens = signed.select("node", F.explode("prefix").alias("token")).repartition("token")
+    shared = tokens.groupBy("token").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low <> high")
     first = signed.groupBy("set_key").agg(F.min("node").alias("node"))
-    tokens = tokens.join(shared, "token", "left_semi").join(first, "node", "left_semi")
-    tokens = scratch.save(_shared_buckets(tokens).join(signed.select("node", "n_shingles").distinct(), "node"), "tokens")
-    groups = _groups(tokens.withColumn("group", F.explode(_size_bands(F.col("n_shingles"), threshold))), scratch, "groups")
-    scratch.drop("tokens")
-
-    involved = groups.select("node").distinct()
-    sets = scratch.save(with_text_columns(texts.join(involved, "node", "left_semi"), "shingles array<long>, prefixes array<array<long>>",
+    tokens = _shared_buckets(tokens.join(shared, "token", "left_semi").join(first, "node", "left_semi"))
+    sizes = signed.select("node", _least_shared(F.col("n_shingles"), 0, threshold).alias("least"),
+                          F.explode(_size_bands(F.col("n_shingles"), threshold)).alias("group")).distinct()
+    tokens = scratch.save(tokens, "tokens")
+    members = _members(tokens.join(sizes, "node"), scratch, "groups")
+    pairs = scratch.save(_close_pairs(members.where(F.col("n") <= MOST_PAIRED), signed, threshold), "pairs")
+    groups = _groups(members.where(F.col("n") > MOST_PAIRED), scratch, "groups")
+    scratch.drop("tokens", "groups-members")
+
+    involved = groups.select("node").union(pairs.select("a")).union(pairs.select("b"))
+    sets = scratch.save(with_text_columns(_rows_of(texts, involved), "shingles array<long>, prefixes array<array<long>>",
                                           partial(_set_maker, *given)), "sets")
     for k in range(1, len(SPARE)):
-        tokens = sets.select("node", _least_shared(F.size("shingles"), k, threshold).alias("least"), F.explode(F.col("prefixes")[k - 1]).alias("token"))
-        tokens = scratch.save(_shared_buckets(tokens), f"tokens-{k}")
-        groups = _groups(tokens.join(groups.select("group", "node"), "node"), scratch, f"groups-{k}")
-        scratch.drop(f"tokens-{k}")
-
-    links = confirmed_links(groups.where("hub <> node").select("hub", "node").distinct(), sets.select("node", "shingles"), threshold, scratch)
+        grouped = sets.join(groups.select("node").distinct(), "node", "left_semi")
+        tokens = scratch.save(_shared_buckets(grouped.select("node", F.explode(F.col("prefixes")[k - 1]).alias("token"))), f"tokens-{k}")
+        least = sets.select("node", _least_shared(F.size("shingles"), k, threshold).alias("least")).distinct()
+        members = _members(tokens.join(groups.select("group", "node"), "node").join(least, "node"), scratch, f"groups-{k}")
+        groups = _groups(members, scratch, f"groups-{k}")
+        scratch.drop(f"tokens-{k}", f"groups-{k}-members")
+
+    sets = sets.select("node", "shingles")
+    links = (confirmed_links(groups.where("hub <> node").select("hub", "node").distinct(), sets, threshold, scratch)
+             .union(scratch.save(confirmed_pairs(pairs, sets, threshold), "linked-pairs")))
     scratch.drop("sets")
     return grouped_documents(signed, links, scratch).withColumnRenamed("node", id_column)
