@@ -6,6 +6,7 @@ from collections import defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tests.delivery import DROP, write_delivery
@@ -55,6 +56,16 @@ def test_keys_with_nulls_and_blanks(spark, tmp_path):
         assert smallest_keys(df, str(tmp_path / name)) == plain_keys(["p", "q", "r"], sorted(set(rows), key=str))
 
 
+def test_keys_when_rows_repeat_and_hashes_collide(spark, tmp_path, monkeypatch):
+    rows = [("1", "a", "x"), ("1", "b", "x"), ("2", "a", "x"), ("2", "b", "x"), ("2", "b", "x")]
+    df, want = spark.createDataFrame(rows, "p string, q string, r string"), plain_keys(["p", "q", "r"], sorted(set(rows)))
+    assert smallest_keys(df, str(tmp_path / "plain")) == want
+    assert spark.read.parquet(str(tmp_path / "plain")).count() == len(rows)  # copies stay, so no shuffle was needed to find them
+    real = F.xxhash64
+    monkeypatch.setattr(F, "xxhash64", lambda *c: real(*c) if len(c) == 6 else F.lit("same"))
+    assert smallest_keys(df, str(tmp_path / "colliding")) == want
+
+
 def arrivals(spark, folder):
     """First arrivals by facility and extract, and the last arrival of all, row by row."""
     first, last = defaultdict(dict), []

@@ -36,20 +36,27 @@ def smallest_keys(raw: DataFrame, folder: str, max_columns: int = 3) -> list[tup
     names = text_columns(raw)
     cells = [f"c{k}" for k in range(len(names))]
     stripped = [strip_ws(null_scan_tokens(F.col(f"`{n}`"))) for n in names]
-    rows = raw.select(*[F.col(f"`{n}`") for n in names]).distinct().select(*[F.when(c != "", c).alias(a) for c, a in zip(stripped, cells, strict=True)])
+    # Told apart by a hash of their cells as they are, repeated rows count once without a shuffle of whole rows.
     # A hash skips nulls, so it also takes where they are.
-    rows.withColumn("row", F.xxhash64(*cells, *[F.isnull(c) for c in cells])).write.parquet(folder)
+    whole_row = F.xxhash64(*[F.col(f"`{n}`") for n in names], *[F.isnull(F.col(f"`{n}`")) for n in names])
+    raw.select(*[F.when(c != "", c).alias(a) for c, a in zip(stripped, cells, strict=True)], whole_row.alias("row")).write.parquet(folder)
     rows = raw.sparkSession.read.parquet(folder)
 
     def agreements(columns: tuple[int, ...]) -> set[frozenset[int]]:
         """For some pairs of rows that are equal in ``columns``, all columns in which they are; none if it is a key."""
-        same = (rows.groupBy(*[cells[k] for k in columns]).agg(F.count("*").alias("n"), F.min("row").alias("a"), F.max("row").alias("b"))
-                .where("n > 1").select("a", "b").limit(PAIRS_PER_CHECK).collect())
-        if not same:
-            return set()
-        wanted = {h for pair in same for h in pair}
-        whole = {r["row"]: r for r in rows.where(F.col("row").isin(*wanted)).dropDuplicates(["row"]).collect()}
-        return {frozenset(k for k, c in enumerate(cells) if whole[a][c] == whole[b][c]) for a, b in same}
+        own = [F.col(cells[k]) for k in columns]
+        # Rows are grouped by a short hash first, and by the cells themselves only if every pair that it finds differs in them.
+        for grouping in ([F.xxhash64(*own, *[F.isnull(c) for c in own])], own):
+            same = (rows.groupBy(*grouping).agg(F.min("row").alias("a"), F.max("row").alias("b"))
+                    .where("a <> b").select("a", "b").limit(PAIRS_PER_CHECK).collect())
+            if not same:
+                return set()
+            wanted = {h for pair in same for h in pair}
+            whole = {r["row"]: r for r in rows.where(F.col("row").isin(*wanted)).dropDuplicates(["row"]).collect()}
+            alike = {frozenset(k for k, c in enumerate(cells) if whole[a][c] == whole[b][c]) for a, b in same}
+            if found := {f for f in alike if f.issuperset(columns)}:
+                return found
+        return set()
 
     failed: set[frozenset[int]] = set()
     for size in range(1, max_columns + 1):
