@@ -6,11 +6,12 @@ import re
 import pytest
 
 from tests.delivery import DROP, write_delivery
-
+from vitalstar.plans import analyses as an
 from vitalstar.plans.audits import TABLE_KEYS
-from vitalstar.plans.model import RawExtracts, StarModel
+from vitalstar.plans.model import LoadedModel, RawExtracts, StarModel
 from vitalstar.plans.restatement import TimelyExtracts, compare_facts, compare_tables
 
+
 @pytest.fixture(scope="module")
 def folder(spark):
     """Made up for the tests: codes that share a slug, a copy, a late row for a known key, and rows without a facility or code."""
@@ -23,13 +24,16 @@ def folder(spark):
     return write_delivery(spark, {"complication_scores": scores, "timely_care": care,
                                   "legacy_outcomes": [{"provider_number": "1", "death_rate_pneumonia": "2.5"}]})
 
+
 def keyed_by_fact(df):
     """Whether facts are grouped by facility and measure one by one."""
     return re.search(r"Aggregate \[facility_id#\d+, measure_id#\d+", df._jdf.queryExecution().optimizedPlan().toString()) is not None
 
+
 def plain(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
+
 def test_versions_of_facts_are_compared_in_one_pass(spark, folder):
     extracts = RawExtracts(spark, folder)
     timely = TimelyExtracts(extracts, 24)
@@ -39,9 +43,22 @@ def test_versions_of_facts_are_compared_in_one_pass(spark, folder):
     assert {r.change for r in got.select("change").distinct().collect()} == {"same", "added", "changed"}
     assert not keyed_by_fact(got)
 
+
 def test_versions_with_shared_measure_ids(spark, folder):
     extracts = RawExtracts(spark, folder)
     twice = RawExtracts(spark, folder, [*extracts.specs, *extracts.specs])
     timely = TimelyExtracts(twice, 24)
     tables = [StarModel(e).fact_table for e in (timely, twice)]
     assert plain(compare_facts(timely, twice)) == plain(compare_tables(*tables, TABLE_KEYS["hospital_measures"]))
+
+
+def one_by_one(model):
+    """The same model with its facts as a plain table."""
+    return LoadedModel(model.tables())
+
+
+def test_state_ranking_adds_up_facts_by_key(spark, folder):
+    model = StarModel.from_folder(spark, folder)
+    got = an.all_measures_state_ranking(model, 1)
+    assert plain(got) == plain(an.all_measures_state_ranking(one_by_one(model), 1)) != []
+    assert "count(distinct" not in got._jdf.queryExecution().optimizedPlan().toString()
