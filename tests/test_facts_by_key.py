@@ -62,3 +62,12 @@ def test_state_ranking_adds_up_facts_by_key(spark, folder):
     got = an.all_measures_state_ranking(model, 1)
     assert plain(got) == plain(an.all_measures_state_ranking(one_by_one(model), 1)) != []
     assert "count(distinct" not in got._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_state_means_add_up_facts_by_key(spark, folder):
+    model = StarModel.from_folder(spark, folder)
+    got = an.state_measure_means(model)
+    assert plain(got) == plain(an.state_measure_means(one_by_one(model)))
+    unnamed = got.where("measure_id is null").collect()
+    assert [(r.state, r.fact_rows, r.reporting_facilities, r.avg_value) for r in unnamed] == [("TX", 6, 1, 6.0)]
+    assert not keyed_by_fact(got)
