@@ -1,11 +1,13 @@
 """Large loads: each extract's rows are moved once, and the checks still find every fault."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.delivery import write_delivery
 from tests.test_plans import plan_text
 from vitalstar.operators.entities import survivors_and_conflicts
 from vitalstar.operators.reshape import REPEATED, marked_facts
+from vitalstar.plans import analyses as an
 from vitalstar.plans import audits, load
 from vitalstar.plans.model import RawExtracts, StarModel
 
@@ -46,3 +48,15 @@ def test_facts_are_not_moved_to_find_orphans(spark, capsys):
     assert {r[0] for r in unknown.collect()} == {"b", None}
     got, plain = audits.orphan_facts(tables, unknown), audits.orphan_facts(tables)
     assert got.count() == 4 and got.exceptAll(plain).isEmpty() and plain.exceptAll(got).isEmpty()
+
+
+def test_top_facilities_free_only_high_facts_of_copies(spark, capsys):
+    # Copies share a line number; facility 7 reports the same value on two lines, which are two facts.
+    care = [{"line_no": n, "facility_id": str(n % 400), "measure_id": "OP-1", "score": str(n % 90)} for n in range(400)]
+    care += care[80:95] + [{"line_no": 900 + n, "facility_id": "7", "measure_id": "OP-1", "score": "89"} for n in range(2)]
+    model = StarModel.from_folder(spark, write_delivery(spark, {"timely_care": care}))
+    top = an.measure_top_facilities(model, 4)
+    assert [(r.rank, r.facility_id, r.value) for r in top.where(F.col("measure_id").endswith("OP_1")).orderBy("rank").collect()] == [
+        (1, "000007", 89), (2, "000007", 89), (3, "000089", 89), (4, "000179", 89)]
+    text = plan_text(top, capsys)
+    assert "BroadcastHashJoin" in text
